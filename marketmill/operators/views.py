@@ -297,8 +297,8 @@ def browse_dividends(
 ) -> DataFrame:
     """The dividend view: newest ``loaded`` rows, cut, filtered by ticker, sector and dates.
 
-    Without an explicit range the bounds are those of the loaded rows; if none of them
-    has a record date there is no date filter.
+    Without an explicit range the bounds are those of the loaded rows (two dates read
+    to the driver); if none of them has a record date there is no date filter.
     """
     rows = latest_dividends(dividends, loaded)
     shown = rows.where(F.col("rank") <= limit) if limit is not None else rows
@@ -306,11 +306,9 @@ def browse_dividends(
     if start is not None and end is not None:
         shown = filter_dates(shown, "record_date_estimate", start, end)
     else:
-        bounds = date_bounds(rows, "record_date_estimate")
-        shown = shown.crossJoin(F.broadcast(bounds)).where(
-            F.col("first_day").isNull()
-            | F.col("record_date_estimate").between(F.col("first_day"), F.col("last_day"))
-        )
+        first_day, last_day = date_bounds(rows, "record_date_estimate").first()
+        if first_day is not None:
+            shown = filter_dates(shown, "record_date_estimate", first_day, last_day)
     return shown.select("id", "ticker", "sector", "record_date_estimate", "rank")
 
 
@@ -320,10 +318,8 @@ def browse_news(news: DataFrame, start=None, end=None, q: str = "", limit: int |
     if start is not None and end is not None:
         rows = filter_dates(rows, "parsed_at", start, end)
     else:
-        bounds = date_bounds(rows, "parsed_at")
-        rows = rows.crossJoin(F.broadcast(bounds)).where(
-            F.to_date("parsed_at").between(F.col("first_day"), F.col("last_day"))
-        )
+        first_day, last_day = date_bounds(rows, "parsed_at").first()
+        rows = filter_dates(rows, "parsed_at", first_day, last_day)
     rows = rows.where(regex_search("title", q)).select("id", "parsed_at", "title")
     return top_rows(rows, newest_first(), limit)
 
