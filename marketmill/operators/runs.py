@@ -79,7 +79,11 @@ def upsert_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     source, task and start; new runs with a start event are added as folded; the rest
     is unchanged. Re-merging the same events gives the same table.
     """
-    summary = event_summary(events)
+    return merge_summary(runs, event_summary(events))
+
+
+def merge_summary(runs: DataFrame, summary: DataFrame) -> DataFrame:
+    """Merge per-run event summaries (``id, start, finish``) into the stored run log."""
     stored = runs.select(*RUN_COLUMNS).alias("r")
     merged = stored.join(summary.alias("e"), "id", "full_outer")
     in_runs = F.col("r.source_id").isNotNull()

@@ -52,7 +52,7 @@ folded AS (
 
 FOLDED_RUNS_SQL = "WITH " + _SUMMARY + "," + _FOLDED + "SELECT * FROM folded"
 
-MERGED_RUN_LOG_SQL = "WITH " + _SUMMARY + "," + _FOLDED + """,
+_MERGED = "WITH " + _SUMMARY + "," + _FOLDED + """,
 merged AS (
   SELECT r.id, r.source_id, r.task_id,
          CASE WHEN s.fin_at IS NULL THEN r.status ELSE s.f_status END AS status,
@@ -66,5 +66,16 @@ merged AS (
   FROM runs r LEFT JOIN summary s USING (id)
   UNION ALL
   SELECT * FROM folded WHERE id NOT IN (SELECT id FROM runs))
-SELECT * FROM merged
+"""
+
+MERGED_RUN_LOG_SQL = _MERGED + "SELECT * FROM merged"
+
+SOURCE_STATUS_AFTER_EVENTS_SQL = _MERGED + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY started_at DESC NULLS LAST, id DESC) AS rn
+  FROM merged)
+SELECT s.id AS source_id, s.name, s.url,
+       CASE WHEN r.id IS NULL THEN 'NO_RUNS' ELSE r.status END AS status,
+       r.started_at, r.finished_at, r.duration_seconds, r.error_message
+FROM sources s LEFT JOIN ranked r ON r.source_id = s.id AND r.rn = 1
 """
