@@ -132,14 +132,17 @@ def run_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> In
     source_id = ops.source_id_of(sources, site).first()["source_id"]
     started = _start_runs(spark, root, out, pages, source_id)
     site_pages = pages.select("page_id", "task_id", "site", "url", "status_code", "fetched_at", "html")
+    cached = []
     if site == QUOTE_SITE:
-        staged = ops.stage_quotes(site_pages, sources)
+        staged = ops.stage_quotes(site_pages, sources).persist()
+        cached.append(staged)
         violations = ops.quote_violations(staged)
         rows = ops.accepted(staged, violations)
         rows = ops.next_ids(rows, _table(spark, root, out, "quotes", QUOTE_ROWS)).select(*QUOTE_ROWS.fieldNames())
         appended = append_new_pages(rows, os.path.join(out, "quotes"))
     elif site == DIVIDEND_SITE:
-        staged = ops.stage_dividends(site_pages, sources)
+        staged = ops.stage_dividends(site_pages, sources).persist()
+        cached.append(staged)
         violations = ops.dividend_violations(staged)
         rows = ops.accepted(staged, violations)
         rows = ops.next_ids(rows, _table(spark, root, out, "dividends", DIVIDEND_ROWS)).select(*DIVIDEND_ROWS.fieldNames())
@@ -154,6 +157,8 @@ def run_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> In
     rejected = append_new_pages(rejected.select(*REJECTED.fieldNames()), os.path.join(out, "rejected"))
     appended_with_task = appended if "task_id" in appended.columns else appended.join(page_tasks, "page_id")
     runs = _finish_runs(spark, root, out, started, pages, appended_with_task, rejected)
+    for frame in cached:
+        frame.unpersist()
     return IngestResult(appended, rejected, runs)
 
 
