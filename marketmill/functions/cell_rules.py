@@ -19,7 +19,7 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]*)?([eE][-+]?[0-9]+)?$|^-?\.[0-9]+([eE][-+]?[
 GROUP_SEPARATORS = " \u00a0\u202f"
 GROUPED_NUMBER = "-?[0-9]+(?:[" + GROUP_SEPARATORS + "][0-9]{3})*(?:[.,][0-9]+)?"
 UNGROUPED_NUMBER = "-?[0-9]+(?:[.,][0-9]+)?"
-DAY_MONTH_YEAR = r"\b([0-9]{2})\.([0-9]{2})\.([0-9]{4})\b"
+DAY_MONTH_YEAR = r"(?U)\b([0-9]{2})\.([0-9]{2})\.([0-9]{4})\b"
 
 
 def _col(c: str | Column) -> Column:

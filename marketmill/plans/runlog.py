@@ -2,21 +2,42 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill import schemas
 from marketmill.operators import runs as run_ops
 from marketmill.operators import views
+from marketmill.session import fresh_dir
 from marketmill.sources.tables import read_table
 
 
-def fold_runs(spark: SparkSession, root: str) -> DataFrame:
-    """One run record per started run, folded from start and finish events."""
-    return run_ops.fold_runs(read_table(spark, root, "run_events"))
+def fold_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One run record per started run, folded from start and finish events.
+
+    Finish events of runs that never started are errors: they are written apart to
+    ``<out>/orphan_finishes`` and left out of the result.
+    """
+    events = read_table(spark, root, "run_events")
+    out = out or fresh_dir(spark, "fold-runs")
+    run_ops.orphan_finishes(events).write.mode("overwrite").parquet(os.path.join(out, "orphan_finishes"))
+    return run_ops.fold_runs(events)
+
 
+def upsert_runs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The stored run log after merging the run events into it, written to ``<out>/runs``.
 
-def upsert_runs(spark: SparkSession, root: str) -> DataFrame:
-    """The stored run log after merging the run events into it."""
-    return run_ops.upsert_runs(read_table(spark, root, "runs"), read_table(spark, root, "run_events"))
+    The merged table replaces the previous version in ``out`` (the input root is never
+    modified); finish events of unknown runs go to ``<out>/orphan_finishes``. Merging the
+    same events again writes the same table.
+    """
+    runs = read_table(spark, root, "runs")
+    events = read_table(spark, root, "run_events")
+    out = out or fresh_dir(spark, "upsert-runs")
+    run_ops.orphan_finishes(events, runs).write.mode("overwrite").parquet(os.path.join(out, "orphan_finishes"))
+    run_ops.upsert_runs(runs, events).write.mode("overwrite").parquet(os.path.join(out, "runs"))
+    return spark.read.schema(schemas.RUNS).parquet(os.path.join(out, "runs"))
 
 
 def source_status_current(spark: SparkSession, root: str) -> DataFrame:
