@@ -68,53 +68,102 @@ def _point(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order], F.col("price"))
 
 
-def price_as_of(quotes: DataFrame, at, order: Sequence[str] = ("parsed_at", "id")) -> DataFrame:
+EPOCH = "1970-01-01 00:00:00"
+ID_SPAN = 10**19
+
+
+def time_id_key(time_col: str = "parsed_at", id_col: str = "id") -> Column:
+    """One ``DECIMAL(38,0)`` that orders like ``(time, id)`` for non-negative ids.
+
+    Wall-clock microseconds since 1970 (no time zone involved) times 10^19 plus the id.
+    ``max``/``max_by`` over a decimal keep a fixed-width buffer, so Spark aggregates with
+    a hash table (``HashAggregate``) instead of sorting every task's rows as it must for a
+    struct-valued maximum.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(time_col))
+    return micros.cast("decimal(38,0)") * F.lit(str(ID_SPAN)).cast("decimal(38,0)") + F.col(id_col).cast("decimal(38,0)")
+
+
+def null_time_key(id_col: Column) -> Column:
+    """The key of a row without a time: below every real time, still ordered by id."""
+    return F.lit(str(-(10**36))).cast("decimal(38,0)") + id_col.cast("decimal(38,0)")
+
+
+def key_time(key: Column) -> Column:
+    """The timestamp encoded in a ``time_id_key``."""
+    micros = F.floor(key / F.lit(str(ID_SPAN)).cast("decimal(38,0)")).cast("long")
+    return F.timestamp_add("MICROSECOND", micros, F.lit(EPOCH).cast("timestamp_ntz"))
+
+
+def price_as_of(quotes: DataFrame, at) -> DataFrame:
     """Each ticker's last point at or before ``at`` (inclusive), else its earliest point."""
-    points = price_points(quotes, [c for c in order if c != "parsed_at"])
+    points = price_points(quotes).withColumn("k", time_id_key())
     cutoff = F.lit(at).cast("timestamp_ntz")
+    before = F.when(F.col("parsed_at") <= cutoff, F.col("k"))
     per_ticker = points.groupBy("ticker").agg(
-        F.max(F.when(F.col("parsed_at") <= cutoff, _point(order))).alias("asof"),
-        F.min(_point(order)).alias("first"),
+        F.max(before).alias("asof_k"),
+        F.max_by("price", before).alias("asof_price"),
+        F.min("k").alias("first_k"),
+        F.min_by("price", "k").alias("first_price"),
     )
-    chosen = F.coalesce(F.col("asof"), F.col("first"))
+    found = F.col("asof_k").isNotNull()
     return per_ticker.select(
         "ticker",
-        chosen["price"].alias("price"),
-        chosen["parsed_at"].alias("price_at"),
-        F.col("asof").isNotNull().alias("found"),
+        F.when(found, F.col("asof_price")).otherwise(F.col("first_price")).alias("price"),
+        key_time(F.when(found, F.col("asof_k")).otherwise(F.col("first_k"))).alias("price_at"),
+        found.alias("found"),
     )
 
 
+def _change_columns(current: Column, base: Column, has_base: Column) -> list[Column]:
+    delta = current - base
+    return [
+        current.alias("current_price"),
+        base.alias("base_price"),
+        has_base.alias("has_24h"),
+        delta.alias("delta_rub"),
+        F.when(base != 0, delta / base * 100).alias("delta_pct"),
+    ]
+
+
 def price_change(points: DataFrame, order: Sequence[str] = ("parsed_at", "id"), hours: int = DAY_HOURS) -> DataFrame:
     """Per ticker, the change from the base price (as of last time − 24 h) to the last price.
 
     ``points`` has ``ticker``, ``price`` and the ``order`` columns (``parsed_at`` first).
     Two aggregations over the points: the last point per ticker, then, after attaching
-    each ticker's cutoff (one row per ticker, broadcast by size), the last point at or
-    before the cutoff and the first point as the fallback base.
+    each ticker's cutoff and last price (one row per ticker, broadcast by size), the last
+    point at or before the cutoff and the first point as the fallback base. With the
+    default ``(parsed_at, id)`` order both are hash aggregations over a decimal key.
     """
+    span = F.make_dt_interval(hours=F.lit(hours))
+    if tuple(order) == ("parsed_at", "id"):
+        keyed = points.withColumn("k", time_id_key())
+        last = keyed.groupBy("ticker").agg(
+            F.max("parsed_at").alias("last_at"), F.max_by("price", "k").alias("current_price")
+        )
+        cutoffs = last.select("ticker", "current_price", (F.col("last_at") - span).alias("cutoff"))
+        old = F.when(F.col("parsed_at") <= F.col("cutoff"), F.col("k"))
+        bases = keyed.join(cutoffs, "ticker").groupBy("ticker").agg(
+            F.first("current_price").alias("current"),
+            F.max(old).alias("base_k"),
+            F.max_by("price", old).alias("base"),
+            F.min_by("price", "k").alias("first"),
+        )
+        base = F.when(F.col("base_k").isNotNull(), F.col("base")).otherwise(F.col("first"))
+        return bases.select("ticker", *_change_columns(F.col("current"), base, F.col("base_k").isNotNull()))
     last = points.groupBy("ticker").agg(F.max(_point(order)).alias("current"))
-    cutoffs = last.select("ticker", "current", (F.col("current.parsed_at") - F.make_dt_interval(hours=F.lit(hours))).alias("cutoff"))
+    cutoffs = last.select("ticker", "current", (F.col("current.parsed_at") - span).alias("cutoff"))
     bases = (
-        points.join(cutoffs.select("ticker", "cutoff"), "ticker")
+        points.join(cutoffs, "ticker")
         .groupBy("ticker")
         .agg(
+            F.first("current").alias("current"),
             F.max(F.when(F.col("parsed_at") <= F.col("cutoff"), _point(order))).alias("base"),
             F.min(_point(order)).alias("first"),
         )
     )
-    joined = cutoffs.join(bases, "ticker")
-    current = F.col("current.price")
     base = F.coalesce(F.col("base.price"), F.col("first.price"))
-    delta = current - base
-    return joined.select(
-        "ticker",
-        current.alias("current_price"),
-        base.alias("base_price"),
-        F.col("base").isNotNull().alias("has_24h"),
-        delta.alias("delta_rub"),
-        F.when(base != 0, delta / base * 100).alias("delta_pct"),
-    )
+    return bases.select("ticker", *_change_columns(F.col("current.price"), base, F.col("base").isNotNull()))
 
 
 def price_change_24h(quotes: DataFrame) -> DataFrame:

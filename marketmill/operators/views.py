@@ -154,24 +154,27 @@ def run_log(runs: DataFrame, sources: DataFrame, limit: int | None = 200) -> Dat
     return top_rows(cols, runs_newest_first(), limit)
 
 
-def latest_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``order`` tuple (NULLs least) per group, by aggregation.
-
-    ``max(struct(order..., values...))`` is combined map-side, so a group that holds a
-    large share of all rows is reduced inside every task before the shuffle; a window
-    over the group would instead send the whole group to one task.
+def latest_per_group(df: DataFrame, keys: Sequence[str], time_col: str, values: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``(time_col, id)`` per group (NULL times least).
+
+    The order is packed into one decimal key, whose per-group maximum is a hash
+    aggregation combined map-side, so a group holding a large share of all rows is
+    reduced inside every task before the shuffle (a window would send the whole group
+    to one task). The winning rows are then fetched with a join on (group, key); the
+    key is unique because ids are.
     """
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"v_{c}") for c in values])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("best"))
-    return best.select(*keys, *[F.col(f"best.v_{c}").alias(c) for c in values])
+    from marketmill.operators.series import null_time_key, time_id_key
+
+    keyed = df.withColumn("_k", F.coalesce(time_id_key(time_col, "id"), null_time_key(F.col("id"))))
+    best = keyed.groupBy(*keys).agg(F.max("_k").alias("_k"))
+    picked = keyed.join(best, [*keys, "_k"], "left_semi")
+    return picked.select(*keys, *values)
 
 
 def latest_quote_per_ticker(quotes: DataFrame) -> DataFrame:
     """The current board: the newest row of every non-NULL ticker."""
     rows = quotes.where(F.col("ticker").isNotNull())
-    return latest_per_group(
-        rows, ["ticker"], ["parsed_at", "id"], ["id", "name", "last_price_rub", "parsed_at"]
-    )
+    return latest_per_group(rows, ["ticker"], "parsed_at", ["id", "name", "last_price_rub", "parsed_at"])
 
 
 def latest_dividend_per_ticker_period(dividends: DataFrame) -> DataFrame:
@@ -180,7 +183,7 @@ def latest_dividend_per_ticker_period(dividends: DataFrame) -> DataFrame:
     return latest_per_group(
         rows,
         ["ticker", "period"],
-        ["parsed_at", "id"],
+        "parsed_at",
         ["id", "payment_per_share", "currency", "yield_percent", "record_date_estimate", "parsed_at"],
     )
 
@@ -194,7 +197,7 @@ def source_status(sources: DataFrame, runs: DataFrame) -> DataFrame:
     latest = latest_per_group(
         runs,
         ["source_id"],
-        ["started_at", "id"],
+        "started_at",
         ["id", "status", "started_at", "finished_at", "duration_seconds", "error_message"],
     ).withColumnRenamed("id", "run_id")
     joined = sources.select(F.col("id").alias("source_id"), "name", "url").join(latest, "source_id", "left")
