@@ -87,3 +87,37 @@ def test_price_change_from_captures_adds_new_points(spark, sf01):
     combined = {r["ticker"]: r for r in ingest.price_change_from_captures(spark, sf01).collect()}
     stored = {r["ticker"]: r for r in price_change_24h(read_table(spark, sf01, "quotes")).collect()}
     assert set(stored) <= set(combined)
+
+
+def test_price_change_from_captures_equals_sql_over_combined_series(spark, sf01, scratch):
+    import duckdb
+
+    from tests.helpers import rows_of
+
+    appended = ingest.run_ingest(spark, sf01, "quoteboard", scratch).appended
+    new_rows = os.path.join(scratch, "new_rows.parquet")
+    appended.select("page_id", "row_pos", "ticker", "last_price_rub", "parsed_at").write.parquet(new_rows)
+    con = duckdb.connect()
+    want = con.execute(f"""
+        WITH pts AS (
+          SELECT ticker, parsed_at, 0 AS src, id AS a, 0 AS b, CAST(last_price_rub AS DOUBLE) AS price
+          FROM read_parquet('{sf01}/quotes.parquet')
+          WHERE ticker IS NOT NULL AND parsed_at IS NOT NULL AND last_price_rub IS NOT NULL
+          UNION ALL
+          SELECT ticker, parsed_at, 1, page_id, row_pos, CAST(last_price_rub AS DOUBLE)
+          FROM read_parquet('{new_rows}/*.parquet')
+          WHERE ticker IS NOT NULL AND parsed_at IS NOT NULL AND last_price_rub IS NOT NULL),
+        cur AS (SELECT ticker, arg_max(price, (parsed_at, src, a, b)) AS price, max(parsed_at) AS last_at
+                FROM pts GROUP BY ticker),
+        base AS (SELECT p.ticker, arg_max(p.price, (p.parsed_at, p.src, p.a, p.b)) AS price
+                 FROM pts p JOIN cur c USING (ticker) WHERE p.parsed_at <= c.last_at - INTERVAL 24 HOURS
+                 GROUP BY p.ticker),
+        first AS (SELECT ticker, arg_min(price, (parsed_at, src, a, b)) AS price FROM pts GROUP BY ticker)
+        SELECT c.ticker, c.price, coalesce(b.price, f.price), b.ticker IS NOT NULL,
+               c.price - coalesce(b.price, f.price),
+               CASE WHEN coalesce(b.price, f.price) = 0 THEN NULL
+                    ELSE (c.price - coalesce(b.price, f.price)) / coalesce(b.price, f.price) * 100 END
+        FROM cur c JOIN first f USING (ticker) LEFT JOIN base b USING (ticker)""").fetchall()
+    got = rows_of(ingest.price_change_from_captures(spark, sf01))
+    norm = sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in want), key=lambda r: str(r))
+    assert sorted(got, key=lambda r: str(r)) == norm
