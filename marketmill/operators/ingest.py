@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmill.functions import cell_rules as R
@@ -64,7 +64,7 @@ def _length_violations(columns: dict[str, int]) -> list[Column]:
     ]
 
 
-def _explode_violations(staged: DataFrame, checks: list[Column]) -> DataFrame:
+def explode_violations(staged: DataFrame, checks: list[Column]) -> DataFrame:
     found = F.filter(F.array(*checks), lambda v: v.isNotNull())
     return staged.select("page_id", "row_pos", F.explode(found).alias("v")).select(
         "page_id", "row_pos", F.col("v.column").alias("column"), F.col("v.rule").alias("rule")
@@ -79,32 +79,53 @@ def _source_violation() -> Column:
 
 # ------------------------------------------------------------------------------- quotes
 def stage_quotes(captures: DataFrame, sources: DataFrame) -> DataFrame:
-    """Typed quote rows of every usable quote board page, before validation."""
+    """Typed quote rows of every usable quote board page, before validation.
+
+    Cleaning and rounding are one projection over the extracted rows, so every page is
+    parsed once.
+    """
     rows = extract.extract_quote_rows(captures)
-    fixed = normalize.quote_fixed_point(normalize.clean_quote_numbers(rows))
+    measures = [
+        R.fixed_point(R.strict_number(raw), dtype.precision, dtype.scale).alias(column)
+        for column, dtype, raw in QUOTE_MEASURES
+    ]
+    typed = rows.select("page_id", "row_pos", "name", "ticker", *measures)
     pages = captures.select("page_id", "task_id", F.col("fetched_at").alias("parsed_at"))
-    staged = rows.select("page_id", "row_pos", "name", "ticker").join(fixed, ["page_id", "row_pos"]).join(pages, "page_id")
-    return staged.withColumn("source_id", source_id_value(sources, extract.QUOTE_SITE))
+    return typed.join(pages, "page_id").withColumn("source_id", source_id_value(sources, extract.QUOTE_SITE))
 
 
-def quote_violations(staged: DataFrame) -> DataFrame:
-    """(page_id, row_pos, column, rule) for every value the quotes table cannot hold."""
-    precision = [
+def _precision_violations(columns: Sequence[str]) -> list[Column]:
+    return [
         F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column"), F.lit("precision").alias("rule")))
-        for c, _, _ in QUOTE_MEASURES
+        for c in columns
     ]
-    checks = _length_violations(LENGTH_LIMITS["quotes"]) + precision + [_source_violation()]
-    return _explode_violations(staged, checks)
 
 
-def accepted(staged: DataFrame, violations: DataFrame) -> DataFrame:
-    """Staged rows of pages without any violation."""
-    return staged.join(violations.select("page_id").distinct(), "page_id", "left_anti")
+def quote_checks() -> list[Column]:
+    """One nullable (column, rule) struct per limit of the quotes table."""
+    measures = [c for c, _, _ in QUOTE_MEASURES]
+    return _length_violations(LENGTH_LIMITS["quotes"]) + _precision_violations(measures) + [_source_violation()]
+
+
+def quote_violations(staged: DataFrame) -> DataFrame:
+    """(page_id, row_pos, column, rule) for every value the quotes table cannot hold."""
+    return explode_violations(staged, quote_checks())
+
+
+def accepted(staged: DataFrame, checks: list[Column]) -> DataFrame:
+    """Staged rows of pages without any violation.
+
+    A row's violations are an array expression; a page is rejected when any of its rows
+    has one, decided by a window over the page (a bounded group: one page's rows).
+    """
+    bad = F.exists(F.array(*checks), lambda v: v.isNotNull())
+    page_bad = F.max(bad.cast("int")).over(Window.partitionBy("page_id"))
+    return staged.withColumn("_bad", page_bad).where(F.col("_bad") == 0).drop("_bad")
 
 
 def quote_rows(staged: DataFrame, existing: Sequence[DataFrame]) -> DataFrame:
     """Accepted quote rows with new ids, in the ingest output shape."""
-    kept = accepted(staged, quote_violations(staged))
+    kept = accepted(staged, quote_checks())
     return next_ids(kept, existing).select("page_id", "row_pos", *QUOTES.fieldNames())
 
 
@@ -145,19 +166,22 @@ def stage_dividends(captures: DataFrame, sources: DataFrame) -> DataFrame:
     return typed.join(pages, "page_id").withColumn("source_id", source_id_value(sources, extract.DIVIDEND_SITE))
 
 
+def dividend_checks() -> list[Column]:
+    """One nullable (column, rule) struct per limit of the dividends table."""
+    return (
+        _length_violations(LENGTH_LIMITS["dividends"]) + _precision_violations(list(DIVIDEND_SCALES))
+        + [_source_violation()]
+    )
+
+
 def dividend_violations(staged: DataFrame) -> DataFrame:
     """(page_id, row_pos, column, rule) for every value the dividends table cannot hold."""
-    precision = [
-        F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column"), F.lit("precision").alias("rule")))
-        for c in DIVIDEND_SCALES
-    ]
-    checks = _length_violations(LENGTH_LIMITS["dividends"]) + precision + [_source_violation()]
-    return _explode_violations(staged, checks)
+    return explode_violations(staged, dividend_checks())
 
 
 def dividend_rows(staged: DataFrame, existing: Sequence[DataFrame]) -> DataFrame:
     """Accepted dividend rows with new ids, in the ingest output shape."""
-    kept = accepted(staged, dividend_violations(staged))
+    kept = accepted(staged, dividend_checks())
     return next_ids(kept, existing).select("page_id", "row_pos", *DIVIDENDS.fieldNames())
 
 

@@ -137,14 +137,14 @@ def run_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> In
         staged = ops.stage_quotes(site_pages, sources).persist()
         cached.append(staged)
         violations = ops.quote_violations(staged)
-        rows = ops.accepted(staged, violations)
+        rows = ops.accepted(staged, ops.quote_checks())
         rows = ops.next_ids(rows, _table(spark, root, out, "quotes", QUOTE_ROWS)).select(*QUOTE_ROWS.fieldNames())
         appended = append_new_pages(rows, os.path.join(out, "quotes"))
     elif site == DIVIDEND_SITE:
         staged = ops.stage_dividends(site_pages, sources).persist()
         cached.append(staged)
         violations = ops.dividend_violations(staged)
-        rows = ops.accepted(staged, violations)
+        rows = ops.accepted(staged, ops.dividend_checks())
         rows = ops.next_ids(rows, _table(spark, root, out, "dividends", DIVIDEND_ROWS)).select(*DIVIDEND_ROWS.fieldNames())
         appended = append_new_pages(rows, os.path.join(out, "dividends"))
     else:
@@ -229,7 +229,7 @@ def price_change_from_captures(spark: SparkSession, root: str) -> DataFrame:
     captures = read_table(spark, root, "captures")
     sources = read_table(spark, root, "sources")
     staged = ops.stage_quotes(captures.where(normalized_site() == QUOTE_SITE), sources)
-    new = ops.accepted(staged, ops.quote_violations(staged))
+    new = ops.accepted(staged, ops.quote_checks())
     stored = price_points(read_table(spark, root, "quotes")).select(
         "ticker", "parsed_at", F.lit(0).alias("_src"), F.col("id").alias("_a"), F.lit(0).alias("_b"), "price"
     )

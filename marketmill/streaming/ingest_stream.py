@@ -31,13 +31,14 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
         pages = batch.where(normalized_site() == site).persist()
         if table == "quotes":
             staged = ops.stage_quotes(pages, sources)
-            violations = ops.quote_violations(staged)
+            checks = ops.quote_checks()
         else:
             staged = ops.stage_dividends(pages, sources)
-            violations = ops.dividend_violations(staged)
+            checks = ops.dividend_checks()
         staged = staged.persist()
         done = read_appended(spark, sink, row_schema).select("page_id").distinct()
-        todo = ops.accepted(staged, violations).join(done, "page_id", "left_anti")
+        violations = ops.explode_violations(staged, checks)
+        todo = ops.accepted(staged, checks).join(done, "page_id", "left_anti")
         appended = read_appended(spark, sink, row_schema).select(*stored.columns)
         rows = ops.next_ids(todo, [stored, appended]).select(*row_schema.fieldNames())
         append_new_pages(rows, sink)
