@@ -329,9 +329,11 @@ def assemble_news(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     If a task captured a url more than once, its latest capture (then highest page_id)
     is the article page, whether or not it is usable; an unusable one has no title.
     """
-    candidates = captures.select("task_id", "url", F.struct("fetched_at", "page_id").alias("_k"))
-    chosen = candidates.groupBy("task_id", "url").agg(F.max("_k").alias("_k")).select(
-        "task_id", "url", F.col("_k.page_id").alias("article_page_id")
+    from marketmill.operators.series import key_id, time_id_key
+
+    keyed = captures.select("task_id", "url", time_id_key("fetched_at", "page_id").alias("_k"))
+    chosen = keyed.groupBy("task_id", "url").agg(F.max("_k").alias("_k")).select(
+        "task_id", "url", key_id(F.col("_k")).alias("article_page_id")
     )
     records = article_records(captures).select(
         F.col("page_id").alias("article_page_id"), "title", "text", "fetched_at"

@@ -189,12 +189,15 @@ def dividend_rows(staged: DataFrame, existing: Sequence[DataFrame]) -> DataFrame
 def new_articles(candidates: DataFrame, stored_urls: DataFrame) -> DataFrame:
     """Candidates whose url is new: first by (index page_id, pos) per url, none stored.
 
-    The first-per-url choice is a ``min`` aggregation (combined map-side); the stored
-    check is an anti-join on the url.
+    The first-per-url choice is a hash ``min`` of one decimal rank (combined map-side)
+    and a semi-join back; the stored check is an anti-join on the url.
     """
-    first = candidates.groupBy("url").agg(
-        F.min(F.struct("page_id", "pos", "task_id", "title", "text", "fetched_at")).alias("c")
-    ).select("url", "c.*")
+    rank = F.col("page_id").cast("decimal(38,0)") * F.lit(2**31) + F.col("pos")
+    keyed = candidates.withColumn("_r", rank)
+    best = keyed.groupBy("url").agg(F.min("_r").alias("_r"))
+    first = keyed.join(best, ["url", "_r"], "left_semi").select(
+        "url", "page_id", "pos", "task_id", "title", "text", "fetched_at"
+    )
     known = stored_urls.where(F.col("url").isNotNull()).select("url").distinct()
     return first.join(known, "url", "left_anti")
 

@@ -89,6 +89,12 @@ def null_time_key(id_col: Column) -> Column:
     return F.lit(str(-(10**36))).cast("decimal(38,0)") + id_col.cast("decimal(38,0)")
 
 
+def key_id(key: Column) -> Column:
+    """The id encoded in a ``time_id_key``."""
+    span = F.lit(str(ID_SPAN)).cast("decimal(38,0)")
+    return (key - F.floor(key / span).cast("decimal(38,0)") * span).cast("long")
+
+
 def key_time(key: Column) -> Column:
     """The timestamp encoded in a ``time_id_key``."""
     micros = F.floor(key / F.lit(str(ID_SPAN)).cast("decimal(38,0)")).cast("long")
