@@ -13,7 +13,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 BATCH = "_batch"
 
@@ -21,7 +21,7 @@ BATCH = "_batch"
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows appended to a sink folder so far (empty if nothing was written yet)."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error):
             raise
@@ -31,16 +31,23 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def append_new_pages(rows: DataFrame, path: str, key: str = "page_id") -> DataFrame:
     """Append ``rows`` whose ``key`` is not in the sink yet; return what was appended.
 
-    The anti-join makes a replay of the same pages a no-op. Each call writes one batch,
+    The anti-join makes a replay of the same pages a no-op; for integer keys the sink scan
+    is limited to the batch's key range, which Parquet statistics use to skip row groups
+    of older batches. Each call writes one batch,
     tagged with its own id; the returned DataFrame is that batch read back from the
     sink, so callers see exactly what was stored.
     """
     spark = rows.sparkSession
-    present = read_appended(spark, path, rows.schema).select(key).distinct()
-    fresh = rows.join(present, key, "left_anti").select(*rows.columns)
+    present = read_appended(spark, path, rows.schema).select(key)
+    if isinstance(rows.schema[key].dataType, (IntegerType, LongType)):
+        low, high = rows.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return rows.limit(0)
+        present = present.where(F.col(key).between(low, high))
+    fresh = rows.join(present.distinct(), key, "left_anti").select(*rows.columns)
     batch_id = uuid.uuid4().hex
     fresh.withColumn(BATCH, F.lit(batch_id)).write.mode("append").parquet(path)
-    written = read_appended(spark, path, StructType(rows.schema.fields).add(BATCH, "string"))
+    written = read_appended(spark, path, StructType(list(rows.schema.fields)).add(BATCH, "string"))
     return written.where(F.col(BATCH) == batch_id).drop(BATCH)
 
 

@@ -19,15 +19,36 @@ QUOTE_ROWS = StructType([StructField("page_id", LongType()), StructField("row_po
 DIVIDEND_ROWS = StructType([StructField("page_id", LongType()), StructField("row_pos", IntegerType()), *schemas.DIVIDENDS.fields])
 
 
+STREAM_BATCH = "_stream_batch"
+MARKS = StructType([StructField("batch", LongType()), StructField("max_id", LongType())])
+
+
+def written_in_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> bool:
+    """Whether micro-batch ``batch_id`` already committed its rows to a sink partitioned by
+    stream batch (a partition-pruned lookup, not a scan of the sink)."""
+    tagged = StructType(list(schema.fields)).add(STREAM_BATCH, LongType())
+    rows = read_appended(spark, path, tagged).where(F.col(STREAM_BATCH) == batch_id)
+    return bool(rows.limit(1).count())
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch's rows as the partition of that batch."""
+    rows.withColumn(STREAM_BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(STREAM_BATCH).parquet(path)
+
+
 def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str, out: str, checkpoint: str,
                  max_files: int | None, once: bool):
     sources = read_table(spark, root, "sources")
     table = "quotes" if site == extract.QUOTE_SITE else "dividends"
     row_schema = QUOTE_ROWS if table == "quotes" else DIVIDEND_ROWS
-    stored = read_table(spark, root, table)
     sink = os.path.join(out, table)
+    rejected_sink = os.path.join(out, f"rejected_{table}")
+    marks_path = os.path.join(out, f"{table}_marks")
+    stored_top = read_table(spark, root, table).agg(F.max("id")).first()[0] or 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        if written_in_batch(spark, sink, row_schema, batch_id):
+            return
         pages = batch.where(normalized_site() == site).persist()
         if table == "quotes":
             staged = ops.stage_quotes(pages, sources)
@@ -36,13 +57,16 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
             staged = ops.stage_dividends(pages, sources)
             checks = ops.dividend_checks()
         staged = staged.persist()
-        done = read_appended(spark, sink, row_schema).select("page_id").distinct()
-        violations = ops.explode_violations(staged, checks)
-        todo = ops.accepted(staged, checks).join(done, "page_id", "left_anti")
-        appended = read_appended(spark, sink, row_schema).select(*stored.columns)
-        rows = ops.next_ids(todo, [stored, appended]).select(*row_schema.fieldNames())
-        append_new_pages(rows, sink)
-        append_new_pages(violations, os.path.join(out, f"rejected_{table}"))
+        top = max(stored_top, read_appended(spark, marks_path, MARKS).agg(F.max("max_id")).first()[0] or 0)
+        rows = ops.number_within_groups(ops.accepted(staged, checks), [], ["page_id", "row_pos"], name="_seq")
+        rows = rows.withColumn("id", (F.lit(top) + F.col("_seq")).cast("long")).select(*row_schema.fieldNames())
+        if not written_in_batch(spark, rejected_sink, schemas.VIOLATIONS, batch_id):
+            write_batch(ops.explode_violations(staged, checks), rejected_sink, batch_id)
+        write_batch(rows, sink, batch_id)
+        written = read_appended(spark, sink, StructType(list(row_schema.fields)).add(STREAM_BATCH, LongType()))
+        high = written.where(F.col(STREAM_BATCH) == batch_id).agg(F.max("id")).first()[0]
+        if high is not None:
+            spark.createDataFrame([(batch_id, high)], MARKS).write.mode("append").parquet(marks_path)
         staged.unpersist()
         pages.unpersist()
 

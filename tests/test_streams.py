@@ -14,6 +14,7 @@ from marketmill import schemas
 from marketmill.plans import ingest
 from marketmill.operators import runs as run_ops
 from marketmill.operators import series
+from marketmill.sources.sinks import read_appended
 from marketmill.sources.tables import read_table
 from marketmill.streaming import ingest_stream, prices_stream, runs_stream
 from tests.helpers import rows_of
@@ -21,12 +22,12 @@ from tests.helpers import rows_of
 
 def _stage(spark, df, order, folder, parts, start, stop):
     """Write chunks [start, stop) of ``df`` (split by ``order`` into ``parts``) into ``folder``."""
-    ranked = df.withColumn("_chunk", F.ntile(parts).over(__window(order)))
+    ranked = df.withColumn("_chunk", F.ntile(parts).over(_order_window(order)))
     for chunk in range(start, stop):
         ranked.where(F.col("_chunk") == chunk + 1).drop("_chunk").coalesce(1).write.mode("append").parquet(folder)
 
 
-def __window(order):
+def _order_window(order):
     from pyspark.sql import Window
 
     return Window.orderBy(order)
@@ -52,12 +53,12 @@ def test_quote_and_dividend_streams_equal_batch(spark, sf01, scratch):
     ingest_stream.stream_ingest_quotes(spark, inbox, sf01, out, ck_q, max_files=1)
     ingest_stream.stream_ingest_dividends(spark, inbox, sf01, out, ck_d, max_files=1)
     batch = ingest.run_ingest(spark, sf01, "quoteboard", os.path.join(scratch, "batch"))
-    streamed = spark.read.parquet(os.path.join(out, "quotes")).drop("_batch")
+    streamed = read_appended(spark, os.path.join(out, "quotes"), ingest_stream.QUOTE_ROWS)
     assert streamed.count() == batch.appended.count()
     assert rows_of(streamed.drop("id")) == rows_of(batch.appended.drop("id"))
     assert streamed.select("id").distinct().count() == streamed.count()
     batch_div = ingest.run_ingest(spark, sf01, "divtable", os.path.join(scratch, "batch"))
-    streamed_div = spark.read.parquet(os.path.join(out, "dividends")).drop("_batch")
+    streamed_div = read_appended(spark, os.path.join(out, "dividends"), ingest_stream.DIVIDEND_ROWS)
     assert rows_of(streamed_div.drop("id")) == rows_of(batch_div.appended.drop("id"))
 
 
