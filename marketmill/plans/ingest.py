@@ -62,13 +62,13 @@ def _table(spark: SparkSession, root: str, out: str, name: str, schema: StructTy
     return [stored, appended]
 
 
-def _run_events(spark: SparkSession, root: str, out: str) -> str:
+def _run_events(out: str) -> str:
     return os.path.join(out, "run_events")
 
 
 def _start_runs(spark: SparkSession, root: str, out: str, pages: DataFrame, source_id) -> DataFrame:
     """Write one STARTED event per crawl task of ``pages``; return the task → run id map."""
-    path = _run_events(spark, root, out)
+    path = _run_events(out)
     tasks = pages.select("task_id").distinct().where(F.col("task_id").isNotNull())
     stored = [read_table(spark, root, "runs"), read_appended(spark, path, schemas.RUN_EVENTS)]
     top = max((t.agg(F.max("id")).first()[0] or 0) for t in stored)
@@ -114,7 +114,7 @@ def _finish_runs(spark: SparkSession, root: str, out: str, started: DataFrame, p
         F.coalesce(F.col("items"), F.lit(0)).cast("int").alias("items_parsed"),
         "started_at",
     )
-    path = _run_events(spark, root, out)
+    path = _run_events(out)
     finishes.drop("started_at").write.mode("append").parquet(path)
     done = read_appended(spark, path, schemas.RUN_EVENTS).where(F.col("status") != "STARTED")
     return done.join(started.select("id", "started_at"), "id").select(
