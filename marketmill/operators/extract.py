@@ -326,7 +326,8 @@ def assemble_news(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     """Join followed urls to the page their crawl task captured; drop untitled articles.
 
     If a task captured a url more than once, its latest capture (then highest page_id)
-    is the article page, whether or not it is usable; an unusable one has no title.
+    is the article page, whether or not it is usable; an unusable one has no title. Only
+    the chosen pages are handed to the HTML parse.
     """
     from marketmill.operators.series import key_id, time_id_key
 
@@ -334,10 +335,14 @@ def assemble_news(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     chosen = keyed.groupBy("task_id", "url").agg(F.max("_k").alias("_k")).select(
         "task_id", "url", key_id(F.col("_k")).alias("article_page_id")
     )
-    records = article_records(captures).select(
+    followed = frontier.join(chosen, ["task_id", "url"])
+    wanted = captures.join(
+        followed.select(F.col("article_page_id").alias("page_id")).distinct(), "page_id", "left_semi"
+    )
+    records = article_records(wanted).select(
         F.col("page_id").alias("article_page_id"), "title", "text", "fetched_at"
     )
-    joined = frontier.join(chosen, ["task_id", "url"]).join(records, "article_page_id")
+    joined = followed.join(records, "article_page_id")
     return joined.where(F.col("title") != "").select(
         "page_id", "pos", "task_id", "url", "article_page_id", "title", "text", "fetched_at"
     )

@@ -261,14 +261,19 @@ def search_tickers(quotes: DataFrame, q: str = "") -> DataFrame:
 
 
 def news_query_duplicates(news: DataFrame) -> DataFrame:
-    """Keys (url before the first ``?``) shared by stored articles with different urls."""
+    """Keys (url before the first ``?``) shared by stored articles with different urls.
+
+    Distinct urls are counted per key first (a hash aggregation); id lists are collected
+    only for the keys that have several urls.
+    """
     keyed = news.where(F.col("url").isNotNull()).select(
         "id", "url", F.substring_index("url", "?", 1).alias("key")
     )
-    grouped = keyed.groupBy("key").agg(
-        F.countDistinct("url").alias("urls"), F.array_sort(F.collect_list("id")).alias("ids")
+    shared = keyed.groupBy("key").agg(F.countDistinct("url").alias("urls")).where(F.col("urls") >= 2)
+    ids = keyed.join(shared.select("key"), "key", "left_semi").groupBy("key").agg(
+        F.array_sort(F.collect_list("id")).alias("ids")
     )
-    return grouped.where(F.col("urls") >= 2)
+    return shared.join(ids, "key").select("key", "urls", "ids")
 
 
 def browse_runs(
