@@ -62,6 +62,8 @@ OUT_ROWS = 256
 
 def _spread(pages: DataFrame) -> DataFrame:
     """Give the parse at least one task per core when the page table is in few files."""
+    if pages.isStreaming:
+        return pages
     spark = pages.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < cores:
@@ -168,26 +170,54 @@ def index_pages(captures: DataFrame) -> DataFrame:
     return usable_pages(captures, NEWS_SITE).where(F.col("url") == NEWS_INDEX)
 
 
+def _find_link_list(html: str):
+    from marketmill.functions.page_facts import links
+
+    return {"links": links(html)}
+
+
+LINK = StructType(LINK_FIELDS)
+
+
+def resolved_article_links(captures: DataFrame) -> DataFrame:
+    """Per news index page: its article links in document order, each with the absolute
+    ``url`` and the dedup ``key`` (an array per page, so no shuffle is needed)."""
+    pages = map_pages(
+        index_pages(captures), _find_link_list, [StructField("links", ArrayType(LINK))], keep=("page_id", "task_id")
+    )
+    kept = F.filter("links", lambda link: article_link_rule(link["href"], link["anchor"]))
+
+    def resolve(link: Column) -> Column:
+        href = link["href"]
+        url = F.when(href.startswith("http"), href).otherwise(F.concat(F.lit(NEWS_ROOT), href))
+        return F.struct(link["pos"].alias("pos"), url.alias("url"), F.substring_index(url, "?", 1).alias("key"))
+
+    return pages.select("page_id", "task_id", F.transform(kept, resolve).alias("links"))
+
+
 def article_links(captures: DataFrame) -> DataFrame:
     """Article links of the news index pages, as absolute urls with a dedup key."""
-    links = map_pages(index_pages(captures), _find_links, LINK_FIELDS, keep=("page_id", "task_id"), explode=True)
-    kept = links.where(article_link_rule(F.col("href"), F.col("anchor")))
-    url = F.when(F.col("href").startswith("http"), F.col("href")).otherwise(F.concat(F.lit(NEWS_ROOT), F.col("href")))
-    return kept.select("page_id", "pos", "task_id", url.alias("url")).withColumn(
-        "key", F.substring_index("url", "?", 1)
+    pages = resolved_article_links(captures)
+    return pages.select("page_id", "task_id", F.explode("links").alias("l")).select(
+        "page_id", F.col("l.pos").alias("pos"), "task_id", F.col("l.url").alias("url"), F.col("l.key").alias("key")
     )
 
 
-def article_frontier(links: DataFrame, cap: int = 30) -> DataFrame:
+def article_frontier(captures: DataFrame, cap: int = 30) -> DataFrame:
     """Per index page: the first link of each key, then the first ``cap`` by position.
 
-    Both windows are partitioned by index page (a bounded group: one page's links).
+    Computed on each page's own link array (first-per-key by looking back within the
+    page, then ``slice``), so the frontier needs no shuffle and also runs on a stream.
     """
-    first = links.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("page_id", "key").orderBy("pos"))
-    ).where(F.col("_k") == 1)
-    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("page_id").orderBy("pos")).cast("int"))
-    return ranked.where(F.col("rank") <= cap).select("page_id", "pos", "task_id", "url", "key", "rank")
+    pages = resolved_article_links(captures)
+    first = F.filter(
+        "links", lambda link, i: ~F.exists(F.slice("links", 1, i), lambda prev: prev["key"] == link["key"])
+    )
+    chosen = pages.select("page_id", "task_id", F.posexplode(F.slice(first, 1, cap)).alias("r", "l"))
+    return chosen.select(
+        "page_id", F.col("l.pos").alias("pos"), "task_id", F.col("l.url").alias("url"),
+        F.col("l.key").alias("key"), (F.col("r") + 1).cast("int").alias("rank"),
+    )
 
 
 # ------------------------------------------------------------------------------ articles

@@ -204,7 +204,7 @@ def new_articles(candidates: DataFrame, stored_urls: DataFrame) -> DataFrame:
 
 def news_rows(captures: DataFrame, sources: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
     """New article rows with ids, source and capture time (plus page_id and task_id)."""
-    frontier = extract.article_frontier(extract.article_links(captures))
+    frontier = extract.article_frontier(captures)
     candidates = extract.assemble_news(frontier, captures)
     urls = None
     for table in stored:

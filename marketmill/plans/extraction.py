@@ -37,7 +37,7 @@ def article_links(spark: SparkSession, root: str) -> DataFrame:
 
 def article_frontier(spark: SparkSession, root: str) -> DataFrame:
     """The article urls each news index page leads to (at most 30)."""
-    return extract.article_frontier(extract.article_links(_captures(spark, root)))
+    return extract.article_frontier(_captures(spark, root))
 
 
 def extract_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -58,7 +58,7 @@ def strip_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def assemble_news(spark: SparkSession, root: str) -> DataFrame:
     """Followed article urls with the title and text of the page their task captured."""
     captures = _captures(spark, root)
-    return extract.assemble_news(extract.article_frontier(extract.article_links(captures)), captures)
+    return extract.assemble_news(extract.article_frontier(captures), captures)
 
 
 def extract_quote_rows(spark: SparkSession, root: str) -> DataFrame:

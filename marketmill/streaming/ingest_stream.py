@@ -87,28 +87,105 @@ def stream_ingest_dividends(spark: SparkSession, captures_path: str, root: str,
 
 
 # ---------------------------------------------------------------------------------- news
-FRONTIER = StructType([
-    StructField("page_id", LongType()), StructField("pos", IntegerType()),
-    StructField("task_id", StringType()), StructField("url", StringType()),
-])
-ARTICLE_PAGES = StructType([
-    StructField("page_id", LongType()), StructField("task_id", StringType()), StructField("url", StringType()),
+NEWS_EVENT = StructType([
+    StructField("url", StringType()), StructField("kind", IntegerType()),
+    StructField("page_id", LongType()), StructField("pos", IntegerType()), StructField("task_id", StringType()),
     StructField("fetched_at", schemas.CAPTURES["fetched_at"].dataType),
     StructField("title", StringType()), StructField("text", StringType()),
 ])
+NEWS_CHANGE = StructType([
+    StructField("url", StringType()), StructField("title", StringType()), StructField("text", StringType()),
+    StructField("parsed_at", schemas.NEWS["parsed_at"].dataType), StructField("page_id", LongType()),
+    StructField("pos", IntegerType()), StructField("deleted", BooleanType()), StructField("is_new", BooleanType()),
+])
+URL_STATE = StructType([
+    StructField("links", StringType()), StructField("pages", StringType()),
+    StructField("shown", StringType()), StructField("has_id", BooleanType()),
+])
 NEWS_LOG = StructType([
     StructField("url", StringType()), StructField("id", LongType()), StructField("source_id", LongType()),
     StructField("title", StringType()), StructField("text", StringType()),
     StructField("parsed_at", schemas.NEWS["parsed_at"].dataType),
-    StructField("deleted", BooleanType()), StructField("version", LongType()),
+    StructField("deleted", BooleanType()),
 ])
+LINK_EVENT, PAGE_EVENT = 0, 1
+
+
+def news_events(captures: DataFrame) -> DataFrame:
+    """Per-url events of news captures: followed links of index pages and article pages
+    (with title and text; '' for pages that could not be read). Works on a stream."""
+    pages = captures.where(normalized_site() == extract.NEWS_SITE)
+    links = extract.article_frontier(pages).select(
+        "url", F.lit(LINK_EVENT).alias("kind"), "page_id", "pos", "task_id",
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("text"),
+    )
+    articles = extract.article_pages(pages)
+    usable = (F.col("status_code") == 200) & (F.coalesce(F.length("html"), F.lit(0)) > 0)
+    read = extract.article_records(articles.where(usable)).select(
+        "url", F.lit(PAGE_EVENT).alias("kind"), "page_id", F.lit(None).cast("int").alias("pos"), "task_id",
+        "fetched_at", "title", "text",
+    )
+    unread = articles.where(~F.coalesce(usable, F.lit(False))).select(
+        "url", F.lit(PAGE_EVENT).alias("kind"), "page_id", F.lit(None).cast("int").alias("pos"), "task_id",
+        "fetched_at", F.lit("").alias("title"), F.lit("").alias("text"),
+    )
+    return links.unionByName(read).unionByName(unread)
+
+
+def track_url(key, batches, state):
+    """Keyed state of one url: the index links that follow it and, per crawl task, the
+    latest capture of it. Emits the url's winning article whenever it changes."""
+    import json
+
+    import pandas as pd
+
+    (url,) = key
+    if state.exists:
+        links_json, pages_json, shown, has_id = state.get
+        links = {tuple(x) for x in json.loads(links_json)}
+        pages = json.loads(pages_json)
+    else:
+        links, pages, shown, has_id = set(), {}, "", False
+    for frame in batches:
+        for row in frame.itertuples(index=False):
+            if row.kind == LINK_EVENT:
+                links.add((int(row.page_id), int(row.pos), row.task_id))
+            else:
+                at = pd.Timestamp(row.fetched_at).value // 1000
+                seen = pages.get(row.task_id)
+                if seen is None or (at, int(row.page_id)) > (seen[0], seen[1]):
+                    pages[row.task_id] = [at, int(row.page_id), row.title, row.text]
+    titled = [(p, q, t) for p, q, t in links if t in pages and pages[t][2]]
+    winner = min(titled) if titled else None
+    if winner is None:
+        now = ""
+    else:
+        page = pages[winner[2]]
+        now = json.dumps([page[2], page[3], page[0], winner[0], winner[1]])
+    out = []
+    if now != shown and (winner is not None or shown):
+        if winner is None:
+            out.append((url, None, None, None, None, None, True, False))
+        else:
+            title, text, at, page_id, pos = json.loads(now)
+            stamp = pd.Timestamp(at * 1000)
+            out.append((url, title, text, stamp, page_id, pos, False, not has_id))
+            has_id = True
+    state.update((json.dumps(sorted(links)), json.dumps(pages), now, has_id))
+    columns = [f.name for f in NEWS_CHANGE.fields]
+    yield pd.DataFrame(out, columns=columns) if out else pd.DataFrame({c: [] for c in columns})
 
 
 def current_news(spark: SparkSession, out: str) -> DataFrame:
-    """Articles the news stream has inserted so far: the latest version of every url."""
-    log = read_appended(spark, os.path.join(out, "news_log"), NEWS_LOG)
-    latest = log.groupBy("url").agg(F.max(F.struct("version", *[c for c in NEWS_LOG.fieldNames() if c not in ("url", "version")])).alias("v"))
-    rows = latest.select("url", "v.*").where(~F.col("deleted"))
+    """Articles the news stream has inserted so far: per url, the id given at its first
+    insert and the values of its latest version, unless that version removed it."""
+    log = read_appended(spark, os.path.join(out, "news_log"), StructType(list(NEWS_LOG.fields)).add(STREAM_BATCH, LongType()))
+    latest = log.groupBy("url").agg(
+        F.min("id").alias("id"),
+        F.max(F.struct(STREAM_BATCH, "source_id", "title", "text", "parsed_at", "deleted")).alias("v"),
+    )
+    rows = latest.select("url", "id", "v.*").where(~F.col("deleted"))
     return rows.select("url", "id", "source_id", "title", "text", "parsed_at")
 
 
@@ -116,62 +193,44 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
                        max_files: int | None = None, once: bool = True):
     """Insert articles with new urls from a stream of captures.
 
-    Frontier links of index pages and parsed article pages are kept as state tables
-    under ``out``; a link waits there until its article page arrives. Each micro-batch
-    recomputes the winning candidate only for the urls it touched and records it as a
-    new version of that url, so a url is stored once however often it is seen.
+    Captures become per-url events (followed links, article pages); urls already stored
+    drop out; Spark's keyed state (``applyInPandasWithState``, kept in the checkpoint)
+    holds each url's links until its article page arrives and emits the winning article
+    whenever it changes. Each micro-batch appends those versions, tagged with the batch
+    id; ids are given at a url's first insert, above every stored id.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     sources = read_table(spark, root, "sources")
     stored = read_table(spark, root, "news")
     source_id = ops.source_id_value(sources, extract.NEWS_SITE)
-    front_path, pages_path, log_path = (os.path.join(out, n) for n in ("frontier", "article_pages", "news_log"))
+    stored_urls = stored.where(F.col("url").isNotNull()).select("url").distinct()
+    stored_top = stored.agg(F.max("id")).first()[0] or 0
+    log_path = os.path.join(out, "news_log")
+    marks_path = os.path.join(out, "news_marks")
+
+    events = news_events(read_stream(spark, captures_path, schemas.CAPTURES, max_files))
+    fresh = events.join(stored_urls, "url", "left_anti")
+    changes = fresh.groupBy("url").applyInPandasWithState(
+        track_url, NEWS_CHANGE, URL_STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pages = batch.where(normalized_site() == extract.NEWS_SITE).persist()
-        frontier = extract.article_frontier(extract.article_links(pages)).select(*FRONTIER.fieldNames())
-        append_new_pages(frontier, front_path)
-        records = extract.article_records(pages)
-        arts = extract.article_pages(pages).select("page_id", "task_id", "url", "fetched_at").join(
-            records.select("page_id", "title", "text"), "page_id", "left"
-        ).select("page_id", "task_id", "url", "fetched_at",
-                 F.coalesce("title", F.lit("")).alias("title"), F.coalesce("text", F.lit("")).alias("text"))
-        append_new_pages(arts, pages_path)
-        touched = frontier.select("url").unionByName(arts.select("url")).distinct()
-        all_front = read_appended(spark, front_path, FRONTIER).join(touched, "url", "left_semi")
-        all_arts = read_appended(spark, pages_path, ARTICLE_PAGES).join(touched, "url", "left_semi")
-        chosen = all_arts.groupBy("task_id", "url").agg(F.max(F.struct("fetched_at", "page_id", "title", "text")).alias("a"))
-        candidates = all_front.join(chosen, ["task_id", "url"]).where(F.col("a.title") != "").select(
-            "url", "page_id", "pos", "task_id", F.col("a.title").alias("title"), F.col("a.text").alias("text"),
-            F.col("a.fetched_at").alias("fetched_at"),
-        )
-        winners = ops.new_articles(candidates, stored.select("url"))
-        log = read_appended(spark, log_path, NEWS_LOG)
-        before = current_news(spark, out).join(touched, "url", "left_semi").alias("b")
-        known_ids = log.groupBy("url").agg(F.max("id").alias("known_id"))
-        merged = winners.alias("w").join(before, "url", "full_outer").join(known_ids, "url", "left")
-        changed = merged.where(
-            F.col("w.title").isNull()
-            | F.col("b.title").isNull()
-            | ~F.col("w.title").eqNullSafe(F.col("b.title"))
-            | ~F.col("w.text").eqNullSafe(F.col("b.text"))
-            | ~F.col("w.fetched_at").eqNullSafe(F.col("b.parsed_at"))
-        ).where(F.col("w.title").isNotNull() | F.col("b.title").isNotNull())
-        fresh = changed.where(F.col("known_id").isNull() & F.col("w.title").isNotNull())
-        new_ids = ops.next_ids(fresh.select("url", F.col("w.page_id").alias("page_id"), F.col("w.pos").alias("pos")),
-                               [stored, log], order=("page_id", "pos")).select("url", F.col("id").alias("new_id"))
-        versions = changed.join(new_ids, "url", "left").select(
-            "url",
-            F.coalesce("known_id", "new_id").alias("id"),
-            source_id.alias("source_id"),
-            F.coalesce("w.title", "b.title").alias("title"),
-            F.coalesce("w.text", "b.text").alias("text"),
-            F.coalesce("w.fetched_at", "b.parsed_at").alias("parsed_at"),
-            F.col("w.title").isNull().alias("deleted"),
-            F.lit(batch_id).cast("long").alias("version"),
+        if written_in_batch(spark, log_path, NEWS_LOG, batch_id):
+            batch.write.mode("overwrite").format("noop").save()
+            return
+        batch = batch.persist()
+        top = max(stored_top, read_appended(spark, marks_path, MARKS).agg(F.max("max_id")).first()[0] or 0)
+        new = ops.number_within_groups(batch.where("is_new").select("url", "page_id", "pos"), [], ["page_id", "pos"],
+                                       name="_seq")
+        ids = new.select("url", (F.lit(top) + F.col("_seq")).cast("long").alias("id"))
+        versions = batch.join(ids, "url", "left").select(
+            "url", "id", source_id.alias("source_id"), "title", "text", "parsed_at", "deleted"
         )
-        done = log.where(F.col("version") == batch_id).select("url")
-        versions.join(done, "url", "left_anti").write.mode("append").parquet(log_path)
-        pages.unpersist()
+        write_batch(versions, log_path, batch_id)
+        high = ids.agg(F.max("id")).first()[0]
+        if high is not None:
+            spark.createDataFrame([(batch_id, high)], MARKS).write.mode("append").parquet(marks_path)
+        batch.unpersist()
 
-    stream = read_stream(spark, captures_path, schemas.CAPTURES, max_files)
-    return run_available(stream, handle, checkpoint, once=once, name="ingest-news")
+    return run_available(changes, handle, checkpoint, output_mode="update", once=once, name="ingest-news")

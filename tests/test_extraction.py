@@ -105,11 +105,11 @@ def test_article_links_and_frontier(spark):
         (5, f"{root}/life/long-story-name", f"{root}/life/long-story-name"),
         (6, f"{root}//cdn.newsline.example/story/{hexid}", f"{root}//cdn.newsline.example/story/{hexid}"),
     ]
-    frontier = extract.article_frontier(extract.article_links(pages)).orderBy("pos").collect()
+    frontier = extract.article_frontier(pages).orderBy("pos").collect()
     assert [(r["pos"], r["rank"]) for r in frontier] == [(0, 1), (5, 2), (6, 3)]
     many = "".join(f'<a href="/news/{i:024x}">n</a>' for i in range(31))
     pages = captures(spark, [(2, "t2", "Newsline", INDEX, 200, _index(many))])
-    frontier = extract.article_frontier(extract.article_links(pages))
+    frontier = extract.article_frontier(pages)
     assert frontier.count() == 30 and frontier.agg(F.max("pos")).first()[0] == 29
 
 
@@ -124,7 +124,7 @@ def test_assemble_news_picks_latest_capture_of_the_task(spark):
         (3, "t1", "Newsline", url, 200, page),
         (4, "t2", "Newsline", url, 200, page),
     ])
-    rows = extract.assemble_news(extract.article_frontier(extract.article_links(pages)), pages).collect()
+    rows = extract.assemble_news(extract.article_frontier(pages), pages).collect()
     assert [(r["article_page_id"], r["title"], r["text"]) for r in rows] == [(3, title, words(30))]
 
 
