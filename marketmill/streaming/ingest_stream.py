@@ -13,29 +13,15 @@ from marketmill.operators import extract
 from marketmill.operators import ingest as ops
 from marketmill.sources.sinks import append_new_pages, read_appended
 from marketmill.sources.tables import normalized_site, read_table
-from marketmill.streaming.common import read_stream, run_available
+from marketmill.streaming.common import STREAM_BATCH, read_stream, run_available, write_batch, written_in_batch
 
 QUOTE_ROWS = StructType([StructField("page_id", LongType()), StructField("row_pos", IntegerType()), *schemas.QUOTES.fields])
 DIVIDEND_ROWS = StructType([StructField("page_id", LongType()), StructField("row_pos", IntegerType()), *schemas.DIVIDENDS.fields])
 
 
-STREAM_BATCH = "_stream_batch"
 MARKS = StructType([StructField("batch", LongType()), StructField("max_id", LongType())])
 
 
-def written_in_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> bool:
-    """Whether micro-batch ``batch_id`` already committed its rows to a sink partitioned by
-    stream batch (a partition-pruned lookup, not a scan of the sink)."""
-    tagged = StructType(list(schema.fields)).add(STREAM_BATCH, LongType())
-    rows = read_appended(spark, path, tagged).where(F.col(STREAM_BATCH) == batch_id)
-    return bool(rows.limit(1).count())
-
-
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch's rows as the partition of that batch."""
-    rows.withColumn(STREAM_BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(STREAM_BATCH).parquet(path)
-
-
 def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str, out: str, checkpoint: str,
                  max_files: int | None, once: bool):
     sources = read_table(spark, root, "sources")

@@ -6,25 +6,25 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructType
 
 from marketmill import schemas
 from marketmill.operators import runs as run_ops
 from marketmill.sources.sinks import read_appended
 from marketmill.sources.tables import read_table
-from marketmill.streaming.common import read_stream, run_available
+from marketmill.streaming.common import STREAM_BATCH, read_stream, run_available, write_batch, written_in_batch
 
 
 def _summary_schema(spark: SparkSession) -> StructType:
     empty = spark.createDataFrame([], schemas.RUN_EVENTS)
-    fields = run_ops.event_summary(empty).schema.fields
-    return StructType([*fields, StructField("version", LongType())])
+    return StructType(list(run_ops.event_summary(empty).schema.fields))
 
 
 def current_runs(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The run log as of the last processed micro-batch: stored runs merged with the
     latest summary of every run the stream has seen."""
-    log = read_appended(spark, os.path.join(out, "run_summaries"), _summary_schema(spark))
+    schema = StructType(list(_summary_schema(spark).fields)).add(STREAM_BATCH, LongType())
+    log = read_appended(spark, os.path.join(out, "run_summaries"), schema).withColumnRenamed(STREAM_BATCH, "version")
     latest = log.groupBy("id").agg(F.max(F.struct("version", "start", "finish")).alias("v")).select(
         "id", F.col("v.start").alias("start"), F.col("v.finish").alias("finish")
     )
@@ -38,16 +38,17 @@ def stream_fold_runs(spark: SparkSession, events_path: str, root: str, out: str,
     The per-run earliest start and latest finish are a streaming aggregation whose
     state lives in the checkpoint, so duplicates, late events and finishes that come
     before their start need no ordering: a finish waits in the state until its start
-    arrives. Each micro-batch appends the updated summaries, tagged with the batch id.
+    arrives. Each micro-batch appends the updated summaries as the partition of its batch
+    id, so a replayed batch is recognised without scanning the log.
     """
     events = read_stream(spark, events_path, schemas.RUN_EVENTS, max_files)
     summaries = run_ops.event_summary(events)
     path = os.path.join(out, "run_summaries")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = read_appended(spark, path, _summary_schema(spark)).where(F.col("version") == batch_id).select("id")
-        batch.withColumn("version", F.lit(batch_id).cast("long")).join(done, "id", "left_anti").write.mode(
-            "append"
-        ).parquet(path)
+        if written_in_batch(spark, path, _summary_schema(spark), batch_id):
+            batch.write.mode("overwrite").format("noop").save()
+            return
+        write_batch(batch, path, batch_id)
 
     return run_available(summaries, handle, checkpoint, output_mode="update", once=once, name="fold-runs")
