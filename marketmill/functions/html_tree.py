@@ -4,12 +4,13 @@ It runs inside Python tasks and only *finds* elements; every rule about what to
 applied afterwards as Spark Column expressions. The tree follows the HTML5 parsing rules
 that change which element a piece of text belongs to: an open ``p`` is closed by the next
 ``p`` or block element, ``li``/``td``/``tr`` close their open siblings, a nested ``a``
-closes the open one, ``<x/>`` on a non-void element is a start tag, and text inside
-comments, ``script`` and ``style`` is no text at all. Entities are decoded by the parser.
+closes the open one, ``<x/>`` on a non-void element is a start tag, ``title`` holds plain text,
+and text inside comments, ``script`` and ``style`` is no text at all. Entities are decoded.
 """
 
 from __future__ import annotations
 
+from html import unescape
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -27,6 +28,8 @@ BUTTON_SCOPE_LIMITS = SCOPE_LIMITS | {"button"}
 LIST_SCOPE_LIMITS = SCOPE_LIMITS | {"ol", "ul"}
 TABLE_SCOPE_LIMITS = frozenset({"html", "table", "template"})
 NO_TEXT = frozenset({"script", "style", "template"})
+# Elements whose content is plain text with entities decoded (no tags inside).
+RCDATA = frozenset({"title", "textarea"})
 
 
 class Node:
@@ -155,6 +158,8 @@ class _TreeBuilder(HTMLParser):
         self.elements.append(node)
         if tag not in VOID:
             self.stack.append(node)
+            if tag in RCDATA:
+                self.set_cdata_mode(tag)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -170,6 +175,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         parent = self.stack[-1]
+        if parent.tag in RCDATA:
+            data = unescape(data)
         children = parent.children
         if children and isinstance(children[-1], str):
             children[-1] += data

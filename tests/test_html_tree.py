@@ -47,3 +47,8 @@ def test_links_keep_empty_href_and_skip_missing():
 def test_nested_anchor_closes_the_open_one():
     found = page_facts.links('<a href="/1">one<a href="/2">two</a>')
     assert [r["anchor"] for r in found] == ["one", "two"]
+
+
+def test_title_holds_plain_text_with_entities():
+    assert texts("<title>A <b>bold</b> &amp; more</title><p>x</p>", "title") == ["A <b>bold</b> & more"]
+    assert texts("<title>A <b>bold</b></title><p>x</p>", "p") == ["x"]
