@@ -102,3 +102,16 @@ def test_upsert_runs_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
     assert [r["id"] for r in run_ops.orphan_finishes(ev, stored).collect()] == [9]
     assert once.where(F.col("id") == 9).count() == 0
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(1, 9), st.integers(0, 1000))
+def test_price_results_do_not_depend_on_partitioning(spark, sf01, parts, seed):
+    from marketmill.operators import views
+    from marketmill.sources.tables import read_table
+
+    quotes = read_table(spark, sf01, "quotes")
+    shuffled = quotes.repartition(parts, F.rand(seed))
+    for job in (series.price_change_24h, views.latest_quote_per_ticker,
+                lambda q: series.price_as_of(q, T0)):
+        assert sorted(job(quotes).collect()) == sorted(job(shuffled).collect())
