@@ -90,14 +90,22 @@ def advance(previous: DataFrame, quotes: DataFrame, version: int, hours: int = 2
     )
 
 
+VERSIONS = StructType([StructField("version", LongType())])
+
+
 def state_at(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The newest state version (below ``before`` if given); empty before the first batch."""
-    states = read_appended(spark, os.path.join(out, "price_state"), STATE)
+    """The newest state version (below ``before`` if given); empty before the first batch.
+
+    Written versions are listed in a one-column table, so finding the newest one does not
+    read the state itself; the state is then read from that version's partition only.
+    """
+    versions = read_appended(spark, os.path.join(out, "price_state_versions"), VERSIONS)
     if before is not None:
-        states = states.where(F.col("version") < before)
-    newest = states.agg(F.max("version")).first()[0]
+        versions = versions.where(F.col("version") < before)
+    newest = versions.agg(F.max("version")).first()[0]
     if newest is None:
         return spark.createDataFrame([], STATE).drop("version")
+    states = read_appended(spark, os.path.join(out, "price_state"), STATE)
     return states.where(F.col("version") == newest).drop("version")
 
 
@@ -115,6 +123,9 @@ def stream_price_change_24h(spark: SparkSession, quotes_path: str, out: str, che
         previous = state_at(spark, out, before=batch_id)
         nxt = advance(previous, batch, batch_id)
         nxt.drop("version").write.mode("overwrite").parquet(os.path.join(path, f"version={batch_id}"))
+        spark.createDataFrame([(batch_id,)], VERSIONS).write.mode("append").parquet(
+            os.path.join(out, "price_state_versions")
+        )
 
     stream = read_stream(spark, quotes_path, schemas.QUOTES, max_files)
     return run_available(stream, handle, checkpoint, once=once, name="price-board")
