@@ -40,6 +40,11 @@ def upsert_runs(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return spark.read.schema(schemas.RUNS).parquet(os.path.join(out, "runs"))
 
 
+def orphan_run_finishes(spark: SparkSession, root: str) -> DataFrame:
+    """Finish events of runs that have no start event and no stored run: errors of the feed."""
+    return run_ops.orphan_finishes(read_table(spark, root, "run_events"), read_table(spark, root, "runs"))
+
+
 def source_status_current(spark: SparkSession, root: str) -> DataFrame:
     """Source health over the run log merged with the newest run events."""
     merged = run_ops.upsert_runs(read_table(spark, root, "runs"), read_table(spark, root, "run_events"))
@@ -100,3 +105,10 @@ SELECT s.id AS source_id, s.name, s.url,
        r.started_at, r.finished_at, r.duration_seconds, r.error_message
 FROM sources s LEFT JOIN ranked r ON r.source_id = s.id AND r.rn = 1
 """
+
+ORPHAN_FINISHES_SQL = """
+SELECT e.* FROM run_events e
+WHERE e.status IN ('SUCCESS', 'FAIL')
+  AND e.id NOT IN (SELECT id FROM run_events WHERE status = 'STARTED')
+  AND e.id NOT IN (SELECT id FROM runs)
+"""

@@ -41,6 +41,7 @@ CASES = [
     (runlog.fold_runs, runlog.FOLDED_RUNS_SQL),
     (runlog.upsert_runs, runlog.MERGED_RUN_LOG_SQL),
     (runlog.source_status_current, runlog.SOURCE_STATUS_AFTER_EVENTS_SQL),
+    (runlog.orphan_run_finishes, runlog.ORPHAN_FINISHES_SQL),
     (extraction.scan_captures, extraction.SCAN_CAPTURES_SQL),
     (extraction.failed_captures, extraction.FAILED_CAPTURES_SQL),
 ]
