@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from marketmill.session import ensure_checkpoint_dir
 
 DAY_HOURS = 24
+# Row count up to which numbering runs as one window (one task's sort) instead of the
+# distributed range-partitioned form.
+SMALL_NUMBERING = 200_000
 
 
 def price_points(quotes: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame:
@@ -25,7 +28,8 @@ def price_points(quotes: DataFrame, order: Sequence[str] = ("id",)) -> DataFrame
     ).select("ticker", "parsed_at", *order, F.col("last_price_rub").cast("double").alias("price"))
 
 
-def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "seq") -> DataFrame:
+def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str = "seq",
+                         small: int = SMALL_NUMBERING) -> DataFrame:
     """Number the rows of every group from 1 in ``order``, without one task per group.
 
     ``order`` must be a total order within a group. Rows are range-partitioned on
@@ -34,11 +38,18 @@ def number_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str
     every task the number of rows of its groups in earlier tasks. The sorted rows are
     checkpointed once (reliably, in the shared checkpoint folder), so both uses of the
     sorted rows read the same partitions even if executors are lost.
+
+    Inputs of at most ``small`` rows (checked with a bounded count) are numbered
+    with a plain window instead: one small sort, stable under recomputation because the
+    order is total.
     """
+    cols = [*keys, *order]
+    if df.limit(small + 1).count() <= small:
+        window = Window.partitionBy(*keys).orderBy(*cols) if keys else Window.orderBy(*cols)
+        return df.withColumn(name, F.row_number().over(window).cast("long"))
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [*keys, *order]
     sorted_rows = (
         df.repartitionByRange(parts, *cols)
         .sortWithinPartitions(*cols)
