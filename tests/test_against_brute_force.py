@@ -66,3 +66,33 @@ def test_dividend_cells(spark, data_dir, scale):
         assert amounts[key].dsi == brute.first_amount(cells[10])
         assert yields[key] == brute.first_percent(cells[6])
         assert dates[key] == brute.first_date(cells[8])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quote_and_dividend_rows(spark, data_dir, scale):
+    captures = read_table(spark, f"{data_dir}/{scale}", "captures")
+    got = sorted(tuple(r) for r in extract.extract_quote_rows(captures).collect())
+    want = []
+    for row in _pages(data_dir, scale, "quoteboard").itertuples():
+        if row.status_code == 200 and isinstance(row.html, str) and row.html:
+            want += [(row.page_id, *r) for r in brute.quote_rows(row.html)]
+    assert got == sorted(want)
+    got = sorted((r.page_id, r.row_pos, tuple(r.cells), r.link) for r in extract.extract_dividend_rows(captures).collect())
+    want = []
+    for row in _pages(data_dir, scale, "divtable").itertuples():
+        if row.status_code == 200 and isinstance(row.html, str) and row.html:
+            want += [(row.page_id, *r) for r in brute.dividend_rows(row.html)]
+    assert got == sorted(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_news_insert(spark, data_dir, scale, scratch):
+    from marketmill.plans import ingest
+
+    captures = pd.read_parquet(f"{data_dir}/{scale}/captures.parquet")
+    stored = pd.read_parquet(f"{data_dir}/{scale}/news.parquet")
+    want = brute.new_news(captures, set(stored.url.dropna()))
+    got = ingest.ingest_news(spark, f"{data_dir}/{scale}", out=scratch).collect()
+    assert sorted((r.url, r.title, r.text, pd.Timestamp(r.parsed_at)) for r in got) == [
+        (u, t, x, pd.Timestamp(a)) for u, t, x, a in want
+    ]
