@@ -96,3 +96,20 @@ def test_news_insert(spark, data_dir, scale, scratch):
     assert sorted((r.url, r.title, r.text, pd.Timestamp(r.parsed_at)) for r in got) == [
         (u, t, x, pd.Timestamp(a)) for u, t, x, a in want
     ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fixed_point_rounding(spark, data_dir, scale):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from marketmill.schemas import QUOTE_MEASURES
+
+    captures = read_table(spark, f"{data_dir}/{scale}", "captures")
+    cleaned = normalize.clean_quote_numbers(extract.extract_quote_rows(captures)).cache()
+    fixed = {(r.page_id, r.row_pos): r for r in normalize.quote_fixed_point(cleaned).collect()}
+    for row in cleaned.collect():
+        got = fixed[(row.page_id, row.row_pos)]
+        for column, dtype, raw in QUOTE_MEASURES:
+            exact = Decimal(repr(row[raw])).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            limit = Decimal(10) ** (dtype.precision - dtype.scale)
+            assert got[column] == (exact if abs(exact) < limit else None), (column, row[raw])
