@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField
 
 from marketmill.operators import extract, normalize
@@ -114,12 +113,12 @@ def dividend_identity(spark: SparkSession, root: str) -> DataFrame:
 def headline_and_size(html: str) -> list[dict]:
     """An example page function: the first ``h1`` text and the page length in characters.
 
-    It raises on a page without any ``<`` so that the error path is exercised by real,
-    malformed captures.
+    It raises on a page without html or without any ``<``, so failed captures show up as
+    error rows.
     """
     from marketmill.functions.html_tree import parse
 
-    if "<" not in html:
+    if html is None or "<" not in html:
         raise ValueError("not an HTML document")
     _, elements = parse(html)
     h1 = next((n.text("") for n in elements if n.tag == "h1"), None)
@@ -127,8 +126,8 @@ def headline_and_size(html: str) -> list[dict]:
 
 
 def extract_with_errors(spark: SparkSession, root: str) -> DataFrame:
-    """Apply a page function to every captured page with html; failures become error rows."""
-    pages = _captures(spark, root).where(F.col("html").isNotNull())
+    """Apply a page function to every captured page; failures become error rows."""
+    pages = _captures(spark, root)
     fields = [StructField("headline", StringType()), StructField("chars", IntegerType())]
     return extract.extract_with(pages, headline_and_size, fields)
 
