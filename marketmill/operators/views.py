@@ -64,11 +64,15 @@ def facet_values(df: DataFrame, column: str, alias: str | None = None) -> DataFr
     """Sorted distinct non-NULL values of a column with their 1-based position.
 
     The distinct step is a partial (map-side) aggregate, so only one row per value and
-    task is shuffled; the numbering then runs over the small set of distinct values.
+    task is shuffled; the numbering runs as one small sort for a small set of values and
+    range-partitioned for a large one.
     """
+    from marketmill.operators.series import number_within_groups
+
     name = alias or column
     values = df.where(F.col(column).isNotNull()).select(F.col(column).alias(name)).distinct()
-    return values.withColumn("pos", F.row_number().over(Window.orderBy(name)).cast("int"))
+    numbered = number_within_groups(values, [], [name], name="pos")
+    return numbered.select(name, F.col("pos").cast("int").alias("pos"))
 
 
 def date_bounds(df: DataFrame, column: str) -> DataFrame:
