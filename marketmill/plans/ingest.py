@@ -247,3 +247,21 @@ def export_news_json(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or fresh_dir(spark, "news-json")
     export_json(read_table(spark, root, "news"), out)
     return export_json(read_table(spark, root, "news"))
+
+
+SITE_SOURCE_IDS_SQL = """
+WITH sites AS (SELECT DISTINCT lower(regexp_replace(site, '^\\s+|\\s+$', '', 'g')) AS site FROM captures),
+names AS (SELECT * FROM (VALUES ('newsline', 'Newsline'), ('quoteboard', 'QuoteBoard'),
+                                 ('divtable', 'DivTable'), ('divtable', 'divtable.example')) t(site, name)),
+ids AS (SELECT n.site, min(s.id) AS source_id FROM names n JOIN sources s ON s.name = n.name GROUP BY n.site)
+SELECT sites.site, ids.source_id FROM sites LEFT JOIN ids USING (site)
+"""
+
+NEW_SITE_ROOTS_SQL = """
+WITH roots AS (
+  SELECT DISTINCT 'https://' || lower(regexp_extract(url, '://([^/]*)', 1)) || '/' AS url,
+                  lower(regexp_extract(url, '://([^/]*)', 1)) AS name
+  FROM captures WHERE contains(url, '://')),
+fresh AS (SELECT * FROM roots WHERE url NOT IN (SELECT url FROM sources))
+SELECT url, (SELECT max(id) FROM sources) + row_number() OVER (ORDER BY url) AS id, name FROM fresh
+"""

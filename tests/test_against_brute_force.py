@@ -113,3 +113,24 @@ def test_fixed_point_rounding(spark, data_dir, scale):
             exact = Decimal(repr(row[raw])).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
             limit = Decimal(10) ** (dtype.precision - dtype.scale)
             assert got[column] == (exact if abs(exact) < limit else None), (column, row[raw])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_boilerplate_currency_identity(spark, data_dir, scale):
+    from marketmill.functions import page_facts
+
+    captures = read_table(spark, f"{data_dir}/{scale}", "captures")
+    stripped = {r.page_id: r.text for r in extract.strip_boilerplate(captures).collect()}
+    for row in _pages(data_dir, scale, "newsline", index=False).itertuples():
+        usable = row.status_code == 200 and isinstance(row.html, str) and row.html != ""
+        want = brute.boilerplate([p["text"] for p in page_facts.article(row.html)["paragraphs"]]) if usable else ""
+        assert stripped[row.page_id] == want
+    rows = extract.extract_dividend_rows(captures).cache()
+    currencies = {(r.page_id, r.row_pos): r.currency for r in normalize.dividend_currencies(rows).collect()}
+    identity = {(r.page_id, r.row_pos): (r.ticker, r.company_name) for r in normalize.dividend_identity(rows).collect()}
+    for row in rows.collect():
+        key, cells, link = (row.page_id, row.row_pos), row.cells, row.link
+        code = cells[5].upper()
+        assert currencies[key] == (code if code in ("RUB", "USD", "EUR", "CNY", "HKD", "GBP") else "")
+        ticker = link.rstrip("/").rsplit("/", 1)[-1].upper() if link else ""
+        assert identity[key] == (ticker, cells[1] if cells[1] != "" else cells[0])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from marketmill.plans import api, dashboard, extraction, prices, runlog
+from marketmill.plans import api, dashboard, extraction, ingest, prices, runlog
 from tests.helpers import rows_of, sql_rows
 
 CASES = [
@@ -44,6 +44,8 @@ CASES = [
     (runlog.orphan_run_finishes, runlog.ORPHAN_FINISHES_SQL),
     (extraction.scan_captures, extraction.SCAN_CAPTURES_SQL),
     (extraction.failed_captures, extraction.FAILED_CAPTURES_SQL),
+    (ingest.resolve_source_ids, ingest.SITE_SOURCE_IDS_SQL),
+    (ingest.register_sources, ingest.NEW_SITE_ROOTS_SQL),
 ]
 
 
