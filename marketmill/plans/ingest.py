@@ -8,6 +8,7 @@ is its stored rows plus the rows appended under ``out``.
 
 from __future__ import annotations
 
+import datetime
 import os
 from dataclasses import dataclass
 
@@ -66,6 +67,16 @@ def _run_events(out: str) -> str:
     return os.path.join(out, "run_events")
 
 
+def _now():
+    """The current UTC wall-clock time as a TIMESTAMP_NTZ literal.
+
+    Fixed on the driver, so a frame written once and returned again is the same frame
+    when Spark evaluates it a second time.
+    """
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _start_runs(spark: SparkSession, root: str, out: str, pages: DataFrame, source_id) -> DataFrame:
     """Write one STARTED event per crawl task of ``pages``; return the task → run id map."""
     path = _run_events(out)
@@ -78,16 +89,13 @@ def _start_runs(spark: SparkSession, root: str, out: str, pages: DataFrame, sour
         F.lit(source_id).cast("long").alias("source_id"),
         "task_id",
         F.lit("STARTED").alias("status"),
-        F.localtimestamp().alias("event_at"),
+        _now().alias("event_at"),
         F.lit(None).cast("string").alias("error_code"),
         F.lit(None).cast("string").alias("error_message"),
         F.lit(0).alias("items_parsed"),
     )
     starts.write.mode("append").parquet(path)
-    written = read_appended(spark, path, schemas.RUN_EVENTS)
-    return written.join(tasks, "task_id", "left_semi").where(F.col("status") == "STARTED").groupBy("task_id").agg(
-        F.max("id").alias("id"), F.max("event_at").alias("started_at"), F.first("source_id").alias("source_id")
-    )
+    return starts.select("task_id", "id", F.col("event_at").alias("started_at"), "source_id")
 
 
 def _finish_runs(spark: SparkSession, root: str, out: str, started: DataFrame, pages: DataFrame,
@@ -108,16 +116,14 @@ def _finish_runs(spark: SparkSession, root: str, out: str, started: DataFrame, p
     finishes = outcome.select(
         "id", "source_id", "task_id",
         F.when(code.isNull(), F.lit("SUCCESS")).otherwise(F.lit("FAIL")).alias("status"),
-        F.localtimestamp().alias("event_at"),
+        _now().alias("event_at"),
         code.alias("error_code"),
         message.alias("error_message"),
         F.coalesce(F.col("items"), F.lit(0)).cast("int").alias("items_parsed"),
         "started_at",
     )
-    path = _run_events(out)
-    finishes.drop("started_at").write.mode("append").parquet(path)
-    done = read_appended(spark, path, schemas.RUN_EVENTS).where(F.col("status") != "STARTED")
-    return done.join(started.select("id", "started_at"), "id").select(
+    finishes.drop("started_at").write.mode("append").parquet(_run_events(out))
+    return finishes.select(
         "task_id", "source_id", "status", "items_parsed", "error_code", "started_at",
         F.col("event_at").alias("finished_at"),
     )
