@@ -94,3 +94,34 @@ def test_search_is_case_blind_for_cyrillic(spark, sf01):
 def test_news_by_id_missing_gives_no_row(spark, sf01):
     assert api.news_by_id(spark, sf01, -1).count() == 0
     assert api.news_by_id(spark, sf01, 1).count() == 1
+
+
+def test_browse_dividends_and_news_with_parameters(spark, sf01):
+    from marketmill.operators import views
+    from marketmill.sources.tables import read_table
+
+    dividends = read_table(spark, sf01, "dividends")
+    top = [r.ticker for r in dividends.where("ticker IS NOT NULL").groupBy("ticker").count()
+           .orderBy("count", "ticker", ascending=[False, True]).limit(2).collect()]
+    got = rows_of(views.browse_dividends(dividends, 300, top, []))
+    want = sql_rows(sf01, f"""
+        WITH loaded AS (
+          SELECT id, ticker, sector, record_date_estimate,
+                 CAST(row_number() OVER (ORDER BY parsed_at DESC NULLS FIRST, id DESC) AS INTEGER) AS rank
+          FROM dividends ORDER BY parsed_at DESC NULLS FIRST, id DESC LIMIT 2000),
+        b AS (SELECT min(record_date_estimate) AS lo, max(record_date_estimate) AS hi FROM loaded)
+        SELECT id, ticker, sector, record_date_estimate, rank FROM loaded, b
+        WHERE rank <= 300 AND ticker IN ('{top[0]}', '{top[1]}')
+          AND (b.lo IS NULL OR record_date_estimate BETWEEN b.lo AND b.hi)""")
+    assert got == want
+    news = read_table(spark, sf01, "news")
+    got = rows_of(views.browse_news(news, "2025-06-01", "2026-06-30", "рост|снижение", 20))
+    want = sql_rows(sf01, """
+        WITH loaded AS (
+          SELECT id, title, parsed_at FROM news ORDER BY parsed_at DESC NULLS FIRST, id DESC LIMIT 500)
+        SELECT id, parsed_at, title,
+               CAST(row_number() OVER (ORDER BY parsed_at DESC NULLS FIRST, id DESC) AS INTEGER) AS rank
+        FROM loaded WHERE CAST(parsed_at AS DATE) BETWEEN DATE '2025-06-01' AND DATE '2026-06-30'
+          AND regexp_matches(title, '(?i)рост|снижение')
+        ORDER BY parsed_at DESC NULLS FIRST, id DESC LIMIT 20""")
+    assert got == want
