@@ -100,3 +100,16 @@ def test_price_board_stream_equals_batch(spark, sf01, scratch):
     _stage(spark, quotes, "id", inbox, 4, 2, 4)
     prices_stream.stream_price_change_24h(spark, inbox, out, ck, max_files=1)
     assert rows_of(prices_stream.current_board(spark, out)) == rows_of(series.price_change_24h(quotes))
+
+
+def test_news_stream_with_articles_before_their_index_pages(spark, sf01, scratch):
+    captures = read_table(spark, sf01, "captures")
+    inbox, out, ck = (os.path.join(scratch, n) for n in ("inbox", "out", "ck"))
+    is_index = F.col("url") == "https://www.newsline.example/"
+    captures.where(~is_index).coalesce(1).write.mode("append").parquet(inbox)
+    ingest_stream.stream_ingest_news(spark, inbox, sf01, out, ck, max_files=1)
+    assert ingest_stream.current_news(spark, out).count() == 0
+    captures.where(is_index).coalesce(1).write.mode("append").parquet(inbox)
+    ingest_stream.stream_ingest_news(spark, inbox, sf01, out, ck, max_files=1)
+    batch = ingest.ingest_news(spark, sf01, out=os.path.join(scratch, "batch"))
+    assert rows_of(ingest_stream.current_news(spark, out).drop("id")) == rows_of(batch.drop("id"))
