@@ -47,12 +47,17 @@ def resolve_source_ids(captures: DataFrame, sources: DataFrame) -> DataFrame:
     return sites.join(per_site, "site", "left")
 
 
-def next_ids(rows: DataFrame, existing: Sequence[DataFrame], order: Sequence[str] = ("page_id", "row_pos")) -> DataFrame:
-    """Stamp ``id`` = (largest id in ``existing``) + dense position of the row in ``order``."""
-    top = 0
-    for table in existing:
-        value = table.agg(F.max("id")).first()[0]
-        top = max(top, value or 0)
+def next_ids(rows: DataFrame, existing: Sequence[DataFrame], order: Sequence[str] = ("page_id", "row_pos"),
+             top: int | None = None) -> DataFrame:
+    """Stamp ``id`` = (largest id so far) + dense position of the row in ``order``.
+
+    The largest id is ``top`` when given, else the maximum over the ``existing`` tables.
+    """
+    if top is None:
+        top = 0
+        for table in existing:
+            value = table.agg(F.max("id")).first()[0]
+            top = max(top, value or 0)
     numbered = number_within_groups(rows, [], list(order), name="_seq")
     return numbered.withColumn("id", (F.lit(top) + F.col("_seq")).cast("long")).drop("_seq")
 
@@ -202,7 +207,7 @@ def new_articles(candidates: DataFrame, stored_urls: DataFrame) -> DataFrame:
     return first.join(known, "url", "left_anti")
 
 
-def news_rows(captures: DataFrame, sources: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+def news_rows(captures: DataFrame, sources: DataFrame, stored: Sequence[DataFrame], top: int | None = None) -> DataFrame:
     """New article rows with ids, source and capture time (plus page_id and task_id)."""
     frontier = extract.article_frontier(captures)
     candidates = extract.assemble_news(frontier, captures)
@@ -211,7 +216,7 @@ def news_rows(captures: DataFrame, sources: DataFrame, stored: Sequence[DataFram
         part = table.select("url")
         urls = part if urls is None else urls.unionByName(part)
     fresh = new_articles(candidates, urls)
-    with_ids = next_ids(fresh, stored, order=("page_id", "pos"))
+    with_ids = next_ids(fresh, stored, order=("page_id", "pos"), top=top)
     return with_ids.withColumn("source_id", source_id_value(sources, extract.NEWS_SITE)).select(
         "url", "id", "source_id", "title", "text", F.col("fetched_at").alias("parsed_at"), "page_id", "pos", "task_id"
     )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +58,32 @@ def normalize_site_name(name: str) -> str:
     return site
 
 
+MARKS = StructType([StructField("batch", StringType()), StructField("max_id", LongType())])
+
+
 def _table(spark: SparkSession, root: str, out: str, name: str, schema: StructType) -> list[DataFrame]:
     stored = read_table(spark, root, name)
     appended = read_appended(spark, os.path.join(out, name), schema).select(*stored.columns)
     return [stored, appended]
 
 
+def _top_id(spark: SparkSession, root: str, out: str, name: str) -> int:
+    """The largest id of a table: its stored rows (one scan of the id column) and the
+    rows appended under ``out`` (from their high-water marks, not from the rows)."""
+    stored = read_table(spark, root, name).agg(F.max("id")).first()[0] or 0
+    marks = read_appended(spark, os.path.join(out, f"{name}_marks"), MARKS).agg(F.max("max_id")).first()[0] or 0
+    return max(stored, marks)
+
+
+def _mark(spark: SparkSession, out: str, name: str, appended: DataFrame) -> None:
+    """Record the largest id of a just-appended batch."""
+    high = appended.agg(F.max("id")).first()[0]
+    if high is not None:
+        spark.createDataFrame([(uuid.uuid4().hex, high)], MARKS).write.mode("append").parquet(
+            os.path.join(out, f"{name}_marks")
+        )
+
+
 def _run_events(out: str) -> str:
     return os.path.join(out, "run_events")
 
@@ -144,20 +165,23 @@ def run_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> In
         cached.append(staged)
         violations = ops.quote_violations(staged)
         rows = ops.accepted(staged, ops.quote_checks())
-        rows = ops.next_ids(rows, _table(spark, root, out, "quotes", QUOTE_ROWS)).select(*QUOTE_ROWS.fieldNames())
+        rows = ops.next_ids(rows, [], top=_top_id(spark, root, out, "quotes")).select(*QUOTE_ROWS.fieldNames())
         appended = append_new_pages(rows, os.path.join(out, "quotes"))
+        _mark(spark, out, "quotes", appended)
     elif site == DIVIDEND_SITE:
         staged = ops.stage_dividends(site_pages, sources).persist()
         cached.append(staged)
         violations = ops.dividend_violations(staged)
         rows = ops.accepted(staged, ops.dividend_checks())
-        rows = ops.next_ids(rows, _table(spark, root, out, "dividends", DIVIDEND_ROWS)).select(*DIVIDEND_ROWS.fieldNames())
+        rows = ops.next_ids(rows, [], top=_top_id(spark, root, out, "dividends")).select(*DIVIDEND_ROWS.fieldNames())
         appended = append_new_pages(rows, os.path.join(out, "dividends"))
+        _mark(spark, out, "dividends", appended)
     else:
         stored = _table(spark, root, out, "news", NEWS_ROWS)
-        rows = ops.news_rows(site_pages, sources, stored)
+        rows = ops.news_rows(site_pages, sources, stored, top=_top_id(spark, root, out, "news"))
         violations = spark.createDataFrame([], schemas.VIOLATIONS)
         appended = append_new_pages(rows.select(*NEWS_ROWS.fieldNames()), os.path.join(out, "news"), key="url")
+        _mark(spark, out, "news", appended)
     page_tasks = site_pages.select("page_id", "task_id")
     rejected = violations.join(page_tasks, "page_id")
     rejected = append_new_pages(rejected.select(*REJECTED.fieldNames()), os.path.join(out, "rejected"))

@@ -121,3 +121,19 @@ def test_price_change_from_captures_equals_sql_over_combined_series(spark, sf01,
     got = rows_of(ingest.price_change_from_captures(spark, sf01))
     norm = sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in want), key=lambda r: str(r))
     assert sorted(got, key=lambda r: str(r)) == norm
+
+
+def test_later_ingest_continues_ids_above_earlier_appends(spark, sf01, scratch):
+    root = os.path.join(scratch, "root")
+    for name in ("sources", "quotes"):
+        read_table(spark, sf01, name).write.parquet(os.path.join(root, f"{name}.parquet"))
+    captures = read_table(spark, sf01, "captures")
+    middle = captures.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY page_id)")).first()[0]
+    out = os.path.join(scratch, "out")
+    captures.where(F.col("page_id") <= middle).write.parquet(os.path.join(root, "captures.parquet"))
+    first = ingest.run_ingest(spark, root, "quoteboard", out).appended.collect()
+    captures.where(F.col("page_id") > middle).write.mode("append").parquet(os.path.join(root, "captures.parquet"))
+    second = ingest.run_ingest(spark, root, "quoteboard", out).appended.collect()
+    assert first and second
+    assert min(r["id"] for r in second) > max(r["id"] for r in first)
+    assert {r["page_id"] for r in first}.isdisjoint({r["page_id"] for r in second})
