@@ -137,3 +137,15 @@ def test_later_ingest_continues_ids_above_earlier_appends(spark, sf01, scratch):
     assert first and second
     assert min(r["id"] for r in second) > max(r["id"] for r in first)
     assert {r["page_id"] for r in first}.isdisjoint({r["page_id"] for r in second})
+
+
+def test_failed_task_is_recorded_and_raised(spark, sf01, scratch):
+    import pytest
+
+    with pytest.raises(ingest.IngestFailed) as failure:
+        ingest.ingest_source_run(spark, sf01, "QuoteBoard", out=scratch, raise_on_failure=True)
+    runs = failure.value.runs.collect()
+    assert any(r["status"] == "FAIL" and r["error_code"] == "REJECTED" for r in runs)
+    events = spark.read.parquet(os.path.join(scratch, "run_events"))
+    assert events.where(F.col("status") == "FAIL").count() == sum(r["status"] == "FAIL" for r in runs)
+    assert events.where(F.col("status") == "SUCCESS").count() == sum(r["status"] == "SUCCESS" for r in runs)
