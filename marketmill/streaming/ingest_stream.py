@@ -182,7 +182,8 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
     Captures become per-url events (followed links, article pages); urls already stored
     drop out; Spark's keyed state (``applyInPandasWithState``, kept in the checkpoint)
     holds each url's links until its article page arrives and emits the winning article
-    whenever it changes. Each micro-batch appends those versions, tagged with the batch
+    whenever it changes. The stored urls are cached once for the life of the stream
+    instead of being re-read by every micro-batch. Each micro-batch appends those versions, tagged with the batch
     id; ids are given at a url's first insert, above every stored id.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
@@ -190,7 +191,7 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
     sources = read_table(spark, root, "sources")
     stored = read_table(spark, root, "news")
     source_id = ops.source_id_value(sources, extract.NEWS_SITE)
-    stored_urls = stored.where(F.col("url").isNotNull()).select("url").distinct()
+    stored_urls = stored.where(F.col("url").isNotNull()).select("url").distinct().persist()
     stored_top = stored.agg(F.max("id")).first()[0] or 0
     log_path = os.path.join(out, "news_log")
     marks_path = os.path.join(out, "news_marks")
@@ -219,4 +220,7 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
             spark.createDataFrame([(batch_id, high)], MARKS).write.mode("append").parquet(marks_path)
         batch.unpersist()
 
-    return run_available(changes, handle, checkpoint, output_mode="update", once=once, name="ingest-news")
+    query = run_available(changes, handle, checkpoint, output_mode="update", once=once, name="ingest-news")
+    if once:
+        stored_urls.unpersist()
+    return query
