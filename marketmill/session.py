@@ -17,9 +17,13 @@ def ship_package(spark: SparkSession) -> None:
 
     Executor-side code (the HTML element finder) lives in this package, so its modules
     must reach every worker. The package is zipped on the driver and added with
-    ``addPyFile``; Spark distributes it to the executors.
+    ``addPyFile`` (``addArtifacts`` on a Spark Connect session); Spark distributes it to
+    the executors.
     """
-    app_id = spark.sparkContext.applicationId
+    try:
+        app_id = spark.sparkContext.applicationId
+    except Exception:
+        app_id = f"connect-{id(spark)}"
     if app_id in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
@@ -30,7 +34,10 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py") or name.endswith(".sql"):
                     path = os.path.join(folder, name)
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    if app_id.startswith("connect-"):
+        spark.addArtifacts(archive, pyfile=True)
+    else:
+        spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app_id)
 
 
