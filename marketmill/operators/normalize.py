@@ -6,6 +6,8 @@ Each job is one projection of built-in expressions over the rows (see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,3 +67,16 @@ def dividend_identity(rows: DataFrame) -> DataFrame:
     """Ticker from the identity link and company name from cell 1, else cell 0."""
     name = F.when(F.coalesce(cell(1), F.lit("")) != "", cell(1)).otherwise(cell(0))
     return rows.select("page_id", "row_pos", R.ticker_from_link("link").alias("ticker"), name.alias("company_name"))
+
+
+def coerce_series(df: DataFrame, times: Sequence[str] = (), numbers: Sequence[str] = (),
+                  required: Sequence[str] = ()) -> DataFrame:
+    """Loosely typed columns to typed ones: unreadable times and numbers become NULL
+    (``try_cast``), and rows with a NULL in any ``required`` column are dropped, as a
+    chart's series needs them."""
+    out = df
+    for column in times:
+        out = out.withColumn(column, F.col(column).cast("string").try_cast("timestamp_ntz"))
+    for column in numbers:
+        out = out.withColumn(column, F.col(column).cast("string").try_cast("double"))
+    return out.dropna(subset=list(required)) if required else out

@@ -66,3 +66,18 @@ def test_currency_and_ticker(spark):
 def test_fixed_point(spark, value, expected):
     got = apply(spark, lambda c: R.fixed_point(c, 10, 2), [value], "double")[0]
     assert got == (decimal.Decimal(expected) if expected else None)
+
+
+def test_coerce_series(spark):
+    from marketmill.operators.normalize import coerce_series
+
+    raw = spark.createDataFrame(
+        [("A", "2026-01-02 03:04:05", "12.5"), ("B", "not a time", "3"), ("C", "2026-01-02", "abc"), ("D", None, "1")],
+        "ticker string, parsed_at string, price string",
+    )
+    rows = coerce_series(raw, ["parsed_at"], ["price"], ["parsed_at", "price"]).orderBy("ticker").collect()
+    assert [(r.ticker, r.parsed_at, r.price) for r in rows] == [
+        ("A", datetime.datetime(2026, 1, 2, 3, 4, 5), 12.5)
+    ]
+    kept = coerce_series(raw, ["parsed_at"], ["price"]).orderBy("ticker").collect()
+    assert [r.price for r in kept] == [12.5, 3.0, None, 1.0]
