@@ -3,9 +3,10 @@
 It runs inside Python tasks and only *finds* elements; every rule about what to keep is
 applied afterwards as Spark Column expressions. The tree follows the HTML5 parsing rules
 that change which element a piece of text belongs to: an open ``p`` is closed by the next
-``p`` or block element, ``li``/``td``/``tr`` close their open siblings, a nested ``a``
-closes the open one, ``<x/>`` on a non-void element is a start tag, ``title`` holds plain text,
-and text inside comments, ``script`` and ``style`` is no text at all. Entities are decoded.
+``p`` or block element, ``li``/``td``/``tr`` close their open siblings, a ``tr`` directly in
+a ``table`` opens an implied ``tbody``, a nested ``a`` closes the open one, ``<x/>`` on a
+non-void element is a start tag, ``title`` holds plain text, and text inside comments,
+``script`` and ``style`` is no text at all. Entities are decoded.
 """
 
 from __future__ import annotations
@@ -126,6 +127,12 @@ class _TreeBuilder(HTMLParser):
                 self._close_through(i)
                 return
 
+    def _open_implied(self, tag: str) -> None:
+        node = Node(tag, {}, self.stack[-1], len(self.elements))
+        self.stack[-1].children.append(node)
+        self.elements.append(node)
+        self.stack.append(node)
+
     # -- parser callbacks ------------------------------------------------------
     def handle_decl(self, decl):
         if decl.lower().startswith("doctype html"):
@@ -148,6 +155,8 @@ class _TreeBuilder(HTMLParser):
             self._close_if_open(["td", "th"], TABLE_SCOPE_LIMITS)
         elif tag == "tr":
             self._close_if_open(["tr"], TABLE_SCOPE_LIMITS)
+            if self.stack[-1].tag == "table":
+                self._open_implied("tbody")
         elif tag in ("tbody", "thead", "tfoot"):
             self._close_if_open(["tbody", "thead", "tfoot"], TABLE_SCOPE_LIMITS)
         attributes: dict = {}

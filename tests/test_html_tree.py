@@ -52,3 +52,14 @@ def test_nested_anchor_closes_the_open_one():
 def test_title_holds_plain_text_with_entities():
     assert texts("<title>A <b>bold</b> &amp; more</title><p>x</p>", "title") == ["A <b>bold</b> & more"]
     assert texts("<title>A <b>bold</b></title><p>x</p>", "p") == ["x"]
+
+
+def test_rows_directly_in_a_table_get_an_implied_body():
+    table = (
+        "<table id='table-dividend'><thead><tr><th>h</th></tr></thead>"
+        + "<tr>" + "<td>a</td>" * 11 + "</tr><tr>" + "<td>b</td>" * 11 + "</tr></table>"
+    )
+    rows = page_facts.dividend_table(table)
+    assert [r["cells"][0]["text"] for r in rows] == ["a", "b"]
+    bare = "<table id='table-dividend'><tr><th>h</th></tr><tr>" + "<td>a</td>" * 11 + "</tr></table>"
+    assert [r["has_th"] for r in page_facts.dividend_table(bare)] == [True, False]
