@@ -1,0 +1,14 @@
+"""Tables that several later steps read: written once to the shared folder, then read back."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marketmill.session import fresh_dir
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a Parquet table in the shared work folder, which survives lost executors."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
