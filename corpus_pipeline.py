@@ -1,7 +1,7 @@
 """Prepare a corpus for training: from raw documents to piece numbers in five stages.
 
 Documents in no known language go, then exact copies, then all but one of each group of near
-duplicates. What is left is mixed to the wanted shares of good, low-quality and toxic text, and
+duplicates. What is left is mixed to the wanted shares of good and low-quality text, and
 encoded. ``run`` applies the stages to the ``documents`` table of a folder; each stage's result
 is written once and read back by the next.
 """

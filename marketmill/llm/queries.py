@@ -18,7 +18,7 @@ from marketmill.sources.tables import table_path
 PIECE_MODEL = "piece_bpe_32k.model"
 
 #: Wanted share of tokens of each domain.
-DOMAIN_WEIGHTS = {"good": 0.97, "low_quality": 0.025, "toxic": 0.005}
+DOMAIN_WEIGHTS = {"good": 0.97, "low_quality": 0.03}
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,9 +30,9 @@ def _held_out(folds: int, held: int) -> Column:
     return F.coalesce(fold(F.col("doc_id"), folds) == held, F.lit(True))
 
 
-def _labelled(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
+def _labelled(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id, text, quality, toxic`` of the documents that have labels."""
-    docs = _table(spark, root, "documents") if docs is None else docs
+    docs = _table(spark, root, "documents")
     return docs.select("doc_id", "text").join(_table(spark, root, "labels").select("doc_id", "quality", "toxic"), "doc_id")
 
 
@@ -98,8 +98,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_domains(labelled: DataFrame) -> DataFrame:
-    """``doc_id, text, domain`` from quality and toxicity labels."""
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, "good")
+    """``doc_id, text, domain`` from quality labels."""
+    domain = F.when(F.col("quality") == 0, "low_quality").when(F.col("quality") == 1, "good")
     return labelled.select("doc_id", "text", domain.alias("domain"))
 
 
