@@ -7,9 +7,10 @@ same document) is removed. Four steps find all such windows without shuffling a
 1. **Find recurring phrases.** Every window is represented by its smallest ``phrase``-word
    hash, so equal windows share it. One row per phrase and document shard is counted.
 2. **Confirm recurring passages.** Each shard hashes only the windows around its recurring
-   phrases; the earliest place of every repeated window is found over all shards.
-3. **Compile.** Each shard compiles the phrases of its confirmed passages into an
-   Aho-Corasick automaton over word numbers.
+   phrases; the earliest place of every repeated window is found over all shards. A shard that
+   only holds a window's earliest place has nothing to remove and hears nothing of it.
+3. **Compile.** Each shard compiles its recurring phrases into an Aho-Corasick automaton over
+   word numbers.
 4. **Stream.** All documents of the shard run through the automaton. At every phrase it
    locates, the surrounding windows are compared with the confirmed passages.
 
@@ -29,6 +30,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -108,8 +110,8 @@ def _shard_windows(documents: pa.Table, phrases: pa.Table, window: int, phrase:
         kept = first[_among(least.view(np.int64), wanted)]
         doc, position = _places(documents, found, row, kept, before)
         hashes = textbytes.ngrams(found.hashes, window)[kept] if len(kept) else np.zeros(0, np.uint64)
-        parts.append(pd.DataFrame({"passage": hashes.view(np.int64), "phrase": least[np.searchsorted(first, kept)].view(np.int64), "doc": doc, "position": position}))
-    table = pd.concat(parts) if parts else pd.DataFrame({k: np.zeros(0, np.int64) for k in ("passage", "phrase", "doc", "position")})
+        parts.append(pd.DataFrame({"passage": hashes.view(np.int64), "doc": doc, "position": position}))
+    table = pd.concat(parts) if parts else pd.DataFrame({k: np.zeros(0, np.int64) for k in ("passage", "doc", "position")})
     repeated = table.duplicated("passage", keep=False).to_numpy()
     first_use = ~table.duplicated("passage").to_numpy()
     table = table.assign(again=repeated, shard=np.int64(phrases["shard"][0].as_py() if len(phrases) else 0))[first_use]
@@ -133,11 +135,15 @@ def phrase_automaton(phrases: np.ndarray) -> ahocorasick.Automaton:
 
 
 def _removed_words(documents: pa.Table, passages: pa.Table, window: int, phrase: int) -> pa.Table:
-    """Stream a shard's documents through the automaton of its phrases; hash what is kept."""
+    """Stream a shard's documents through the automaton of its phrases; keep the other words.
+
+    ``passages`` also holds the shard's recurring phrases: the rows without a position.
+    """
     documents = _sorted(documents)
-    passages = passages.sort_by("passage")
+    phrases = pc.less(passages["first_position"], 0)
+    wanted = np.unique(passages.filter(phrases)["passage"].to_numpy())
+    passages = passages.filter(pc.invert(phrases)).sort_by("passage")
     known, first_doc, first_position = (passages[c].to_numpy() for c in ("passage", "first_doc", "first_position"))
-    wanted = np.unique(passages["phrase"].to_numpy())
     covered, counts, before = [], [], {}
     for row, data, offsets in textbytes.chunks(documents["text"]):
         found = textbytes.words(data, offsets)
@@ -145,7 +151,7 @@ def _removed_words(documents: pa.Table, passages: pa.Table, window: int, phrase:
         counts.append(np.diff(found.row_words))
         marks = np.zeros(total + 1, np.int64)
         grams = textbytes.ngrams(found.hashes, phrase)
-        seeds = np.flatnonzero(_among(grams.view(np.int64), wanted))
+        seeds = np.flatnonzero(_among(grams.view(np.int64), wanted)) if len(known) else ()
         if len(seeds):
             names, numbers = np.unique(found.hashes, return_inverse=True)
             seeds = seeds[np.unique(grams[seeds], return_index=True)[1]]
@@ -202,14 +208,14 @@ def remove_repeated_passages(docs: DataFrame, shard_documents: int = SHARD_DOCUM
     by_shard = docs.groupBy("shard")
     windows = by_shard.cogroup(recurring.groupBy("shard")).applyInArrow(
         lambda d, p: _shard_windows(d, p, window, phrase),
-        "passage long, phrase long, doc long, position long, again boolean, shard long",
+        "passage long, doc long, position long, again boolean, shard long",
     )
     same = W.partitionBy("passage")
     passages = (
         windows.withColumn("first", F.min(F.struct("doc", "position")).over(same))
-        .withColumn("repeated", (F.count(F.lit(1)).over(same) > 1) | F.max("again").over(same))
-        .where("repeated")
-        .select("shard", "passage", "phrase", F.col("first.doc").alias("first_doc"), F.col("first.position").alias("first_position"))
+        .where("again OR first.doc <> doc OR first.position <> position")
+        .select("shard", "passage", F.col("first.doc").alias("first_doc"), F.col("first.position").alias("first_position"))
+        .union(recurring.select("shard", "phrase", F.lit(0), F.lit(-1)))
     )
     return by_shard.cogroup(passages.groupBy("shard")).applyInArrow(
         lambda d, p: _removed_words(d, p, window, phrase), "doc_id long, n_words long, n_removed long, kept_text string"
