@@ -100,6 +100,7 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
+    after_comment = False
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None, -1)
@@ -177,8 +178,9 @@ class _TreeBuilder(HTMLParser):
         if tag == "br":
             self.handle_starttag("br", [])
             return
+        same = HEADINGS if tag in HEADINGS else (tag,)
         for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
+            if self.stack[i].tag in same:
                 self._close_through(i)
                 return
 
@@ -187,10 +189,14 @@ class _TreeBuilder(HTMLParser):
         if parent.tag in RCDATA:
             data = unescape(data)
         children = parent.children
-        if children and isinstance(children[-1], str):
+        if children and isinstance(children[-1], str) and not self.after_comment:
             children[-1] += data
         else:
             children.append(data)
+        self.after_comment = False
+
+    def handle_comment(self, data):
+        self.after_comment = True
 
 
 def parse(html: str) -> tuple[Node, list[Node]]:

@@ -60,17 +60,6 @@ DIVIDEND_SITE = "divtable"
 OUT_ROWS = 256
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Give the parse at least one task per core when the page table is in few files."""
-    if pages.isStreaming:
-        return pages
-    spark = pages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def map_pages(
     pages: DataFrame,
     finder: Callable[[str], object],
@@ -83,8 +72,9 @@ def map_pages(
 
     ``finder`` returns a dict of ``fields`` (or, with ``explode``, a list of such dicts,
     one output row each). ``keep`` columns are carried through. With ``on_error`` set to
-    a column name, a page whose finder raises yields one row with the error text there
-    instead of failing the task.
+    a column name, a page whose finder raises, while it is called or while its records are
+    read, or returns records that do not fit ``fields`` yields one row with the error text
+    there instead of failing the task.
     """
     ship_package(pages.sparkSession)
     out_fields = [f for f in pages.select(*keep).schema.fields] + list(fields)
@@ -104,21 +94,21 @@ def map_pages(
                 base = {k: page[k] for k in keep}
                 try:
                     found = finder(page["html"])
+                    records = [{**base, **{n: record.get(n) for n in names}} for record in (found if explode else [found])]
+                    if on_error:
+                        pa.RecordBatch.from_pylist(records, schema=arrow_schema)
                 except Exception as error:
                     if not on_error:
                         raise
-                    out.append({**base, on_error: f"{type(error).__name__}: {error}"})
-                    continue
-                for record in (found if explode else [found]):
-                    out.append({**base, **{n: record.get(n) for n in names}})
+                    records = [{**base, on_error: f"{type(error).__name__}: {error}"}]
+                out.extend(records)
                 if len(out) >= OUT_ROWS:
                     yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
                     out = []
         if out:
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    source = _spread(pages.select(*keep, "html"))
-    return source.mapInArrow(run, schema)
+    return pages.select(*keep, "html").mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------------------------- links

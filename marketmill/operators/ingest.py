@@ -26,6 +26,10 @@ SITE_SOURCE_NAMES = {
 }
 
 
+#: Ids set aside for the rows of one page.
+PAGE_IDS = 1 << 20
+
+
 def source_id_of(sources: DataFrame, site: str) -> DataFrame:
     """One row (``source_id``) for the site's accepted source names; NULL if none exists."""
     names = SITE_SOURCE_NAMES.get(site, [])
@@ -49,17 +53,16 @@ def resolve_source_ids(captures: DataFrame, sources: DataFrame) -> DataFrame:
 
 def next_ids(rows: DataFrame, existing: Sequence[DataFrame], order: Sequence[str] = ("page_id", "row_pos"),
              top: int | None = None) -> DataFrame:
-    """Stamp ``id`` = (largest id so far) + dense position of the row in ``order``.
+    """Stamp ``id`` from the page and the position of the row in it (the columns of ``order``).
 
-    The largest id is ``top`` when given, else the maximum over the ``existing`` tables.
+    Ids start above ``top``, or above every id of the ``existing`` tables. A page always gets
+    the same ids, so a run that is stopped and repeated cannot give an id twice, and no rows
+    need sorting or counting.
     """
     if top is None:
-        top = 0
-        for table in existing:
-            value = table.agg(F.max("id")).first()[0]
-            top = max(top, value or 0)
-    numbered = number_within_groups(rows, [], list(order), name="_seq")
-    return numbered.withColumn("id", (F.lit(top) + F.col("_seq")).cast("long")).drop("_seq")
+        top = max([0, *(table.agg(F.max("id")).first()[0] or 0 for table in existing)])
+    page, position = order
+    return rows.withColumn("id", F.lit(top) + F.col(page).cast("long") * PAGE_IDS + F.col(position) + 1)
 
 
 def _length_violations(columns: dict[str, int]) -> list[Column]:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime
 import os
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,30 +57,15 @@ def normalize_site_name(name: str) -> str:
     return site
 
 
-MARKS = StructType([StructField("batch", StringType()), StructField("max_id", LongType())])
-
-
 def _table(spark: SparkSession, root: str, out: str, name: str, schema: StructType) -> list[DataFrame]:
     stored = read_table(spark, root, name)
     appended = read_appended(spark, os.path.join(out, name), schema).select(*stored.columns)
     return [stored, appended]
 
 
-def _top_id(spark: SparkSession, root: str, out: str, name: str) -> int:
-    """The largest id of a table: its stored rows (one scan of the id column) and the
-    rows appended under ``out`` (from their high-water marks, not from the rows)."""
-    stored = read_table(spark, root, name).agg(F.max("id")).first()[0] or 0
-    marks = read_appended(spark, os.path.join(out, f"{name}_marks"), MARKS).agg(F.max("max_id")).first()[0] or 0
-    return max(stored, marks)
-
-
-def _mark(spark: SparkSession, out: str, name: str, appended: DataFrame) -> None:
-    """Record the largest id of a just-appended batch."""
-    high = appended.agg(F.max("id")).first()[0]
-    if high is not None:
-        spark.createDataFrame([(uuid.uuid4().hex, high)], MARKS).write.mode("append").parquet(
-            os.path.join(out, f"{name}_marks")
-        )
+def _top_id(spark: SparkSession, root: str, name: str) -> int:
+    """The largest id of a stored table, above which all new ids lie."""
+    return read_table(spark, root, name).agg(F.max("id")).first()[0] or 0
 
 
 def _run_events(out: str) -> str:
@@ -102,7 +86,7 @@ def _start_runs(spark: SparkSession, root: str, out: str, pages: DataFrame, sour
     """Write one STARTED event per crawl task of ``pages``; return the task → run id map."""
     path = _run_events(out)
     tasks = pages.select("task_id").distinct().where(F.col("task_id").isNotNull())
-    stored = [read_table(spark, root, "runs"), read_appended(spark, path, schemas.RUN_EVENTS)]
+    stored = [read_table(spark, root, "runs"), read_table(spark, root, "run_events"), read_appended(spark, path, schemas.RUN_EVENTS)]
     top = max((t.agg(F.max("id")).first()[0] or 0) for t in stored)
     numbered = ops.number_within_groups(tasks, [], ["task_id"], name="_seq")
     starts = numbered.select(
@@ -151,13 +135,35 @@ def _finish_runs(spark: SparkSession, root: str, out: str, started: DataFrame, p
 
 
 def run_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> IngestResult:
-    """Ingest every capture of one site: start records, validated appends, finish records."""
+    """Ingest every capture of one site: start records, validated appends, finish records.
+
+    If the work fails, every started task is recorded as FAIL and the error is raised.
+    """
     site = normalize_site_name(source_name)
     captures = read_table(spark, root, "captures")
     sources = read_table(spark, root, "sources")
     pages = captures.where(normalized_site() == site)
     source_id = ops.source_id_of(sources, site).first()["source_id"]
     started = _start_runs(spark, root, out, pages, source_id)
+    try:
+        return _append_site(spark, root, out, site, pages, sources, started)
+    except Exception as error:
+        _fail_runs(out, started, error)
+        raise
+
+
+def _fail_runs(out: str, started: DataFrame, error: Exception) -> None:
+    """Record a FAIL finish for every started task."""
+    started.select(
+        "id", "source_id", "task_id", F.lit("FAIL").alias("status"), _now().alias("event_at"),
+        F.lit(type(error).__name__).alias("error_code"), F.lit(str(error)[:1000]).alias("error_message"),
+        F.lit(0).alias("items_parsed"),
+    ).write.mode("append").parquet(_run_events(out))
+
+
+def _append_site(spark: SparkSession, root: str, out: str, site: str, pages: DataFrame, sources: DataFrame,
+                 started: DataFrame) -> IngestResult:
+    """Stage, validate and append the rows of one site's pages; finish its runs."""
     site_pages = pages.select("page_id", "task_id", "site", "url", "status_code", "fetched_at", "html")
     cached = []
     if site == QUOTE_SITE:
@@ -165,28 +171,25 @@ def run_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> In
         cached.append(staged)
         violations = ops.quote_violations(staged)
         rows = ops.accepted(staged, ops.quote_checks())
-        rows = ops.next_ids(rows, [], top=_top_id(spark, root, out, "quotes")).select(*QUOTE_ROWS.fieldNames())
+        rows = ops.next_ids(rows, [], top=_top_id(spark, root, "quotes")).select(*QUOTE_ROWS.fieldNames())
         appended = append_new_pages(rows, os.path.join(out, "quotes"))
-        _mark(spark, out, "quotes", appended)
     elif site == DIVIDEND_SITE:
         staged = ops.stage_dividends(site_pages, sources).persist()
         cached.append(staged)
         violations = ops.dividend_violations(staged)
         rows = ops.accepted(staged, ops.dividend_checks())
-        rows = ops.next_ids(rows, [], top=_top_id(spark, root, out, "dividends")).select(*DIVIDEND_ROWS.fieldNames())
+        rows = ops.next_ids(rows, [], top=_top_id(spark, root, "dividends")).select(*DIVIDEND_ROWS.fieldNames())
         appended = append_new_pages(rows, os.path.join(out, "dividends"))
-        _mark(spark, out, "dividends", appended)
     else:
         stored = _table(spark, root, out, "news", NEWS_ROWS)
-        rows = ops.news_rows(site_pages, sources, stored, top=_top_id(spark, root, out, "news"))
+        rows = ops.news_rows(site_pages, sources, stored, top=_top_id(spark, root, "news"))
         violations = spark.createDataFrame([], schemas.VIOLATIONS)
         appended = append_new_pages(rows.select(*NEWS_ROWS.fieldNames()), os.path.join(out, "news"), key="url")
-        _mark(spark, out, "news", appended)
     page_tasks = site_pages.select("page_id", "task_id")
-    rejected = violations.join(page_tasks, "page_id")
-    rejected = append_new_pages(rejected.select(*REJECTED.fieldNames()), os.path.join(out, "rejected"))
+    violations = violations.join(page_tasks, "page_id")
+    rejected = append_new_pages(violations.select(*REJECTED.fieldNames()), os.path.join(out, "rejected"))
     appended_with_task = appended if "task_id" in appended.columns else appended.join(page_tasks, "page_id")
-    runs = _finish_runs(spark, root, out, started, pages, appended_with_task, rejected)
+    runs = _finish_runs(spark, root, out, started, pages, appended_with_task, violations)
     for frame in cached:
         frame.unpersist()
     return IngestResult(appended, rejected, runs)

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 BATCH = "_batch"
+#: Partition column of every sink: the micro-batch of a stream, or ``NO_STREAM``.
+STREAM_BATCH = "_stream_batch"
+NO_STREAM = -1
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -46,7 +49,8 @@ def append_new_pages(rows: DataFrame, path: str, key: str = "page_id") -> DataFr
         present = present.where(F.col(key).between(low, high))
     fresh = rows.join(present.distinct(), key, "left_anti").select(*rows.columns)
     batch_id = uuid.uuid4().hex
-    fresh.withColumn(BATCH, F.lit(batch_id)).write.mode("append").parquet(path)
+    tagged = fresh.withColumn(BATCH, F.lit(batch_id)).withColumn(STREAM_BATCH, F.lit(NO_STREAM).cast("long"))
+    tagged.write.mode("append").partitionBy(STREAM_BATCH).parquet(path)
     written = read_appended(spark, path, StructType(list(rows.schema.fields)).add(BATCH, "string"))
     return written.where(F.col(BATCH) == batch_id).drop(BATCH)
 

@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from marketmill.sources.sinks import read_appended
+from marketmill.sources.sinks import STREAM_BATCH, read_appended
 
-STREAM_BATCH = "_stream_batch"
 
 
 def table_stream_path(root: str, name: str) -> str:
@@ -53,6 +52,20 @@ def written_in_batch(spark: SparkSession, path: str, schema: StructType, batch_i
     return bool(rows.limit(1).count())
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch's rows as the partition of that batch."""
+def write_batch(rows: DataFrame, path: str, batch_id: int, key: list[str] | None = None, once: bool = False) -> None:
+    """Append a micro-batch's rows as the partition of that batch.
+
+    With ``key``, rows that an interrupted earlier attempt already wrote are left out; with
+    ``once``, so are rows that any other batch or a batch ingest wrote. The first key column
+    is then a number that limits the scan of the sink.
+    """
+    if key:
+        tagged = StructType(list(rows.schema.fields)).add(STREAM_BATCH, LongType())
+        present = read_appended(rows.sparkSession, path, tagged)
+        if once:
+            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+            present = present.where(F.col(key[0]).between(low, high))
+        else:
+            present = present.where(F.col(STREAM_BATCH) == batch_id)
+        rows = rows.join(present.select(*key), key, "left_anti").select(*rows.columns)
     rows.withColumn(STREAM_BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(STREAM_BATCH).parquet(path)

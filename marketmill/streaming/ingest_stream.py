@@ -11,17 +11,14 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from marketmill import schemas
 from marketmill.operators import extract
 from marketmill.operators import ingest as ops
-from marketmill.sources.sinks import append_new_pages, read_appended
+from marketmill.sources.sinks import read_appended
 from marketmill.sources.tables import normalized_site, read_table
-from marketmill.streaming.common import STREAM_BATCH, read_stream, run_available, write_batch, written_in_batch
+from marketmill.streaming.common import STREAM_BATCH, read_stream, run_available, write_batch
 
 QUOTE_ROWS = StructType([StructField("page_id", LongType()), StructField("row_pos", IntegerType()), *schemas.QUOTES.fields])
 DIVIDEND_ROWS = StructType([StructField("page_id", LongType()), StructField("row_pos", IntegerType()), *schemas.DIVIDENDS.fields])
 
 
-MARKS = StructType([StructField("batch", LongType()), StructField("max_id", LongType())])
-
-
 def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str, out: str, checkpoint: str,
                  max_files: int | None, once: bool):
     sources = read_table(spark, root, "sources")
@@ -29,12 +26,9 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
     row_schema = QUOTE_ROWS if table == "quotes" else DIVIDEND_ROWS
     sink = os.path.join(out, table)
     rejected_sink = os.path.join(out, f"rejected_{table}")
-    marks_path = os.path.join(out, f"{table}_marks")
     stored_top = read_table(spark, root, table).agg(F.max("id")).first()[0] or 0
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if written_in_batch(spark, sink, row_schema, batch_id):
-            return
         pages = batch.where(normalized_site() == site).persist()
         if table == "quotes":
             staged = ops.stage_quotes(pages, sources)
@@ -43,16 +37,9 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
             staged = ops.stage_dividends(pages, sources)
             checks = ops.dividend_checks()
         staged = staged.persist()
-        top = max(stored_top, read_appended(spark, marks_path, MARKS).agg(F.max("max_id")).first()[0] or 0)
-        rows = ops.number_within_groups(ops.accepted(staged, checks), [], ["page_id", "row_pos"], name="_seq")
-        rows = rows.withColumn("id", (F.lit(top) + F.col("_seq")).cast("long")).select(*row_schema.fieldNames())
-        if not written_in_batch(spark, rejected_sink, schemas.VIOLATIONS, batch_id):
-            write_batch(ops.explode_violations(staged, checks), rejected_sink, batch_id)
-        write_batch(rows, sink, batch_id)
-        written = read_appended(spark, sink, StructType(list(row_schema.fields)).add(STREAM_BATCH, LongType()))
-        high = written.where(F.col(STREAM_BATCH) == batch_id).agg(F.max("id")).first()[0]
-        if high is not None:
-            spark.createDataFrame([(batch_id, high)], MARKS).write.mode("append").parquet(marks_path)
+        rows = ops.next_ids(ops.accepted(staged, checks), [], top=stored_top).select(*row_schema.fieldNames())
+        write_batch(ops.explode_violations(staged, checks), rejected_sink, batch_id, key=["page_id", "row_pos", "column", "rule"])
+        write_batch(rows, sink, batch_id, key=["page_id", "row_pos"], once=True)
         staged.unpersist()
         pages.unpersist()
 
@@ -194,7 +181,6 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
     stored_urls = stored.where(F.col("url").isNotNull()).select("url").distinct().persist()
     stored_top = stored.agg(F.max("id")).first()[0] or 0
     log_path = os.path.join(out, "news_log")
-    marks_path = os.path.join(out, "news_marks")
 
     events = news_events(read_stream(spark, captures_path, schemas.CAPTURES, max_files))
     fresh = events.join(stored_urls, "url", "left_anti")
@@ -203,21 +189,13 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if written_in_batch(spark, log_path, NEWS_LOG, batch_id):
-            batch.write.mode("overwrite").format("noop").save()
-            return
         batch = batch.persist()
-        top = max(stored_top, read_appended(spark, marks_path, MARKS).agg(F.max("max_id")).first()[0] or 0)
-        new = ops.number_within_groups(batch.where("is_new").select("url", "page_id", "pos"), [], ["page_id", "pos"],
-                                       name="_seq")
-        ids = new.select("url", (F.lit(top) + F.col("_seq")).cast("long").alias("id"))
+        ids = ops.next_ids(batch.where("is_new").select("url", "page_id", "pos"), [], ("page_id", "pos"), top=stored_top)
+        ids = ids.select("url", "id")
         versions = batch.join(ids, "url", "left").select(
             "url", "id", source_id.alias("source_id"), "title", "text", "parsed_at", "deleted"
         )
-        write_batch(versions, log_path, batch_id)
-        high = ids.agg(F.max("id")).first()[0]
-        if high is not None:
-            spark.createDataFrame([(batch_id, high)], MARKS).write.mode("append").parquet(marks_path)
+        write_batch(versions, log_path, batch_id, key=["url"])
         batch.unpersist()
 
     query = run_available(changes, handle, checkpoint, output_mode="update", once=once, name="ingest-news")

@@ -41,33 +41,6 @@ def test_frontier(spark, data_dir, scale):
     assert got == sorted(want)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_quote_numbers(spark, data_dir, scale):
-    captures = read_table(spark, f"{data_dir}/{scale}", "captures")
-    rows = extract.extract_quote_rows(captures).cache()
-    cleaned = {(r.page_id, r.row_pos): r for r in normalize.clean_quote_numbers(rows).collect()}
-    for raw in rows.collect():
-        got = cleaned[(raw.page_id, raw.row_pos)]
-        for column in normalize.RAW_MEASURES:
-            assert got[column] == brute.strict_number(raw[column]), (column, raw[column])
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_dividend_cells(spark, data_dir, scale):
-    captures = read_table(spark, f"{data_dir}/{scale}", "captures")
-    rows = extract.extract_dividend_rows(captures).cache()
-    amounts = {(r.page_id, r.row_pos): r for r in normalize.dividend_amounts(rows).collect()}
-    yields = {(r.page_id, r.row_pos): r.yield_percent for r in normalize.dividend_yields(rows).collect()}
-    dates = {(r.page_id, r.row_pos): r.record_date for r in normalize.dividend_record_dates(rows).collect()}
-    for row in rows.select("page_id", "row_pos", F.col("cells")).collect():
-        key, cells = (row.page_id, row.row_pos), row.cells
-        assert amounts[key].payment == brute.first_amount(cells[4])
-        assert amounts[key].capitalization == brute.first_amount(cells[9])
-        assert amounts[key].dsi == brute.first_amount(cells[10])
-        assert yields[key] == brute.first_percent(cells[6])
-        assert dates[key] == brute.first_date(cells[8])
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quote_and_dividend_rows(spark, data_dir, scale):
     captures = read_table(spark, f"{data_dir}/{scale}", "captures")

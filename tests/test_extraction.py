@@ -158,8 +158,8 @@ def test_dividend_rows(spark):
     def row(cells, cls=""):
         return f'<tr class="{cls}">' + "".join(f"<td>{c}</td>" for c in cells) + "</tr>"
 
-    good = ['<a href="/ik/analytics/dividend/lkoh/">LKOH</a>', " Лукойл ", "Нефть", "2025 год", "500,50", "RUB",
-            "10,5%", "x", "20.12.2025", "1 000 000", "0,85"]
+    good = ['<a href="/ik/analytics/dividend/brsk/">BRSK</a>', " Birch & Skylark ", "Timber", "H1 2026", "7,25", "EUR",
+            "3,1%", "-", "04.06.2026", "88 200", "0,4"]
     html = (
         '<table class="x"><tr><th>прочее</th></tr></table>'
         '<table><thead><tr><th>Ticker</th></tr></thead><tbody>'
@@ -168,7 +168,7 @@ def test_dividend_rows(spark):
     pages = captures(spark, [(1, "t", "DivTable", "https://www.divtable.example/d", 200, html)])
     rows = extract.extract_dividend_rows(pages).orderBy("row_pos").collect()
     assert [(r.row_pos, r.cells[0], r.cells[1], r.link) for r in rows] == [
-        (0, "LKOH", "Лукойл", "/ik/analytics/dividend/lkoh/"),
+        (0, "BRSK", "Birch & Skylark", "/ik/analytics/dividend/brsk/"),
         (1, "z", "z", None),
     ]
     headed = '<table id="table-dividend"><tr><th>h</th></tr>' + row(good) + "</table>"
@@ -191,3 +191,31 @@ def test_extract_with_records_errors(spark):
     rows = extract.extract_with(pages, first_word, [StructField("word", StringType())]).orderBy("page_id").collect()
     assert rows[0]["word"] == "alpha" and rows[0]["error"] is None
     assert rows[1]["word"] is None and "cannot read" in rows[1]["error"]
+
+
+def test_page_functions_that_fail_late_give_error_rows(spark):
+    from pyspark.sql.types import LongType, StructField
+
+    def records(html):
+        if html == "none":
+            return None
+        if html == "wrong":
+            return [{"size": "not a number"}]
+        return ({"size": 1 // (len(html) - k)} for k in (0, 3))
+
+    urls = [(i, "t", "x", "u", 200, html) for i, html in enumerate(["fine", "bad", "none", "wrong"])]
+    rows = extract.map_pages(captures(spark, urls), records, [StructField("size", LongType())], explode=True, on_error="error")
+    got = sorted((r.page_id, r.size, (r.error or "").split(":")[0]) for r in rows.collect() if r.page_id == 0 or r.error)
+    assert got[:2] == [(0, 0, ""), (0, 1, "")]
+    assert [(page, size) for page, size, _ in got[2:]] == [(1, None), (2, None), (3, None)]
+    assert got[2][2] == "ZeroDivisionError" and got[3][2] == "TypeError"
+
+
+def test_links_of_malformed_pages(spark):
+    html = (
+        '<a href="/a">foo <!-- c --> bar</a><h1><a href="/b">Head</h2></a> after'
+        '<a>no target</a><a href="">empty</a><A HREF=/c>C<a href="/d">D'
+    )
+    pages = captures(spark, [(1, "t", "Newsline", "https://www.newsline.example/", 200, html), (2, "t", "Newsline", "u", 404, html)])
+    rows = extract.extract_links(pages).orderBy("pos").collect()
+    assert [(r.href, r.anchor) for r in rows if r.href] == [("/a", "foobar"), ("/b", "Head"), ("/c", "C"), ("/d", "D")]

@@ -55,11 +55,11 @@ def test_price_as_of(spark):
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["H", "H", "H", "a", "b"]), st.integers(0, 50)), min_size=1, max_size=60),
-       st.integers(1, 7), st.sampled_from([0, 1000]))
-def test_numbering_does_not_depend_on_partitioning(spark, points, parts, small):
+       st.integers(1, 7))
+def test_numbering_does_not_depend_on_partitioning(spark, points, parts):
     rows = [(i + 1, t, h, float(h)) for i, (t, h) in enumerate(points)]
     df = series.price_points(quotes(spark, rows).repartition(parts))
-    numbered = series.number_within_groups(df, ["ticker"], ["parsed_at", "id"], small=small)
+    numbered = series.number_within_groups(df, ["ticker"], ["parsed_at", "id"])
     got = {r["id"]: r["seq"] for r in numbered.collect()}
     ordered = sorted(rows, key=lambda r: (r[1], r[2], r[0]))
     want, last, n = {}, None, 0
