@@ -100,7 +100,11 @@ def _places(documents: pa.Table, found, row: int, first: np.ndarray, before: dic
 
 
 def _shard_windows(documents: pa.Table, phrases: pa.Table, window: int, phrase: int) -> pa.Table:
-    """Windows around the recurring phrases of a shard: one row each, with its earliest place."""
+    """Windows around the recurring phrases of a shard: one row each, with its earliest place.
+
+    The phrases themselves follow as rows with position -1: the shard gets them back with its
+    passages.
+    """
     documents = _sorted(documents)
     wanted = np.unique(phrases["phrase"].to_numpy())
     parts, before = [], {}
@@ -114,7 +118,10 @@ def _shard_windows(documents: pa.Table, phrases: pa.Table, window: int, phrase:
     table = pd.concat(parts) if parts else pd.DataFrame({k: np.zeros(0, np.int64) for k in ("passage", "doc", "position")})
     repeated = table.duplicated("passage", keep=False).to_numpy()
     first_use = ~table.duplicated("passage").to_numpy()
-    table = table.assign(again=repeated, shard=np.int64(phrases["shard"][0].as_py() if len(phrases) else 0))[first_use]
+    table = table.assign(again=repeated)[first_use]
+    seeds = pd.DataFrame({"passage": wanted, "doc": np.int64(0), "position": np.int64(-1), "again": True})
+    table = pd.concat([table, seeds]).assign(shard=np.int64(phrases["shard"][0].as_py() if len(phrases) else 0))
+    table["again"] = table["again"].astype(bool)
     return pa.Table.from_pandas(table, preserve_index=False)
 
 
@@ -215,7 +222,6 @@ def remove_repeated_passages(docs: DataFrame, shard_documents: int = SHARD_DOCUM
         windows.withColumn("first", F.min(F.struct("doc", "position")).over(same))
         .where("again OR first.doc <> doc OR first.position <> position")
         .select("shard", "passage", F.col("first.doc").alias("first_doc"), F.col("first.position").alias("first_position"))
-        .union(recurring.select("shard", "phrase", F.lit(0), F.lit(-1)))
     )
     return by_shard.cogroup(passages.groupBy("shard")).applyInArrow(
         lambda d, p: _removed_words(d, p, window, phrase), "doc_id long, n_words long, n_removed long, kept_text string"
