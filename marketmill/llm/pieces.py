@@ -6,7 +6,7 @@ without a piece fall back to byte pieces.
 
 ``encode_words`` builds the lattice as tables: bounded-length substrings are exploded, joined with
 the piece table and grouped by word, and a higher-order ``aggregate`` folds each word's edges into
-its best path. It encodes the most frequent words of the corpus, which make up nine tenths of a text. Their
+its best path. It encodes the most frequent words of the corpus, about four fifths of all its tokens. Their
 number is bounded, so every task can hold the result. The rare rest grows with the corpus, so it is never
 gathered: the tasks that read the documents build the same lattice in columns for it.
 
