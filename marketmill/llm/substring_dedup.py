@@ -100,11 +100,7 @@ def _places(documents: pa.Table, found, row: int, first: np.ndarray, before: dic
 
 
 def _shard_windows(documents: pa.Table, phrases: pa.Table, window: int, phrase: int) -> pa.Table:
-    """Windows around the recurring phrases of a shard: one row each, with its earliest place.
-
-    The phrases themselves follow as rows with position -1: the shard gets them back with its
-    passages.
-    """
+    """Windows around the recurring phrases of a shard: one row each, with its earliest place."""
     documents = _sorted(documents)
     wanted = np.unique(phrases["phrase"].to_numpy())
     parts, before = [], {}
@@ -114,14 +110,11 @@ def _shard_windows(documents: pa.Table, phrases: pa.Table, window: int, phrase:
         kept = first[_among(least.view(np.int64), wanted)]
         doc, position = _places(documents, found, row, kept, before)
         hashes = textbytes.ngrams(found.hashes, window)[kept] if len(kept) else np.zeros(0, np.uint64)
-        parts.append(pd.DataFrame({"passage": hashes.view(np.int64), "doc": doc, "position": position}))
-    table = pd.concat(parts) if parts else pd.DataFrame({k: np.zeros(0, np.int64) for k in ("passage", "doc", "position")})
+        parts.append(pd.DataFrame({"passage": hashes.view(np.int64), "position": position, "doc": doc}))
+    table = pd.concat(parts) if parts else pd.DataFrame({k: np.zeros(0, np.int64) for k in ("passage", "position", "doc")})
     repeated = table.duplicated("passage", keep=False).to_numpy()
     first_use = ~table.duplicated("passage").to_numpy()
-    table = table.assign(again=repeated)[first_use]
-    seeds = pd.DataFrame({"passage": wanted, "doc": np.int64(0), "position": np.int64(-1), "again": True})
-    table = pd.concat([table, seeds]).assign(shard=np.int64(phrases["shard"][0].as_py() if len(phrases) else 0))
-    table["again"] = table["again"].astype(bool)
+    table = table.assign(again=repeated, shard=np.int64(phrases["shard"][0].as_py() if len(phrases) else 0))[first_use]
     return pa.Table.from_pandas(table, preserve_index=False)
 
 
@@ -215,13 +208,15 @@ def remove_repeated_passages(docs: DataFrame, shard_documents: int = SHARD_DOCUM
     by_shard = docs.groupBy("shard")
     windows = by_shard.cogroup(recurring.groupBy("shard")).applyInArrow(
         lambda d, p: _shard_windows(d, p, window, phrase),
-        "passage long, doc long, position long, again boolean, shard long",
+        "passage long, position long, doc long, again boolean, shard long",
     )
+    # The numbers that differ from row to row stand side by side, which shuffles compress better.
     same = W.partitionBy("passage")
     passages = (
         windows.withColumn("first", F.min(F.struct("doc", "position")).over(same))
         .where("again OR first.doc <> doc OR first.position <> position")
-        .select("shard", "passage", F.col("first.doc").alias("first_doc"), F.col("first.position").alias("first_position"))
+        .select("shard", "passage", F.col("first.position").alias("first_position"), F.col("first.doc").alias("first_doc"))
+        .union(recurring.select("shard", "phrase", F.lit(-1), F.lit(0)))
     )
     return by_shard.cogroup(passages.groupBy("shard")).applyInArrow(
         lambda d, p: _removed_words(d, p, window, phrase), "doc_id long, n_words long, n_removed long, kept_text string"
