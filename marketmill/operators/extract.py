@@ -22,8 +22,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from marketmill.session import ship_package
-from marketmill.sources.tables import normalized_site, usable_pages
+from marketmill.session import materialized, ship_package
+from marketmill.sources.tables import is_usable, normalized_site, usable_pages
 
 STRINGS = ArrayType(StringType())
 HEADING = StructType([
@@ -314,26 +314,26 @@ def body_rule() -> Column:
     )
 
 
-def _with_all_article_pages(captures: DataFrame, facts: DataFrame, value: Column, name: str) -> DataFrame:
-    pages = article_pages(captures).select("page_id")
-    return pages.join(facts.select("page_id", value.alias(name)), "page_id", "left").select(
-        "page_id", F.coalesce(F.col(name), F.lit("")).alias(name)
-    )
+def _of_every_article_page(captures: DataFrame, value: Column, name: str) -> DataFrame:
+    """``value`` of each article page; an unusable page is parsed as an empty one and gives ''."""
+    html = F.when(is_usable(), F.col("html")).otherwise(F.lit(""))
+    facts = map_pages(article_pages(captures).withColumn("html", html), _find_article, ARTICLE_FACTS.fields)
+    return facts.select("page_id", value.alias(name))
 
 
 def extract_titles(captures: DataFrame) -> DataFrame:
     """The headline of every news article page ('' when unusable or none qualifies)."""
-    return _with_all_article_pages(captures, article_facts(captures), title_rule(), "title")
+    return _of_every_article_page(captures, title_rule(), "title")
 
 
 def extract_article_body(captures: DataFrame) -> DataFrame:
     """The body text of every news article page by the three tiers."""
-    return _with_all_article_pages(captures, article_facts(captures), body_rule(), "text")
+    return _of_every_article_page(captures, body_rule(), "text")
 
 
 def strip_boilerplate(captures: DataFrame) -> DataFrame:
     """Main text of every news article page from all of its paragraphs."""
-    return _with_all_article_pages(captures, article_facts(captures), boilerplate_rule(F.col("paragraphs")), "text")
+    return _of_every_article_page(captures, boilerplate_rule(F.col("paragraphs")), "text")
 
 
 def article_records(captures: DataFrame) -> DataFrame:
@@ -347,7 +347,8 @@ def assemble_news(frontier: DataFrame, captures: DataFrame) -> DataFrame:
 
     If a task captured a url more than once, its latest capture (then highest page_id)
     is the article page, whether or not it is usable; an unusable one has no title. Only
-    the chosen pages are handed to the HTML parse.
+    the chosen pages are handed to the HTML parse. The followed links are stored, as they
+    first choose the pages and then receive their articles.
     """
     from marketmill.operators.series import key_id, time_id_key
 
@@ -355,7 +356,7 @@ def assemble_news(frontier: DataFrame, captures: DataFrame) -> DataFrame:
     chosen = keyed.groupBy("task_id", "url").agg(F.max("_k").alias("_k")).select(
         "task_id", "url", key_id(F.col("_k")).alias("article_page_id")
     )
-    followed = frontier.join(chosen, ["task_id", "url"])
+    followed = materialized(frontier.join(chosen, ["task_id", "url"]), "followed-links")
     wanted = captures.join(
         followed.select(F.col("article_page_id").alias("page_id")).distinct(), "page_id", "left_semi"
     )
@@ -384,18 +385,19 @@ CELL_CLASS_PREFIX = "trades-table__"
 MISSING = "No information!"
 
 
-def extract_quote_rows(captures: DataFrame) -> DataFrame:
-    """Rows of every quote board as eleven raw strings addressed by cell class."""
+def extract_quote_rows(captures: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Rows of every quote board as eleven raw strings addressed by cell class, after the
+    ``keep`` columns of their page."""
     pages = usable_pages(captures, QUOTE_SITE)
-    boards = map_pages(pages, _find_board, [StructField("rows", BOARD_ROWS)])
-    rows = boards.select("page_id", F.posexplode(F.filter("rows", lambda r, i: i > 0)))
+    boards = map_pages(pages, _find_board, [StructField("rows", BOARD_ROWS)], keep=keep)
+    rows = boards.select(*keep, F.posexplode(F.filter("rows", lambda r, i: i > 0)))
 
     def cell(suffix: str) -> Column:
         return F.get(F.filter("col.cells", lambda c: F.array_contains(c["classes"], CELL_CLASS_PREFIX + suffix)), 0)
 
     name_cell = cell("name")
     return rows.select(
-        "page_id",
+        *keep,
         F.col("pos").cast("int").alias("row_pos"),
         F.coalesce(name_cell["link_text"], F.lit(MISSING)).alias("name"),
         *[F.coalesce(cell(suffix)["text"], F.lit(MISSING)).alias(column) for suffix, column in BOARD_FIELDS],
@@ -413,19 +415,20 @@ MIN_DIVIDEND_CELLS = 11
 FILTER_ROW_CLASS = "filter-row"
 
 
-def extract_dividend_rows(captures: DataFrame) -> DataFrame:
-    """Data rows of every dividend table as cell texts plus the identity link."""
+def extract_dividend_rows(captures: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Data rows of every dividend table as cell texts plus the identity link, after the
+    ``keep`` columns of their page."""
     pages = usable_pages(captures, DIVIDEND_SITE)
-    tables = map_pages(pages, _find_dividend_rows, [StructField("rows", DIVIDEND_ROWS)])
+    tables = map_pages(pages, _find_dividend_rows, [StructField("rows", DIVIDEND_ROWS)], keep=keep)
     data_rows = F.filter(
         "rows",
         lambda r, i: ~((i == 0) & r["has_th"])
         & ~F.array_contains(r["classes"], FILTER_ROW_CLASS)
         & (F.size(r["cells"]) >= MIN_DIVIDEND_CELLS),
     )
-    rows = tables.select("page_id", F.posexplode(data_rows))
+    rows = tables.select(*keep, F.posexplode(data_rows))
     return rows.select(
-        "page_id",
+        *keep,
         F.col("pos").cast("int").alias("row_pos"),
         F.transform("col.cells", lambda c: c["text"]).alias("cells"),
         F.coalesce(F.get("col.cells", 0)["href"], F.get("col.cells", 1)["href"]).alias("link"),

@@ -16,6 +16,7 @@ from marketmill.functions import cell_rules as R
 from marketmill.operators import extract, normalize
 from marketmill.operators.series import number_within_groups
 from marketmill.schemas import DIVIDENDS, LENGTH_LIMITS, QUOTE_MEASURES, QUOTES
+from marketmill.session import materialized
 from marketmill.sources.tables import normalized_site
 
 # Normalised site name → the source names its rows are written under (lowest id wins).
@@ -28,6 +29,8 @@ SITE_SOURCE_NAMES = {
 
 #: Ids set aside for the rows of one page.
 PAGE_IDS = 1 << 20
+#: What staged rows carry along from their page.
+PAGE_COLUMNS = ("page_id", "task_id", "fetched_at")
 
 
 def source_id_of(sources: DataFrame, site: str) -> DataFrame:
@@ -92,14 +95,15 @@ def stage_quotes(captures: DataFrame, sources: DataFrame) -> DataFrame:
     Cleaning and rounding are one projection over the extracted rows, so every page is
     parsed once.
     """
-    rows = extract.extract_quote_rows(captures)
+    rows = extract.extract_quote_rows(captures, PAGE_COLUMNS)
     measures = [
         R.fixed_point(R.strict_number(raw), dtype.precision, dtype.scale).alias(column)
         for column, dtype, raw in QUOTE_MEASURES
     ]
-    typed = rows.select("page_id", "row_pos", "name", "ticker", *measures)
-    pages = captures.select("page_id", "task_id", F.col("fetched_at").alias("parsed_at"))
-    return typed.join(pages, "page_id").withColumn("source_id", source_id_value(sources, extract.QUOTE_SITE))
+    typed = rows.select(
+        "page_id", "row_pos", "name", "ticker", *measures, "task_id", F.col("fetched_at").alias("parsed_at")
+    )
+    return typed.withColumn("source_id", source_id_value(sources, extract.QUOTE_SITE))
 
 
 def _precision_violations(columns: Sequence[str]) -> list[Column]:
@@ -151,7 +155,7 @@ def stage_dividends(captures: DataFrame, sources: DataFrame) -> DataFrame:
 
     Decimal columns are NULL where the rounded value does not fit; ``_misfit`` lists them.
     """
-    rows = extract.extract_dividend_rows(captures)
+    rows = extract.extract_dividend_rows(captures, PAGE_COLUMNS)
     cell = normalize.cell
     raw = {
         "payment_per_share": R.first_amount(cell(4)),
@@ -169,9 +173,10 @@ def stage_dividends(captures: DataFrame, sources: DataFrame) -> DataFrame:
         *[R.fixed_point(expr, p, s).alias(c) for c, expr in raw.items() for p, s in [DIVIDEND_SCALES[c]]],
         R.currency_code(cell(5)).alias("currency"),
         R.first_date(cell(8)).alias("record_date_estimate"),
+        "task_id",
+        F.col("fetched_at").alias("parsed_at"),
     )
-    pages = captures.select("page_id", "task_id", F.col("fetched_at").alias("parsed_at"))
-    return typed.join(pages, "page_id").withColumn("source_id", source_id_value(sources, extract.DIVIDEND_SITE))
+    return typed.withColumn("source_id", source_id_value(sources, extract.DIVIDEND_SITE))
 
 
 def dividend_checks() -> list[Column]:
@@ -211,9 +216,13 @@ def new_articles(candidates: DataFrame, stored_urls: DataFrame) -> DataFrame:
 
 
 def news_rows(captures: DataFrame, sources: DataFrame, stored: Sequence[DataFrame], top: int | None = None) -> DataFrame:
-    """New article rows with ids, source and capture time (plus page_id and task_id)."""
+    """New article rows with ids, source and capture time (plus page_id and task_id).
+
+    The read articles are stored before the first one of each url is chosen, so every page
+    is parsed once.
+    """
     frontier = extract.article_frontier(captures)
-    candidates = extract.assemble_news(frontier, captures)
+    candidates = materialized(extract.assemble_news(frontier, captures), "read-articles")
     urls = None
     for table in stored:
         part = table.select("url")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketmill.session import ensure_checkpoint_dir
+from marketmill.session import ensure_checkpoint_dir, materialized
 
 DAY_HOURS = 24
 
@@ -137,8 +137,9 @@ def price_change(points: DataFrame, order: Sequence[str] = ("parsed_at", "id"),
 
     ``points`` has ``ticker``, ``price`` and the ``order`` columns (``parsed_at`` first).
     Two aggregations over the points: the last point per ticker, then, after attaching
-    each ticker's cutoff and last price (one row per ticker, broadcast by size), the last
-    point at or before the cutoff and the first point as the fallback base. With the
+    each ticker's cutoff and last price, the last point at or before the cutoff and the
+    first point as the fallback base. The cutoffs (one row per ticker) are stored first, so
+    Spark joins by their true size and leaves the points where they are. With the
     default ``(parsed_at, id)`` order both are hash aggregations over a decimal key.
     """
     span = F.make_dt_interval(hours=F.lit(hours))
@@ -147,7 +148,7 @@ def price_change(points: DataFrame, order: Sequence[str] = ("parsed_at", "id"),
         last = keyed.groupBy("ticker").agg(
             F.max("parsed_at").alias("last_at"), F.max_by("price", "k").alias("current_price")
         )
-        cutoffs = last.select("ticker", "current_price", (F.col("last_at") - span).alias("cutoff"))
+        cutoffs = materialized(last.select("ticker", "current_price", (F.col("last_at") - span).alias("cutoff")), "price-cutoffs")
         old = F.when(F.col("parsed_at") <= F.col("cutoff"), F.col("k"))
         bases = keyed.join(cutoffs, "ticker").groupBy("ticker").agg(
             F.first("current_price").alias("current"),
@@ -158,7 +159,7 @@ def price_change(points: DataFrame, order: Sequence[str] = ("parsed_at", "id"),
         base = F.when(F.col("base_k").isNotNull(), F.col("base")).otherwise(F.col("first"))
         return bases.select("ticker", *_change_columns(F.col("current"), base, F.col("base_k").isNotNull()))
     last = points.groupBy("ticker").agg(F.max(_point(order)).alias("current"))
-    cutoffs = last.select("ticker", "current", (F.col("current.parsed_at") - span).alias("cutoff"))
+    cutoffs = materialized(last.select("ticker", "current", (F.col("current.parsed_at") - span).alias("cutoff")), "price-cutoffs")
     bases = (
         points.join(cutoffs, "ticker")
         .groupBy("ticker")

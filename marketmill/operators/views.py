@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketmill.session import materialized
 
 
 def newest_first() -> list[Column]:
@@ -54,10 +55,18 @@ def filter_in(df: DataFrame, column: str, values: Sequence[str] | None) -> DataF
     return df.where(F.col(column).isin(list(values)))
 
 
-def filter_dates(df: DataFrame, column: str, start, end) -> DataFrame:
-    """Inclusive range of calendar days on a date or timestamp column; NULLs drop."""
+def filter_dates(df: DataFrame, column: str, start=None, end=None) -> DataFrame:
+    """Inclusive range of calendar days on a date or timestamp column; NULLs drop.
+
+    A range without a start or an end is open on that side.
+    """
     day = F.to_date(F.col(column))
-    return df.where(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    rows = df.where(day.isNotNull())
+    if start is not None:
+        rows = rows.where(day >= F.lit(start).cast("date"))
+    if end is not None:
+        rows = rows.where(day <= F.lit(end).cast("date"))
+    return rows
 
 
 def facet_values(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
@@ -136,8 +145,8 @@ def news_by_id(news: DataFrame, news_id) -> DataFrame:
     return news.where(F.col("id") == news_id).select("id", "title", "url", "text", "parsed_at")
 
 
-def run_log(runs: DataFrame, sources: DataFrame, limit: int | None = 200) -> DataFrame:
-    """Newest runs with their source's name and url (runs of unknown sources drop out).
+def runs_with_sources(runs: DataFrame, sources: DataFrame) -> DataFrame:
+    """Runs with their source's name and url (runs of unknown sources drop out).
 
     ``sources`` is a small dimension: Spark broadcasts it by its measured size, so the
     runs table is never shuffled for this join.
@@ -151,11 +160,15 @@ def run_log(runs: DataFrame, sources: DataFrame, limit: int | None = 200) -> Dat
         F.col("r.source_id") == F.col("sid"),
         "inner",
     )
-    cols = joined.select(
+    return joined.select(
         "id", "source_name", "source_url", "task_id", "status", "items_parsed",
         "started_at", "finished_at", "duration_seconds", "error_code", "error_message",
     )
-    return top_rows(cols, runs_newest_first(), limit)
+
+
+def run_log(runs: DataFrame, sources: DataFrame, limit: int | None = 200) -> DataFrame:
+    """The newest runs of known sources, ranked."""
+    return top_rows(runs_with_sources(runs, sources), runs_newest_first(), limit)
 
 
 def latest_per_group(df: DataFrame, keys: Sequence[str], time_col: str, values: Sequence[str]) -> DataFrame:
@@ -165,12 +178,13 @@ def latest_per_group(df: DataFrame, keys: Sequence[str], time_col: str, values:
     aggregation combined map-side, so a group holding a large share of all rows is
     reduced inside every task before the shuffle (a window would send the whole group
     to one task). The winning rows are then fetched with a join on (group, key); the
-    key is unique because ids are.
+    key is unique because ids are. The maxima are stored first, so Spark joins by their
+    true size and does not shuffle ``df`` to pick a few rows of it.
     """
     from marketmill.operators.series import null_time_key, time_id_key
 
     keyed = df.withColumn("_k", F.coalesce(time_id_key(time_col, "id"), null_time_key(F.col("id"))))
-    best = keyed.groupBy(*keys).agg(F.max("_k").alias("_k"))
+    best = materialized(keyed.groupBy(*keys).agg(F.max("_k").alias("_k")), "latest-keys")
     picked = keyed.join(best, [*keys, "_k"], "left_semi")
     return picked.select(*keys, *values)
 
@@ -315,7 +329,7 @@ def browse_dividends(
     rows = latest_dividends(dividends, loaded)
     shown = rows.where(F.col("rank") <= limit) if limit is not None else rows
     shown = filter_in(filter_in(shown, "ticker", tickers), "sector", sectors)
-    if start is not None and end is not None:
+    if start is not None or end is not None:
         shown = filter_dates(shown, "record_date_estimate", start, end)
     else:
         first_day, last_day = date_bounds(rows, "record_date_estimate").first()
@@ -327,7 +341,7 @@ def browse_dividends(
 def browse_news(news: DataFrame, start=None, end=None, q: str = "", limit: int | None = 100, loaded: int | None = 500) -> DataFrame:
     """The news view: newest ``loaded`` articles, day range, title search, newest ``limit``."""
     rows = latest_news(news, loaded)
-    if start is not None and end is not None:
+    if start is not None or end is not None:
         rows = filter_dates(rows, "parsed_at", start, end)
     else:
         first_day, last_day = date_bounds(rows, "parsed_at").first()

@@ -6,27 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.operators import views
-from marketmill.sources.tables import read_table
+from marketmill.plans.current import current_table
 
 
-def latest_quotes(spark: SparkSession, root: str, limit: int = 200) -> DataFrame:
+def latest_quotes(spark: SparkSession, root: str, limit: int = 200, out: str | None = None) -> DataFrame:
     """Newest stored quote rows, all tickers mixed."""
-    return views.latest_quotes(read_table(spark, root, "quotes"), limit)
+    return views.latest_quotes(current_table(spark, root, "quotes", out), limit)
 
 
-def latest_news(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+def latest_news(spark: SparkSession, root: str, limit: int = 50, out: str | None = None) -> DataFrame:
     """Newest stored news articles without their text."""
-    return views.latest_news(read_table(spark, root, "news"), limit)
+    return views.latest_news(current_table(spark, root, "news", out), limit)
 
 
-def latest_dividends(spark: SparkSession, root: str, limit: int = 200) -> DataFrame:
+def latest_dividends(spark: SparkSession, root: str, limit: int = 200, out: str | None = None) -> DataFrame:
     """Newest stored dividend rows, decimals as doubles."""
-    return views.latest_dividends(read_table(spark, root, "dividends"), limit)
+    return views.latest_dividends(current_table(spark, root, "dividends", out), limit)
 
 
-def news_by_id(spark: SparkSession, root: str, news_id: int | None = None) -> DataFrame:
+def news_by_id(spark: SparkSession, root: str, news_id: int | None = None, out: str | None = None) -> DataFrame:
     """One stored article by id; by default the newest article (as the news page opens)."""
-    news = read_table(spark, root, "news")
+    news = current_table(spark, root, "news", out)
     if news_id is not None:
         return views.news_by_id(news, news_id)
     newest = views.latest_news(news, 1).select(F.col("id").alias("wanted"))
@@ -34,39 +34,39 @@ def news_by_id(spark: SparkSession, root: str, news_id: int | None = None) -> Da
     return picked.select("id", "title", "url", "text", "parsed_at")
 
 
-def price_history(spark: SparkSession, root: str, ticker: str | None = None, limit: int = 50000) -> DataFrame:
+def price_history(spark: SparkSession, root: str, ticker: str | None = None, limit: int = 50000, out: str | None = None) -> DataFrame:
     """Oldest-first prices of one ticker; by default the ticker with the most rows."""
-    quotes = read_table(spark, root, "quotes")
+    quotes = current_table(spark, root, "quotes", out)
     if ticker is None:
         ticker = views.most_frequent(quotes, "ticker").first()["ticker"]
     return views.price_history(quotes, ticker, limit)
 
 
-def run_log(spark: SparkSession, root: str, limit: int = 200) -> DataFrame:
+def run_log(spark: SparkSession, root: str, limit: int = 200, out: str | None = None) -> DataFrame:
     """Newest runs with their source's name and url."""
-    return views.run_log(read_table(spark, root, "runs"), read_table(spark, root, "sources"), limit)
+    return views.run_log(current_table(spark, root, "runs", out), current_table(spark, root, "sources", out), limit)
 
 
-def source_status(spark: SparkSession, root: str) -> DataFrame:
+def source_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each source with the status of its latest run."""
-    return views.source_status(read_table(spark, root, "sources"), read_table(spark, root, "runs"))
+    return views.source_status(current_table(spark, root, "sources", out), current_table(spark, root, "runs", out))
 
 
-def label_status(spark: SparkSession, root: str) -> DataFrame:
+def label_status(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each source's latest status with a colour label."""
-    return views.label_status(read_table(spark, root, "sources"), read_table(spark, root, "runs"))
+    return views.label_status(current_table(spark, root, "sources", out), current_table(spark, root, "runs", out))
 
 
-def table_stats(spark: SparkSession, root: str) -> DataFrame:
+def table_stats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Row counts of quotes, news and dividends in one row."""
     return views.table_stats(
-        read_table(spark, root, "quotes"), read_table(spark, root, "news"), read_table(spark, root, "dividends")
+        current_table(spark, root, "quotes", out), current_table(spark, root, "news", out), current_table(spark, root, "dividends", out)
     )
 
 
-def search_tickers(spark: SparkSession, root: str, q: str = "x") -> DataFrame:
+def search_tickers(spark: SparkSession, root: str, q: str = "x", out: str | None = None) -> DataFrame:
     """Distinct tickers containing ``q``, ignoring case, for the chart picker."""
-    return views.search_tickers(read_table(spark, root, "quotes"), q)
+    return views.search_tickers(current_table(spark, root, "quotes", out), q)
 
 
 LATEST_QUOTES_SQL = """

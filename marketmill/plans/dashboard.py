@@ -7,115 +7,116 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.operators import views
-from marketmill.sources.tables import read_table
+from marketmill.plans.current import current_table
 
 
-def _runs_with_sources(spark: SparkSession, root: str) -> DataFrame:
-    return views.run_log(read_table(spark, root, "runs"), read_table(spark, root, "sources"), None)
+def _runs_with_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return views.runs_with_sources(current_table(spark, root, "runs", out), current_table(spark, root, "sources", out))
 
 
 def filter_runs_in(
-    spark: SparkSession, root: str, names: Sequence[str] = ("QuoteBoard",), statuses: Sequence[str] = ("FAIL", "FAILED")
+    spark: SparkSession, root: str, names: Sequence[str] = ("QuoteBoard",), statuses: Sequence[str] = ("FAIL", "FAILED"),
+    out: str | None = None,
 ) -> DataFrame:
     """Runs whose source name and status are in the chosen lists (empty list: no filter)."""
-    rows = views.filter_in(views.filter_in(_runs_with_sources(spark, root), "source_name", names), "status", statuses)
+    rows = views.filter_in(views.filter_in(_runs_with_sources(spark, root, out), "source_name", names), "status", statuses)
     return rows.select("id", "source_name", "status", "started_at", "error_message")
 
 
-def filter_dividends_by_date(spark: SparkSession, root: str, start="2025-06-01", end="2025-12-31") -> DataFrame:
+def filter_dividends_by_date(spark: SparkSession, root: str, start="2025-06-01", end="2025-12-31", out: str | None = None) -> DataFrame:
     """Dividend rows whose estimated record date lies in an inclusive day range."""
-    rows = views.filter_dates(read_table(spark, root, "dividends"), "record_date_estimate", start, end)
+    rows = views.filter_dates(current_table(spark, root, "dividends", out), "record_date_estimate", start, end)
     return rows.select("id", "ticker", "period", "record_date_estimate", "parsed_at")
 
 
-def search_news_titles(spark: SparkSession, root: str, q: str = "нефть") -> DataFrame:
+def search_news_titles(spark: SparkSession, root: str, q: str = "нефть", out: str | None = None) -> DataFrame:
     """News whose title matches a regular expression, ignoring case."""
-    news = read_table(spark, root, "news")
+    news = current_table(spark, root, "news", out)
     return news.where(views.regex_search("title", q)).select("id", "title", "parsed_at")
 
 
-def search_run_errors(spark: SparkSession, root: str, q: str = "timeout") -> DataFrame:
+def search_run_errors(spark: SparkSession, root: str, q: str = "timeout", out: str | None = None) -> DataFrame:
     """Runs whose error message matches a regular expression, ignoring case."""
-    runs = read_table(spark, root, "runs")
+    runs = current_table(spark, root, "runs", out)
     return runs.where(views.regex_search("error_message", q, null_as_empty=True)).select("id", "status", "error_message")
 
 
-def search_quote_names(spark: SparkSession, root: str, q: str = "банк") -> DataFrame:
+def search_quote_names(spark: SparkSession, root: str, q: str = "банк", out: str | None = None) -> DataFrame:
     """Quote rows whose company name matches a regular expression, ignoring case."""
-    quotes = read_table(spark, root, "quotes")
+    quotes = current_table(spark, root, "quotes", out)
     return quotes.where(views.regex_search("name", q)).select("id", "name", "ticker")
 
 
-def facet_run_sources(spark: SparkSession, root: str) -> DataFrame:
+def facet_run_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sorted distinct source names of all runs."""
-    return views.facet_values(_runs_with_sources(spark, root), "source_name")
+    return views.facet_values(_runs_with_sources(spark, root, out), "source_name")
 
 
-def facet_run_statuses(spark: SparkSession, root: str) -> DataFrame:
+def facet_run_statuses(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sorted distinct statuses of all runs."""
-    return views.facet_values(read_table(spark, root, "runs"), "status")
+    return views.facet_values(current_table(spark, root, "runs", out), "status")
 
 
-def facet_dividend_tickers(spark: SparkSession, root: str) -> DataFrame:
+def facet_dividend_tickers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sorted distinct tickers of all dividend rows."""
-    return views.facet_values(read_table(spark, root, "dividends"), "ticker")
+    return views.facet_values(current_table(spark, root, "dividends", out), "ticker")
 
 
-def facet_dividend_sectors(spark: SparkSession, root: str) -> DataFrame:
+def facet_dividend_sectors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sorted distinct sectors of all dividend rows."""
-    return views.facet_values(read_table(spark, root, "dividends"), "sector")
+    return views.facet_values(current_table(spark, root, "dividends", out), "sector")
 
 
-def facet_quote_tickers(spark: SparkSession, root: str) -> DataFrame:
+def facet_quote_tickers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Sorted distinct tickers of all quote rows."""
-    return views.facet_values(read_table(spark, root, "quotes"), "ticker")
+    return views.facet_values(current_table(spark, root, "quotes", out), "ticker")
 
 
-def dividend_date_bounds(spark: SparkSession, root: str) -> DataFrame:
+def dividend_date_bounds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Earliest and latest estimated record date of all dividend rows."""
-    return views.date_bounds(read_table(spark, root, "dividends"), "record_date_estimate")
+    return views.date_bounds(current_table(spark, root, "dividends", out), "record_date_estimate")
 
 
-def news_date_bounds(spark: SparkSession, root: str) -> DataFrame:
+def news_date_bounds(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Earliest and latest calendar day of stored news."""
-    return views.date_bounds(read_table(spark, root, "news"), "parsed_at")
+    return views.date_bounds(current_table(spark, root, "news", out), "parsed_at")
 
 
-def latest_quote_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+def latest_quote_per_ticker(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The newest stored quote row of every ticker."""
-    return views.latest_quote_per_ticker(read_table(spark, root, "quotes"))
+    return views.latest_quote_per_ticker(current_table(spark, root, "quotes", out))
 
 
-def latest_dividend_per_ticker_period(spark: SparkSession, root: str) -> DataFrame:
+def latest_dividend_per_ticker_period(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The newest stored dividend row of every ticker and period."""
-    return views.latest_dividend_per_ticker_period(read_table(spark, root, "dividends"))
+    return views.latest_dividend_per_ticker_period(current_table(spark, root, "dividends", out))
 
 
-def news_query_duplicates(spark: SparkSession, root: str) -> DataFrame:
+def news_query_duplicates(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stored articles whose urls differ only in the query string."""
-    return views.news_query_duplicates(read_table(spark, root, "news"))
+    return views.news_query_duplicates(current_table(spark, root, "news", out))
 
 
-def browse_runs(spark: SparkSession, root: str, limit: int = 2000, names=(), statuses=(), q: str = "") -> DataFrame:
+def browse_runs(spark: SparkSession, root: str, limit: int = 2000, names=(), statuses=(), q: str = "", out: str | None = None) -> DataFrame:
     """The run log view with its cut and filters."""
     return views.browse_runs(
-        read_table(spark, root, "runs"), read_table(spark, root, "sources"), limit, names, statuses, q
+        current_table(spark, root, "runs", out), current_table(spark, root, "sources", out), limit, names, statuses, q
     )
 
 
-def browse_dividends(spark: SparkSession, root: str, limit: int = 2000, tickers=(), sectors=(), start=None, end=None) -> DataFrame:
+def browse_dividends(spark: SparkSession, root: str, limit: int = 2000, tickers=(), sectors=(), start=None, end=None, out: str | None = None) -> DataFrame:
     """The dividend view with its cut and filters."""
-    return views.browse_dividends(read_table(spark, root, "dividends"), limit, tickers, sectors, start, end)
+    return views.browse_dividends(current_table(spark, root, "dividends", out), limit, tickers, sectors, start, end)
 
 
-def browse_news(spark: SparkSession, root: str, start=None, end=None, q: str = "", limit: int = 100) -> DataFrame:
+def browse_news(spark: SparkSession, root: str, start=None, end=None, q: str = "", limit: int = 100, out: str | None = None) -> DataFrame:
     """The news view: newest 500, day range, title search, newest ``limit``."""
-    return views.browse_news(read_table(spark, root, "news"), start, end, q, limit)
+    return views.browse_news(current_table(spark, root, "news", out), start, end, q, limit)
 
 
-def browse_quotes(spark: SparkSession, root: str, limit: int = 2000, tickers=(), q: str = "") -> DataFrame:
+def browse_quotes(spark: SparkSession, root: str, limit: int = 2000, tickers=(), q: str = "", out: str | None = None) -> DataFrame:
     """The quote view with its cut and filters."""
-    return views.browse_quotes(read_table(spark, root, "quotes"), limit, tickers, q)
+    return views.browse_quotes(current_table(spark, root, "quotes", out), limit, tickers, q)
 
 
 RUNS_IN_SOURCES_AND_STATUSES_SQL = """

@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketmill.operators import series
-from marketmill.sources.tables import read_table
+from marketmill.plans.current import current_table
 
 
-def clean_price_series(spark: SparkSession, root: str) -> DataFrame:
+def clean_price_series(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every ticker's chartable points numbered by time."""
-    return series.clean_price_series(read_table(spark, root, "quotes"))
+    return series.clean_price_series(current_table(spark, root, "quotes", out))
 
 
-def price_as_of(spark: SparkSession, root: str, at: str = "2026-01-01 00:00:00") -> DataFrame:
+def price_as_of(spark: SparkSession, root: str, at: str = "2026-01-01 00:00:00", out: str | None = None) -> DataFrame:
     """Each ticker's price as of ``at``: last point at or before it, else the earliest."""
-    return series.price_as_of(read_table(spark, root, "quotes"), at)
+    return series.price_as_of(current_table(spark, root, "quotes", out), at)
 
 
-def price_change_24h(spark: SparkSession, root: str) -> DataFrame:
+def price_change_24h(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every ticker's change over the 24 hours before its own latest quote."""
-    return series.price_change_24h(read_table(spark, root, "quotes"))
+    return series.price_change_24h(current_table(spark, root, "quotes", out))
 
 
 _POINTS = """

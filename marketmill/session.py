@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -63,6 +63,18 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return work_dir(spark, "marketmill", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared work folder, and read back.
+
+    Steps that read it several times do not compute it again, and a lost executor takes
+    nothing of it away. Spark also learns its true size, so a small result of a large
+    table is broadcast to its next join instead of the large table being shuffled.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point ``SparkContext.checkpoint`` at the shared work folder if it is not set yet."""
     sc = spark.sparkContext

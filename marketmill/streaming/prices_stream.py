@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from marketmill import schemas
 from marketmill.operators.series import price_points
+from marketmill.session import materialized
 from marketmill.sources.sinks import read_appended
 from marketmill.streaming.common import read_stream, run_available
 
@@ -61,7 +62,7 @@ def board(state: DataFrame) -> DataFrame:
 def advance(previous: DataFrame, quotes: DataFrame, version: int, hours: int = 24) -> DataFrame:
     """The next state version from the previous one and a batch of quote rows."""
     pts = price_points(quotes).select("ticker", F.struct("parsed_at", "id", "price").alias("p"))
-    latest = pts.groupBy("ticker").agg(F.max("p").alias("b_max"))
+    latest = materialized(pts.groupBy("ticker").agg(F.max("p").alias("b_max")), "latest-points")
     tagged = pts.join(latest, "ticker")
     old = _day_before(F.col("b_max"), hours)
     batch = tagged.groupBy("ticker").agg(

@@ -1,11 +1,12 @@
 """Ingest: page batches are all-or-nothing, replays append nothing, runs are recorded."""
 
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
-from marketmill.plans import ingest
-from marketmill.sources.tables import read_table
+from marketmill.plans import api, ingest, prices
+from marketmill.sources.tables import read_table, usable_pages
 
 
 def test_quote_ingest_matches_staging_and_replays_to_nothing(spark, sf01, scratch):
@@ -56,6 +57,44 @@ def test_news_insert_only_new_urls(spark, sf01, scratch):
     assert ingest.ingest_news(spark, sf01, out=scratch).count() == 0
 
 
+def test_news_ingest_parses_each_page_at_most_once(spark, sf01, scratch, monkeypatch):
+    from marketmill.operators import extract
+
+    parsed = os.path.join(scratch, "parsed")
+    os.makedirs(parsed)
+
+    def noting(find):
+        def found(html):
+            open(os.path.join(parsed, uuid.uuid4().hex), "w").close()
+            return find(html)
+        return found
+
+    monkeypatch.setattr(extract, "_find_link_list", noting(extract._find_link_list))
+    monkeypatch.setattr(extract, "_find_article", noting(extract._find_article))
+    assert ingest.ingest_news(spark, sf01, out=os.path.join(scratch, "out")).count()
+    pages = usable_pages(read_table(spark, sf01, "captures"), extract.NEWS_SITE).count()
+    assert 0 < len(os.listdir(parsed)) <= pages
+
+
+def test_views_show_what_ingests_added(spark, sf01, scratch):
+    quotes = ingest.run_ingest(spark, sf01, "QuoteBoard", scratch)
+    news = ingest.ingest_news(spark, sf01, out=scratch)
+    added = quotes.appended.count()
+    before, after = (api.table_stats(spark, sf01, out=out).first() for out in (None, scratch))
+    assert after["quotes_total"] == before["quotes_total"] + added
+    assert after["news_total"] == before["news_total"] + news.count()
+    shown = {r["id"] for r in api.latest_quotes(spark, sf01, limit=10**6, out=scratch).collect()}
+    assert {r["id"] for r in quotes.appended.collect()} <= shown
+    runs = {(r["task_id"], r["status"]) for r in quotes.runs.collect()}
+    logged = api.run_log(spark, sf01, limit=10**6, out=scratch)
+    assert runs <= {(r["task_id"], r["status"]) for r in logged.collect()}
+    source = quotes.runs.first()["source_id"]
+    status = {r["source_id"]: r["started_at"] for r in api.source_status(spark, sf01, out=scratch).collect()}
+    assert status[source] == max(r["started_at"] for r in quotes.runs.collect())
+    prices_now = {r["ticker"] for r in prices.price_change_24h(spark, sf01, out=scratch).collect()}
+    assert {r["ticker"] for r in quotes.appended.where("last_price_rub IS NOT NULL").collect()} <= prices_now
+
+
 def test_register_sources_is_idempotent(spark, sf01, scratch):
     added = ingest.register_sources(spark, sf01, out=scratch).collect()
     known = {r["url"] for r in read_table(spark, sf01, "sources").collect()}

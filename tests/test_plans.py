@@ -35,6 +35,22 @@ def test_price_series_aggregate_by_hash_not_window(spark, sf01):
     assert "Window" not in plan and "SortAggregate" not in plan
 
 
+@pytest.mark.parametrize("job", [
+    prices.price_change_24h, dashboard.latest_quote_per_ticker, dashboard.latest_dividend_per_ticker_period,
+    api.source_status,
+], ids=lambda job: job.__name__)
+def test_large_tables_stay_in_place_when_one_row_per_group_is_joined(spark, sf01, job):
+    """A lower broadcast limit makes the small test tables count as large ones."""
+    key, before = "spark.sql.autoBroadcastJoinThreshold", spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set(key, "30000")
+    try:
+        plan = plan_of(job(spark, sf01))
+    finally:
+        spark.conf.set(key, before)
+    wide = [line for line in plan.splitlines() if "SortMergeJoin" in line and "LeftOuter" not in line]
+    assert "BroadcastHashJoin" in plan and not wide
+
+
 def test_ticker_filter_and_columns_reach_the_scan(spark, sf01):
     plan = plan_of(api.price_history(spark, sf01, ticker="QTLG"))
     assert "EqualTo(ticker,QTLG)" in plan

@@ -125,3 +125,17 @@ def test_browse_dividends_and_news_with_parameters(spark, sf01):
           AND regexp_matches(title, '(?i)рост|снижение')
         ORDER BY parsed_at DESC NULLS FIRST, id DESC LIMIT 20""")
     assert got == want
+
+
+def test_ranges_without_a_start_or_an_end_are_open_there(spark, sf01):
+    for start, end, test in (
+        ("2026-01-01", None, ">= DATE '2026-01-01'"), (None, "2026-01-01", "<= DATE '2026-01-01'")
+    ):
+        got = rows_of(dashboard.browse_dividends(spark, sf01, start=start, end=end).select("id"))
+        assert got == sql_rows(sf01, f"""
+            SELECT id FROM (SELECT * FROM dividends ORDER BY parsed_at DESC NULLS FIRST, id DESC LIMIT 2000)
+            WHERE record_date_estimate {test}""")
+        got = rows_of(dashboard.browse_news(spark, sf01, start, end, limit=500).select("id"))
+        assert got == sql_rows(sf01, f"""
+            SELECT id FROM (SELECT * FROM news ORDER BY parsed_at DESC NULLS FIRST, id DESC LIMIT 500)
+            WHERE CAST(parsed_at AS DATE) {test}""")
