@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmill.llm import exact_dedup, jaccard_join, language_id, pieces, queries
-from marketmill.llm.store import stored
+from marketmill.session import materialized
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -58,5 +58,5 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents under ``root``."""
     docs = spark.read.parquet(os.path.join(root, "documents.parquet"))
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        docs = materialized(stage(spark, docs, root), name.replace(" ", "-"))
     return docs

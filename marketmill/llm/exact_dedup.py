@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketmill.llm.store import stored
+from marketmill.session import materialized
 
 BLOCK_CHARS = 4096
 
@@ -32,13 +32,13 @@ def normalized(text: Column) -> Column:
 def _numbered(parts: DataFrame, columns: list[str]) -> DataFrame:
     """``parts`` with ``name``: the number of its values in ``columns`` among the sorted distinct ones."""
     names = parts.select(*columns).distinct().orderBy(*columns)
-    names = stored(names.withColumn("name", F.monotonically_increasing_id()), "block-names")
+    names = materialized(names.withColumn("name", F.monotonically_increasing_id()), "block-names")
     same = [parts[c].eqNullSafe(names[c]) for c in columns]
     condition = same[0]
     for more in same[1:]:
         condition = condition & more
     named = parts.join(names, condition)
-    return stored(named.select(parts["doc_id"], parts["text_sha256"], parts["place"], names["name"]), "named-parts")
+    return materialized(named.select(parts["doc_id"], parts["text_sha256"], parts["place"], names["name"]), "named-parts")
 
 
 def block_identities(texts: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -66,7 +66,7 @@ def exact_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     Of equal texts the one with the smallest ``doc_id`` stays (``kept``).
     """
     text = normalized(F.col("text"))
-    summary = stored(
+    summary = materialized(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
         .select("doc_id", F.sha2("text", 256).alias("text_sha256"), F.length("text").alias("chars"), F.xxhash64("text").alias("checksum"))
         .distinct(),
@@ -75,7 +75,7 @@ def exact_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     shared = summary.groupBy("chars", "checksum").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     candidates = summary.join(shared, ["chars", "checksum"], "left_semi")
     ids = candidates.select(F.col("doc_id").alias("candidate")).distinct()
-    texts = stored(
+    texts = materialized(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         .join(ids, F.col("doc_id").eqNullSafe(F.col("candidate")), "left_semi")
         .select("doc_id", text.alias("text"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm import textbytes
-from marketmill.llm.store import stored
+from marketmill.session import materialized
 from marketmill.session import ship_package
 
 SHINGLE = 5
@@ -113,12 +113,12 @@ def _similar(batches, similarity):
 def connected(links: DataFrame) -> DataFrame:
     """``node, root``: the smallest node that each node of ``links`` (``low, high``) reaches."""
     both = links.select(F.col("low").alias("node"), F.col("high").alias("next")).union(links.select("high", "low"))
-    roots = stored(both.groupBy("node").agg(F.least(F.first("node"), F.min("next")).alias("root")), "roots")
+    roots = materialized(both.groupBy("node").agg(F.least(F.first("node"), F.min("next")).alias("root")), "roots")
     while True:
         near = both.join(roots.select(F.col("node").alias("next"), F.col("root").alias("near")), "next").groupBy("node").agg(F.min("near").alias("near"))
         lower = roots.join(near, "node").select("node", "root", F.least("root", "near").alias("lower"))
         jump = roots.select(F.col("node").alias("lower"), F.col("root").alias("jump"))
-        moved = stored(lower.join(jump, "lower", "left").select("node", F.col("root").alias("before"), F.coalesce("jump", "lower").alias("root")), "roots")
+        moved = materialized(lower.join(jump, "lower", "left").select("node", F.col("root").alias("before"), F.coalesce("jump", "lower").alias("root")), "roots")
         roots = moved.select("node", "root")
         if moved.where("root <> before").isEmpty():
             return roots
@@ -133,24 +133,24 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     ship_package(docs.sparkSession)
     lengths = prefix_lengths(similarity, recall)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
-    signed = stored(
+    signed = materialized(
         docs.mapInArrow(
             lambda it: _signatures(it, lengths), "doc_id long, has_words boolean, check_a long, check_b long, prefixes array<long>"
         ),
         "signatures",
     )
     copies = signed.where("has_words").groupBy("check_a", "check_b").agg(F.min("doc_id").alias("text_id"))
-    member = stored(signed.select("doc_id", "check_a", "check_b").join(copies, ["check_a", "check_b"], "left").select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id")).distinct(), "members")
+    member = materialized(signed.select("doc_id", "check_a", "check_b").join(copies, ["check_a", "check_b"], "left").select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id")).distinct(), "members")
 
     texts = signed.where("has_words").join(copies.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     under = texts.select("doc_id", F.explode("prefixes").alias("prefix"))
     ends = under.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     pairs = under.join(ends, "prefix").select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id <> end")
-    pairs = stored(pairs.select(F.least("doc_id", "end").alias("low"), F.greatest("doc_id", "end").alias("high")).distinct(), "candidate-pairs")
+    pairs = materialized(pairs.select(F.least("doc_id", "end").alias("low"), F.greatest("doc_id", "end").alias("high")).distinct(), "candidate-pairs")
 
     wanted = pairs.select(F.col("low").alias("doc_id")).union(pairs.select("high")).distinct()
-    sets = stored(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
-    links = stored(
+    sets = materialized(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
+    links = materialized(
         pairs.join(sets.withColumnRenamed("doc_id", "low"), "low")
         .join(sets.select(F.col("doc_id").alias("high"), F.col("shingles").alias("other_shingles")), "high")
         .mapInArrow(lambda it: _similar(it, similarity), "low long, high long")

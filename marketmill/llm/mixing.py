@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketmill.llm import textbytes
 from marketmill.llm.labelled import fit_ftrl, row_sums, sigmoid
 from marketmill.llm.quality import BITS, SAMPLE_DOCUMENTS, SCALE, sampled_features, token_ngrams
-from marketmill.llm.store import stored
+from marketmill.session import materialized
 from marketmill.session import ship_package
 
 MOST_COPIES = 4.0
@@ -116,7 +116,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], limit:
     if model is None:
         model = np.zeros(((1 << BITS) + 1, len(weights)))
         weights = dict.fromkeys(weights, 0.0)
-    chances = stored(domain_chances(docs, model), "domain-chances")
+    chances = materialized(domain_chances(docs, model), "domain-chances")
     return chances.withColumn("rate", fit_rates(chances, list(weights.values()))).withColumn(
         "copies", F.floor(F.col("rate") + F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit(29)), F.lit(1_000_000)) / 1_000_000).cast("int")
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmill.llm import textbytes
-from marketmill.llm.store import stored
+from marketmill.session import materialized
 from marketmill.session import ship_package
 
 FREQUENT_WORDS = 50_000
@@ -138,7 +138,7 @@ def frequent_words(docs: DataFrame, table: PieceTable, limit: int = FREQUENT_WOR
     """Encode the ``limit`` words that are used most."""
     ship_package(docs.sparkSession)
     counts = docs.select("text").mapInArrow(_word_counts, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
-    words = stored(counts.where("length(word) <= 64").orderBy(F.desc("uses"), "word").limit(limit).select("word"), "frequent-words")
+    words = materialized(counts.where("length(word) <= 64").orderBy(F.desc("uses"), "word").limit(limit).select("word"), "frequent-words")
     encoded = encode_words(words.repartition(F.col("word")), table).toArrow()
     texts, paths = encoded["word"].to_pylist(), encoded["numbers"].to_pylist()
     hashes = np.zeros(0, np.uint64)
