@@ -6,9 +6,13 @@ on that unique key, so duplicates, late and out-of-order events need no ordering
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.sources.tables import is_usable
+
 START = "STARTED"
 FINISHES = ("SUCCESS", "FAIL")
 RUN_COLUMNS = [
@@ -24,6 +28,62 @@ def whole_seconds(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("SECOND", s, e).cast("int")
 
 
+def utc_now() -> Column:
+    """The current UTC wall-clock time as a TIMESTAMP_NTZ literal.
+
+    Fixed on the driver, so a frame written once and returned again is the same frame
+    when Spark evaluates it a second time.
+    """
+    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def _events(runs: DataFrame, status: str, code: str | None, message: str | None) -> DataFrame:
+    return runs.select(
+        "id", "source_id", "task_id", F.lit(status).alias("status"), utc_now().alias("event_at"),
+        F.lit(code).cast("string").alias("error_code"), F.lit(message).cast("string").alias("error_message"),
+        F.lit(0).alias("items_parsed"),
+    )
+
+
+def start_events(runs: DataFrame) -> DataFrame:
+    """A start event for each of ``runs`` (``id, source_id, task_id``)."""
+    return _events(runs, START, None, None)
+
+
+def failure_events(runs: DataFrame, error: Exception) -> DataFrame:
+    """A FAIL finish with the text of ``error`` for each of ``runs``."""
+    return _events(runs, "FAIL", type(error).__name__, str(error)[:1000])
+
+
+def finish_events(runs: DataFrame, pages: DataFrame, written: DataFrame, violations: DataFrame) -> DataFrame:
+    """A finish for each of ``runs``: FAIL with a reason if no page of the task could be read
+    or one was rejected, else SUCCESS, with the number of its ``written`` rows.
+
+    The columns of ``runs`` come along; the other three tables name their ``task_id``.
+    """
+    usable = pages.groupBy("task_id").agg(F.count(F.when(is_usable(), 1)).alias("usable"))
+    items = written.groupBy("task_id").agg(F.count(F.lit(1)).alias("items"))
+    bad = violations.groupBy("task_id").agg(F.countDistinct("page_id").alias("rejected_pages"))
+    outcome = runs.join(usable, "task_id", "left").join(items, "task_id", "left").join(bad, "task_id", "left")
+    code = (
+        F.when(F.coalesce(F.col("usable"), F.lit(0)) == 0, F.lit("NO_PAGES"))
+        .when(F.coalesce(F.col("rejected_pages"), F.lit(0)) > 0, F.lit("REJECTED"))
+    )
+    message = (
+        F.when(code == "NO_PAGES", F.lit("no page of the task could be read"))
+        .when(code == "REJECTED", F.concat(F.col("rejected_pages").cast("string"), F.lit(" page(s) rejected by validation")))
+    )
+    return outcome.select(
+        *runs.columns,
+        F.when(code.isNull(), F.lit("SUCCESS")).otherwise(F.lit("FAIL")).alias("status"),
+        utc_now().alias("event_at"),
+        code.alias("error_code"),
+        message.alias("error_message"),
+        F.coalesce(F.col("items"), F.lit(0)).cast("int").alias("items_parsed"),
+    )
+
+
 def event_summary(events: DataFrame) -> DataFrame:
     """Per run id: its earliest start event and its latest finish event (either may be NULL).
 

@@ -8,7 +8,6 @@ is its stored rows plus the rows appended under ``out``.
 
 from __future__ import annotations
 
-import datetime
 import os
 from dataclasses import dataclass
 
@@ -18,10 +17,11 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from marketmill import schemas
 from marketmill.operators import ingest as ops
+from marketmill.operators import runs as run_ops
 from marketmill.operators.extract import NEWS_SITE, QUOTE_SITE, DIVIDEND_SITE
 from marketmill.session import fresh_dir
-from marketmill.sources.sinks import append_new_pages, read_appended
-from marketmill.sources.tables import is_usable, normalized_site, read_table
+from marketmill.sources.sinks import NO_STREAM, STREAM_BATCH, append_new_pages, read_appended
+from marketmill.sources.tables import normalized_site, read_table
 
 KNOWN_SITES = (NEWS_SITE, QUOTE_SITE, DIVIDEND_SITE)
 QUOTE_ROWS = StructType([StructField("page_id", LongType()), StructField("row_pos", IntegerType()), *schemas.QUOTES.fields])
@@ -72,62 +72,35 @@ def _run_events(out: str) -> str:
     return os.path.join(out, "run_events")
 
 
-def _now():
-    """The current UTC wall-clock time as a TIMESTAMP_NTZ literal.
-
-    Fixed on the driver, so a frame written once and returned again is the same frame
-    when Spark evaluates it a second time.
-    """
-    now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
-    return F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+def _record(events: DataFrame, out: str) -> None:
+    """Append run events in the layout that ingest streams share."""
+    tagged = events.select(*schemas.RUN_EVENTS.fieldNames(), F.lit(NO_STREAM).cast("long").alias(STREAM_BATCH))
+    tagged.write.mode("append").partitionBy(STREAM_BATCH).parquet(_run_events(out))
 
 
 def _start_runs(spark: SparkSession, root: str, out: str, pages: DataFrame, source_id) -> DataFrame:
-    """Write one STARTED event per crawl task of ``pages``; return the task → run id map."""
-    path = _run_events(out)
+    """Write one STARTED event per crawl task of ``pages``; return the task → run id map.
+
+    Run ids continue those of stored runs and earlier batch ingests; the runs of streams
+    have a range of their own.
+    """
     tasks = pages.select("task_id").distinct().where(F.col("task_id").isNotNull())
-    stored = [read_table(spark, root, "runs"), read_table(spark, root, "run_events"), read_appended(spark, path, schemas.RUN_EVENTS)]
+    tagged = StructType(list(schemas.RUN_EVENTS.fields)).add(STREAM_BATCH, LongType())
+    earlier = read_appended(spark, _run_events(out), tagged).where(F.col(STREAM_BATCH) == NO_STREAM)
+    stored = [read_table(spark, root, "runs"), read_table(spark, root, "run_events"), earlier]
     top = max((t.agg(F.max("id")).first()[0] or 0) for t in stored)
     numbered = ops.number_within_groups(tasks, [], ["task_id"], name="_seq")
-    starts = numbered.select(
-        (F.lit(top) + F.col("_seq")).cast("long").alias("id"),
-        F.lit(source_id).cast("long").alias("source_id"),
-        "task_id",
-        F.lit("STARTED").alias("status"),
-        _now().alias("event_at"),
-        F.lit(None).cast("string").alias("error_code"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.lit(0).alias("items_parsed"),
-    )
-    starts.write.mode("append").parquet(path)
+    starts = run_ops.start_events(numbered.select(
+        (F.lit(top) + F.col("_seq")).cast("long").alias("id"), F.lit(source_id).cast("long").alias("source_id"), "task_id"
+    ))
+    _record(starts, out)
     return starts.select("task_id", "id", F.col("event_at").alias("started_at"), "source_id")
 
 
-def _finish_runs(spark: SparkSession, root: str, out: str, started: DataFrame, pages: DataFrame,
-                 appended: DataFrame, rejected: DataFrame) -> DataFrame:
+def _finish_runs(out: str, started: DataFrame, pages: DataFrame, appended: DataFrame, rejected: DataFrame) -> DataFrame:
     """Write one finish event per task (SUCCESS or FAIL with a reason) and return the runs."""
-    usable = pages.groupBy("task_id").agg(F.count(F.when(is_usable(), 1)).alias("usable"))
-    written = appended.groupBy("task_id").agg(F.count(F.lit(1)).alias("items"))
-    bad = rejected.groupBy("task_id").agg(F.countDistinct("page_id").alias("rejected_pages"))
-    outcome = started.join(usable, "task_id", "left").join(written, "task_id", "left").join(bad, "task_id", "left")
-    code = (
-        F.when(F.coalesce(F.col("usable"), F.lit(0)) == 0, F.lit("NO_PAGES"))
-        .when(F.coalesce(F.col("rejected_pages"), F.lit(0)) > 0, F.lit("REJECTED"))
-    )
-    message = (
-        F.when(code == "NO_PAGES", F.lit("no page of the task could be read"))
-        .when(code == "REJECTED", F.concat(F.col("rejected_pages").cast("string"), F.lit(" page(s) rejected by validation")))
-    )
-    finishes = outcome.select(
-        "id", "source_id", "task_id",
-        F.when(code.isNull(), F.lit("SUCCESS")).otherwise(F.lit("FAIL")).alias("status"),
-        _now().alias("event_at"),
-        code.alias("error_code"),
-        message.alias("error_message"),
-        F.coalesce(F.col("items"), F.lit(0)).cast("int").alias("items_parsed"),
-        "started_at",
-    )
-    finishes.drop("started_at").write.mode("append").parquet(_run_events(out))
+    finishes = run_ops.finish_events(started, pages, appended, rejected)
+    _record(finishes, out)
     return finishes.select(
         "task_id", "source_id", "status", "items_parsed", "error_code", "started_at",
         F.col("event_at").alias("finished_at"),
@@ -148,19 +121,10 @@ def run_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> In
     try:
         return _append_site(spark, root, out, site, pages, sources, started)
     except Exception as error:
-        _fail_runs(out, started, error)
+        _record(run_ops.failure_events(started, error), out)
         raise
 
 
-def _fail_runs(out: str, started: DataFrame, error: Exception) -> None:
-    """Record a FAIL finish for every started task."""
-    started.select(
-        "id", "source_id", "task_id", F.lit("FAIL").alias("status"), _now().alias("event_at"),
-        F.lit(type(error).__name__).alias("error_code"), F.lit(str(error)[:1000]).alias("error_message"),
-        F.lit(0).alias("items_parsed"),
-    ).write.mode("append").parquet(_run_events(out))
-
-
 def _append_site(spark: SparkSession, root: str, out: str, site: str, pages: DataFrame, sources: DataFrame,
                  started: DataFrame) -> IngestResult:
     """Stage, validate and append the rows of one site's pages; finish its runs."""
@@ -189,7 +153,7 @@ def _append_site(spark: SparkSession, root: str, out: str, site: str, pages: Dat
     violations = violations.join(page_tasks, "page_id")
     rejected = append_new_pages(violations.select(*REJECTED.fieldNames()), os.path.join(out, "rejected"))
     appended_with_task = appended if "task_id" in appended.columns else appended.join(page_tasks, "page_id")
-    runs = _finish_runs(spark, root, out, started, pages, appended_with_task, violations)
+    runs = _finish_runs(out, started, pages, appended_with_task, violations)
     for frame in cached:
         frame.unpersist()
     return IngestResult(appended, rejected, runs)

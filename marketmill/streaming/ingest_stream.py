@@ -11,25 +11,55 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, St
 from marketmill import schemas
 from marketmill.operators import extract
 from marketmill.operators import ingest as ops
+from marketmill.operators import runs as run_ops
+from marketmill.session import materialized
 from marketmill.sources.sinks import read_appended
 from marketmill.sources.tables import normalized_site, read_table
 from marketmill.streaming.common import STREAM_BATCH, read_stream, run_available, write_batch
 
 QUOTE_ROWS = StructType([StructField("page_id", LongType()), StructField("row_pos", IntegerType()), *schemas.QUOTES.fields])
 DIVIDEND_ROWS = StructType([StructField("page_id", LongType()), StructField("row_pos", IntegerType()), *schemas.DIVIDENDS.fields])
+#: Ids between the stored runs and those of streams, left to batch ingests.
+STREAM_RUN_IDS = 1 << 40
 
 
 def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str, out: str, checkpoint: str,
                  max_files: int | None, once: bool):
+    """Append the rows of a site's new pages, and record a run for each crawl task of a micro-batch.
+
+    A run's id follows from the task's first page in the micro-batch, so a repeated
+    micro-batch records the same runs.
+    """
     sources = read_table(spark, root, "sources")
     table = "quotes" if site == extract.QUOTE_SITE else "dividends"
     row_schema = QUOTE_ROWS if table == "quotes" else DIVIDEND_ROWS
     sink = os.path.join(out, table)
     rejected_sink = os.path.join(out, f"rejected_{table}")
     stored_top = read_table(spark, root, table).agg(F.max("id")).first()[0] or 0
+    source_id = ops.source_id_value(sources, site)
+    top_run = max(read_table(spark, root, name).agg(F.max("id")).first()[0] or 0 for name in ("runs", "run_events"))
+
+    def record(events: DataFrame, batch_id: int) -> None:
+        events = events.select(*schemas.RUN_EVENTS.fieldNames())
+        write_batch(events, os.path.join(out, "run_events"), batch_id, key=["id", "status"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.where(normalized_site() == site).persist()
+        first_page = pages.where(F.col("task_id").isNotNull()).groupBy("task_id").agg(F.min("page_id").alias("page_id"))
+        runs = first_page.select(
+            (F.lit(top_run + STREAM_RUN_IDS) + F.col("page_id")).alias("id"), source_id.alias("source_id"), "task_id"
+        )
+        record(run_ops.start_events(runs), batch_id)
+        try:
+            record(append(pages, runs, batch_id), batch_id)
+        except Exception as error:
+            record(run_ops.failure_events(runs, error), batch_id)
+            raise
+        finally:
+            pages.unpersist()
+
+    def append(pages: DataFrame, runs: DataFrame, batch_id: int) -> DataFrame:
+        """Write the rows and violations of ``pages``; return the finish events of ``runs``."""
         if table == "quotes":
             staged = ops.stage_quotes(pages, sources)
             checks = ops.quote_checks()
@@ -37,11 +67,16 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
             staged = ops.stage_dividends(pages, sources)
             checks = ops.dividend_checks()
         staged = staged.persist()
-        rows = ops.next_ids(ops.accepted(staged, checks), [], top=stored_top).select(*row_schema.fieldNames())
-        write_batch(ops.explode_violations(staged, checks), rejected_sink, batch_id, key=["page_id", "row_pos", "column", "rule"])
+        kept = ops.accepted(staged, checks)
+        rows = ops.next_ids(kept, [], top=stored_top).select(*row_schema.fieldNames())
+        violations = ops.explode_violations(staged, checks)
+        write_batch(violations, rejected_sink, batch_id, key=["page_id", "row_pos", "column", "rule"])
         write_batch(rows, sink, batch_id, key=["page_id", "row_pos"], once=True)
+        finishes = materialized(
+            run_ops.finish_events(runs, pages, kept, violations.join(pages.select("page_id", "task_id"), "page_id")), "finished-runs"
+        )
         staged.unpersist()
-        pages.unpersist()
+        return finishes
 
     stream = read_stream(spark, captures_path, schemas.CAPTURES, max_files)
     return run_available(stream, handle, checkpoint, once=once, name=f"ingest-{table}")

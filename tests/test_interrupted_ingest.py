@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketmill import schemas
 from marketmill.operators import ingest as operators
 from marketmill.plans import ingest
+from marketmill.plans.current import current_table
 from marketmill.sources.tables import read_table
 from marketmill.streaming import ingest_stream
 
@@ -53,3 +54,28 @@ def test_a_crash_is_recorded_and_raised_and_the_next_run_uses_new_run_ids(spark,
     stored = {r.id for name in ("runs", "run_events") for r in read_table(spark, small_root, name).select("id").collect()}
     started = [r.id for r in events.sparkSession.read.parquet(os.path.join(out, "run_events")).collect() if r.status == "STARTED"]
     assert len(set(started)) == len(started) and stored.isdisjoint(started)
+
+
+def test_a_stream_records_the_runs_of_its_tasks(spark, small_root, scratch, monkeypatch):
+    captures = os.path.join(small_root, "captures.parquet")
+    out, progress = os.path.join(scratch, "out"), os.path.join(scratch, "progress")
+    batch = ingest.ingest_source_run(spark, small_root, "QuoteBoard", out=os.path.join(scratch, "batch")).collect()
+
+    def broken(*_):
+        raise OSError("disk lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(operators, "explode_violations", broken)
+        with pytest.raises(Exception, match="disk lost"):
+            ingest_stream.stream_ingest_quotes(spark, captures, small_root, out, progress)
+    stored = {r.id for name in ("runs", "run_events") for r in read_table(spark, small_root, name).select("id").collect()}
+
+    def runs():
+        return [r for r in current_table(spark, small_root, "runs", out).collect() if r.id not in stored]
+
+    assert {r.status for r in runs()} == {"FAIL"} and all(r.error_code == "OSError" for r in runs())
+    ingest_stream.stream_ingest_quotes(spark, captures, small_root, out, progress)
+    expected = sorted((r.task_id, r.status, r.items_parsed) for r in batch)
+    assert sorted((r.task_id, r.status, r.items_parsed) for r in runs()) == expected
+    ingest.ingest_source_run(spark, small_root, "QuoteBoard", out=out)
+    assert len(runs()) == 2 * len(batch)
