@@ -3,9 +3,14 @@
 Exact copies are grouped first and take part once. Every distinct text gets a MinHash signature
 for each tree of an LSH forest, a trie over signature values. Matching starts with long
 prefixes and shortens them until two texts at the least wanted similarity share one in some tree
-with the target recall. Texts under one prefix are paired with its first and its last text, not
-with each other, so a group of copies costs a few pairs for each copy. Pairs are verified on
-their full shingle sets; verified links join texts into classes.
+with the target recall. Every match is verified on full shingle sets, in two steps:
+
+1. Texts under one prefix are paired with its first and its last text, which joins most groups
+   at the cost of a few pairs for each text.
+2. Where texts under a shortest prefix are still in different classes, all of them are compared,
+   in blocks of bounded size. A block returns what each text is connected to, never its pairs.
+
+Links are counted in the same blocks, within each class.
 
 Defined results: a text of one to four words has one shingle, the text itself; a NULL text or one
 without words is in a class of its own; rows that repeat an id form one document.
@@ -13,11 +18,11 @@ without words is in a class of its own; rows that repeat an id form one document
 
 from __future__ import annotations
 
-import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketmill.llm import textbytes
@@ -29,6 +34,8 @@ SIMILARITY = 0.8
 TREES = 12
 DEEPEST = 7
 RECALL = 0.998
+BLOCK_TEXTS = 2048
+BLOCK_SHINGLES = 1 << 22
 
 _FACTORS = np.random.default_rng(17).integers(1, 2**62, TREES * DEEPEST, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _NO_ID = -(2**63)
@@ -95,7 +102,8 @@ def _shingle_sets(batches):
         for row, grams, starts in shingles(batch["text"]):
             for k in range(len(starts) - 1):
                 sets[row + k] = np.unique(grams[starts[k] : starts[k + 1]]).view(np.int64)
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "shingles"])
+        sizes = pa.array([len(s) for s in sets], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "size", "shingles"])
 
 
 def _similar(batches, similarity):
@@ -110,6 +118,82 @@ def _similar(batches, similarity):
         yield batch.select(["low", "high"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _common_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of shingles that each ``left`` set shares with each ``right`` one."""
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = uses[column] > 1
+    row, column = row[shared], (np.cumsum(uses > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)))
+    width = BLOCK_TEXTS
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [start, start + width]))
+        held = np.zeros((len(sets), width), np.float32)
+        held[row[part], column[part] - start] = 1
+        common += held[left] @ held[right].T
+    return common
+
+
+def similar_in_block(texts: pa.Table, similarity: float) -> pa.Table:
+    """What each text of a block is connected to, and how many texts it is similar to.
+
+    ``texts`` has ``text_id, own, low_block, high_block, shingles``; the texts of the two blocks are
+    compared with each other, or among themselves if the blocks are the same.
+    """
+    sets = [np.frombuffer(s.as_buffer(), np.int64) for s in texts["shingles"]]
+    ids, number = np.unique(texts["text_id"].to_numpy(), return_inverse=True)
+    own, sizes = texts["own"].to_numpy(), np.array([len(s) for s in sets])
+    left = np.flatnonzero(own == texts["low_block"][0].as_py())
+    right = np.flatnonzero(own == texts["high_block"][0].as_py())
+    common = _common_shingles(sets, left, right)
+    a, b = np.nonzero(common >= similarity * (sizes[left][:, None] + sizes[right] - common))
+    links = np.zeros((len(ids), len(ids)), bool)
+    links[number[left[a]], number[right[b]]] = True
+    links |= links.T
+    np.fill_diagonal(links, False)
+    root, before = np.arange(len(ids)), None
+    while before is None or (root != before).any():
+        before = root
+        root = np.minimum(root, np.where(links, root, len(ids)).min(axis=1))
+    found = np.flatnonzero(links.any(axis=1))
+    return pa.table({"text_id": ids[found], "root": ids[root[found]], "similar": links.sum(axis=1)[found]})
+
+
+def compared_in_blocks(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``text_id, root, similar`` of every block of every group (``group_id, text_id``).
+
+    A group is cut into blocks by the number and length of its texts, and every two blocks of it
+    meet in one task, so that no group is ever held whole.
+    """
+    sized = groups.join(sets.select(F.col("doc_id").alias("text_id"), "size"), "text_id")
+    blocks = sized.groupBy("group_id").agg(
+        F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS), F.ceil(F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
+    )
+    placed = groups.join(blocks, "group_id").withColumn("own", F.pmod(F.xxhash64("text_id"), "blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    placed = placed.select("group_id", "text_id", "own", F.least("own", "other").alias("low_block"), F.greatest("own", "other").alias("high_block"))
+    texts = placed.join(sets.select(F.col("doc_id").alias("text_id"), "shingles"), "text_id")
+    return texts.groupBy("group_id", "low_block", "high_block").applyInArrow(
+        lambda t: similar_in_block(t, similarity), "text_id long, root long, similar long"
+    )
+
+
+def _undecided(prefixes: DataFrame, roots: DataFrame) -> DataFrame:
+    """``group_id, text_id``: texts under the prefixes that still hold more than one class.
+
+    Prefixes of several trees that hold the same texts count once.
+    """
+    under = prefixes.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    mixed = under.groupBy("prefix").agg(
+        F.min("root").alias("first"), F.max("root").alias("last"), F.count(F.lit(1)).alias("texts"),
+        F.bit_xor(F.xxhash64("text_id")).alias("check_a"), F.bit_xor(F.xxhash64("text_id", F.lit(1))).alias("check_b"),
+    ).where("first < last")
+    once = mixed.groupBy("texts", "check_a", "check_b").agg(F.min("prefix").alias("prefix")).select("prefix")
+    return under.join(once, "prefix").select(F.col("prefix").alias("group_id"), "text_id")
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, root``: the smallest node that each node of ``links`` (``low, high``) reaches."""
     both = links.select(F.col("low").alias("node"), F.col("high").alias("next")).union(links.select("high", "low"))
@@ -124,12 +208,16 @@ def connected(links: DataFrame) -> DataFrame:
             return roots
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
-    """One row per document: ``doc_id, class_id, class_size, n_links``.
+class Classes(NamedTuple):
+    """Classes of texts: ``doc_id, text_id`` of all rows, ``text_id, root`` of linked texts, and shingle sets."""
 
-    ``class_id`` is the smallest ``doc_id`` of the class; ``n_links`` counts the verified links of
-    the document's text to different texts.
-    """
+    members: DataFrame
+    roots: DataFrame
+    sets: DataFrame
+
+
+def text_classes(docs: DataFrame, similarity: float, recall: float) -> Classes:
+    """Join the distinct texts of ``docs`` into classes of near duplicates."""
     ship_package(docs.sparkSession)
     lengths = prefix_lengths(similarity, recall)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
@@ -140,7 +228,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
         "signatures",
     )
     copies = signed.where("has_words").groupBy("check_a", "check_b").agg(F.min("doc_id").alias("text_id"))
-    member = materialized(signed.select("doc_id", "check_a", "check_b").join(copies, ["check_a", "check_b"], "left").select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id")).distinct(), "members")
+    members = materialized(signed.select("doc_id", "check_a", "check_b").join(copies, ["check_a", "check_b"], "left").select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id")).distinct(), "members")
 
     texts = signed.where("has_words").join(copies.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     under = texts.select("doc_id", F.explode("prefixes").alias("prefix"))
@@ -149,26 +237,49 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     pairs = materialized(pairs.select(F.least("doc_id", "end").alias("low"), F.greatest("doc_id", "end").alias("high")).distinct(), "candidate-pairs")
 
     wanted = pairs.select(F.col("low").alias("doc_id")).union(pairs.select("high")).distinct()
-    sets = materialized(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles binary"), "shingle-sets")
+    sets = materialized(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, size long, shingles binary"), "shingle-sets")
     links = materialized(
-        pairs.join(sets.withColumnRenamed("doc_id", "low"), "low")
+        pairs.join(sets.select(F.col("doc_id").alias("low"), "shingles"), "low")
         .join(sets.select(F.col("doc_id").alias("high"), F.col("shingles").alias("other_shingles")), "high")
         .mapInArrow(lambda it: _similar(it, similarity), "low long, high long")
         .distinct(),
         "links",
     )
-    counts = links.select(F.explode(F.array("low", "high")).alias("text_id")).groupBy("text_id").agg(F.count(F.lit(1)).alias("n_links"))
-    roots = connected(links).select(F.col("node").alias("text_id"), "root")
-    classes = member.join(roots, "text_id", "left").join(counts, "text_id", "left").select(
-        "doc_id", F.coalesce("root", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
-    )
-    classes = classes.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.sum("n_links").alias("n_links"))
+    shortest = F.filter("prefixes", lambda _, i: i % len(lengths) == len(lengths) - 1)
+    shortest = texts.select(F.col("doc_id").alias("text_id"), F.explode(shortest).alias("prefix")).distinct()
+    undecided = materialized(_undecided(shortest, connected(links).withColumnRenamed("node", "text_id")), "undecided")
+    more = compared_in_blocks(undecided, sets, similarity).where("root < text_id").select(F.col("root").alias("low"), F.col("text_id").alias("high"))
+    links = materialized(links.union(more).distinct(), "links")
+    return Classes(members, connected(links).withColumnRenamed("node", "text_id"), sets)
+
+
+def _real(name: str) -> Column:
+    return F.when(F.col(name) != _NO_ID, F.col(name)).alias(name)
+
+
+def _document_classes(found: Classes) -> DataFrame:
+    classes = found.members.join(found.roots, "text_id", "left")
+    return classes.groupBy("doc_id").agg(F.min(F.coalesce("root", "text_id")).alias("class_id"))
+
+
+def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """One row per document: ``doc_id, class_id, class_size, n_links``.
+
+    ``class_id`` is the smallest ``doc_id`` of the class; ``n_links`` counts the different texts
+    that the document's text is similar to.
+    """
+    found = text_classes(docs, similarity, recall)
+    groups = found.roots.select(F.col("root").alias("group_id"), "text_id")
+    counts = compared_in_blocks(groups, found.sets, similarity).groupBy("text_id").agg(F.sum("similar").alias("n_links"))
+    links = found.members.join(counts, "text_id").groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+    classes = _document_classes(found)
     sizes = classes.groupBy("class_id").agg(F.count(F.lit(1)).alias("class_size"))
-    real = lambda name: F.when(F.col(name) != _NO_ID, F.col(name)).alias(name)
-    return classes.join(sizes, "class_id").select(real("doc_id"), real("class_id"), "class_size", "n_links")
+    return classes.join(sizes, "class_id").join(links, "doc_id", "left").select(
+        _real("doc_id"), _real("class_id"), "class_size", F.coalesce("n_links", F.lit(0)).alias("n_links")
+    )
 
 
 def one_of_each(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
     """The rows of ``docs`` that stay, one document of each class, with all their columns."""
-    gone = near_duplicates(docs, similarity, recall).where("doc_id <> class_id OR (doc_id IS NOT NULL AND class_id IS NULL)")
+    gone = _document_classes(text_classes(docs, similarity, recall)).where("doc_id <> class_id")
     return docs.join(gone.select(F.col("doc_id").alias("gone_id")), F.col("doc_id") == F.col("gone_id"), "left_anti")

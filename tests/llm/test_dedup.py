@@ -55,23 +55,34 @@ def test_copies_go_and_other_columns_stay(spark):
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "d"), (1, "a b"), (3, "c")]
 
 
-def test_near_duplicates_match_all_pairs(spark):
-    base = prose(8, 300).split()
-    edited = [" ".join(base[:k] + ["edited"] + base[k + 1 :]) for k in range(10, 290, 7)]
-    texts = TEXTS + [" ".join(base), *edited, " ".join(base[:150])]
+def near_duplicates_by_all_pairs(texts):
+    """Class and number of similar different texts of each text."""
     sets = []
     for text in texts:
         words = words_of(text)
         sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set()))
-    root = list(range(len(texts)))
+    root, links = list(range(len(texts))), [set() for _ in texts]
     for b, two in enumerate(sets):
         for a, one in enumerate(sets[:b]):
             if one and two and len(one & two) >= 0.8 * len(one | two):
                 low, high = sorted((root[a], root[b]))
                 root = [low if r == high else r for r in root]
+                if words_of(texts[a]) != words_of(texts[b]):
+                    links[a].add(" ".join(words_of(texts[b])))
+                    links[b].add(" ".join(words_of(texts[a])))
+    return [(r, root.count(r), len(n)) for r, n in zip(root, links, strict=True)]
+
+
+@pytest.mark.parametrize("block_texts", [7, 2048])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_texts):
+    """One group has a text that all others are similar to, while they are not similar to each other."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_TEXTS", block_texts)
+    base, middle = prose(8, 300).split(), prose(9, 200).split()
+    edited = [" ".join(base[:k] + ["edited"] + base[k + 1 :]) for k in range(10, 290, 7)]
+    spokes = [" ".join("new" + str(k) if i % 50 == k else w for i, w in enumerate(middle)) for k in range(5, 45)]
+    texts = TEXTS + [" ".join(base), *edited, " ".join(base[:150]), *spokes[:20], " ".join(middle), *spokes[20:]]
     found = {r.doc_id: r for r in jaccard_join.near_duplicates(documents(spark, texts)).collect()}
-    assert [found[i].class_id for i in range(len(texts))] == root
-    assert all(r.class_size == root.count(r.class_id) for r in found.values())
+    assert [(found[i].class_id, found[i].class_size, found[i].n_links) for i in range(len(texts))] == near_duplicates_by_all_pairs(texts)
 
 
 def test_empty_tables_give_empty_results(spark):
