@@ -74,19 +74,21 @@ def _rate(steps: np.ndarray, most: float) -> Column:
     return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), moved))
 
 
-def fit_rates(chances: DataFrame, weights: list[float], most: float = MOST_COPIES) -> Column:
+def fit_rates(chances: DataFrame, weights: list[float], upper: list[bool], most: float = MOST_COPIES) -> Column:
     """The column of rates under which expected domain tokens are in proportion to ``weights``.
 
-    The budget is the largest one that needs no domain to hold more tokens than it has.
+    The budget is the largest one that needs no domain to hold more tokens than it has. Domains
+    marked in ``upper`` have no say in it: they are thinned out above their share and else kept.
     """
     count = len(weights)
     held = [F.sum(F.col("tokens") * F.col("chances")[k]) for k in range(count)]
     current = np.array([x or 0.0 for x in chances.agg(*held).first()])
     share = np.array(weights, float)
-    use = (current > 0) & (share > 0)
+    use = (current > 0) & (share > 0) & ~np.array(upper, bool)
     if not use.any():
         return F.lit(1.0)
     targets = share * (current[use] / share[use]).min()
+    targets = np.where(upper, np.minimum(targets, current), targets)
     steps = np.zeros(count)
     for _ in range(STEPS):
         rate = _rate(steps, most)
@@ -106,10 +108,13 @@ def fit_rates(chances: DataFrame, weights: list[float], most: float = MOST_COPIE
     return _rate(steps, most)
 
 
-def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], limit: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def mix(
+    docs: DataFrame, labelled: DataFrame, weights: dict[str, float], limit: int = SAMPLE_DOCUMENTS, at_most: frozenset[str] = frozenset()
+) -> DataFrame:
     """``doc_id, tokens, chances, rate, copies`` of every row of ``docs``.
 
-    ``labelled`` has ``doc_id, text, domain``; ``weights`` gives each domain its share of tokens.
+    ``labelled`` has ``doc_id, text, domain``; ``weights`` gives each domain its share of tokens,
+    for the domains in ``at_most`` the highest share: where they hold less, the others stay whole.
     ``copies`` rounds the rate up or down by a hash of the id, so that expected totals hold.
     """
     model = fit_domains(labelled, list(weights), limit)
@@ -117,6 +122,6 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], limit:
         model = np.zeros(((1 << BITS) + 1, len(weights)))
         weights = dict.fromkeys(weights, 0.0)
     chances = materialized(domain_chances(docs, model), "domain-chances")
-    return chances.withColumn("rate", fit_rates(chances, list(weights.values()))).withColumn(
+    return chances.withColumn("rate", fit_rates(chances, list(weights.values()), [d in at_most for d in weights])).withColumn(
         "copies", F.floor(F.col("rate") + F.pmod(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit(29)), F.lit(1_000_000)) / 1_000_000).cast("int")
     )

@@ -19,6 +19,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 
 #: Wanted share of tokens of each domain.
 DOMAIN_WEIGHTS = {"good": 0.97, "low_quality": 0.03}
+#: Domains that may hold less than their share; a lack of them is no reason to drop other documents.
+AT_MOST = frozenset({"low_quality"})
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -106,4 +108,4 @@ def with_domains(labelled: DataFrame) -> DataFrame:
 def mixing_rates(spark: SparkSession, root: str, docs: DataFrame | None = None) -> DataFrame:
     """How often each document should appear for the domains to reach their wanted shares."""
     docs = _table(spark, root, "documents") if docs is None else docs
-    return mixing.mix(docs, with_domains(_labelled(spark, root)), DOMAIN_WEIGHTS)
+    return mixing.mix(docs, with_domains(_labelled(spark, root)), DOMAIN_WEIGHTS, at_most=AT_MOST)
