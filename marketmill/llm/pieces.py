@@ -1,20 +1,23 @@
 """SentencePiece encoding and decoding with a piece table that is joined, not called.
 
-A word is a lattice: an edge for every substring that is a piece, scored as in the model. The best
-path has the highest total score; of equal paths the one with the longest last piece wins. Signs
-without a piece fall back to byte pieces.
+A word is a lattice: an edge for every substring that is a piece, scored as in the model. The scores
+are merge ranks: a word starts as single signs, and of all edges that join two neighbouring parts the
+best-scored one, the leftmost of equals, is taken until none is left. Signs without a piece fall back
+to byte pieces.
 
 ``encode_words`` builds the lattice as tables: bounded-length substrings are exploded, joined with
-the piece table and grouped by word, and a higher-order ``aggregate`` folds each word's edges into
-its best path. It encodes the most frequent words of the corpus, about four fifths of all its tokens. Their
+the piece table and grouped by word, and a higher-order ``aggregate`` merges each word along its
+edges. It encodes the most frequent words of the corpus, about four fifths of all its tokens. Their
 number is bounded, so every task can hold the result. The rare rest grows with the corpus, so it is never
-gathered: the tasks that read the documents build the same lattice in columns for it.
+gathered: the tasks that read the documents merge those words in the same order.
 
 Defined results: a NULL or empty text has no pieces; decoding gives back every other text exactly.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -29,7 +32,7 @@ from marketmill.session import materialized
 from marketmill.session import ship_package
 
 FREQUENT_WORDS = 50_000
-BYTE_SCORE = -1e7
+CACHED_WORDS = 100_000
 
 _FIRST = np.zeros(256, np.uint8)
 _FIRST[0x09:0x0D] = 2
@@ -73,30 +76,34 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
         .withColumn("piece", F.substring("word", start + 1, size))
     )
     end = (start + size).alias("end")
-    known = parts.join(pieces, "piece").select("word", end, "start", F.array("number").alias("numbers"), "score")
+    known = parts.join(pieces, "piece").select("word", (-F.col("score")).alias("rank"), "start", end, F.array("number").alias("numbers"))
     code = F.hex(F.encode("piece", "UTF-8"))
-    count = F.octet_length("piece")
     as_bytes = F.transform(
-        F.sequence(F.lit(0), count - 1),
+        F.sequence(F.lit(0), F.octet_length("piece") - 1),
         lambda i: F.conv(F.substring(code, i * 2 + 1, F.lit(2)), 16, 10).cast("int") + table.first_byte,
     )
-    single = parts.where("size = 1").select("word", end, "start", as_bytes.alias("numbers"), (count * BYTE_SCORE).alias("score"))
-    edges = known.unionByName(single).groupBy("word").agg(F.array_sort(F.collect_list(F.struct("end", "start", "score", "numbers"))).alias("edges"))
+    single = parts.where("size = 1").select("word", F.lit(float("inf")).alias("rank"), "start", end, as_bytes.alias("numbers"))
+    edges = known.unionByName(single).groupBy("word").agg(F.array_sort(F.collect_list(F.struct("rank", "start", "end", "numbers"))).alias("edges"))
 
-    def node(score, path):
-        return F.struct(score.alias("score"), path.cast("array<int>").alias("path"))
+    def joins_two(edge, borders):
+        """Whether both ends of ``edge`` are borders, with one more between them."""
+        first = F.array_position(borders, edge["start"])
+        return (first > 0) & (F.get(borders, (first + 1).cast("int")) == edge["end"])
 
-    first, unreached = node(F.lit(0.0), F.array()), node(F.lit(float("-inf")), F.array())
+    def merge(borders, _):
+        best = F.slice(F.filter("longer", lambda e: joins_two(e, borders)), 1, 1)
+        return F.aggregate(best, borders, lambda old, e: F.filter(old, lambda b: (b <= e["start"]) | (b >= e["end"])))
 
-    def follow(nodes, edge):
-        before = F.get(nodes, edge["start"])
-        score = before["score"] + edge["score"]
-        better = score > F.get(nodes, edge["end"])["score"]
-        moved = node(score, F.concat(before["path"], edge["numbers"]))
-        return F.when(better, F.transform(nodes, lambda n, i: F.when(i == edge["end"], moved).otherwise(n))).otherwise(nodes)
+    def numbers(borders):
+        def part(start, i):
+            return F.get(F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == F.get(borders, i + 1))), F.lit(0))["numbers"]
 
-    nodes = F.concat(F.array(first), F.array_repeat(unreached, length))
-    return edges.select("word", F.aggregate("edges", nodes, follow, lambda nodes: F.get(nodes, length)["path"]).alias("numbers"))
+        return F.flatten(F.transform(F.slice(borders, 1, F.size(borders) - 1), part))
+
+    edges = edges.withColumn("longer", F.filter("edges", lambda e: e["end"] - e["start"] > 1))
+    borders = F.aggregate(F.slice(F.sequence(F.lit(1), length), 2, length), F.sequence(F.lit(0), length), merge)
+    merged = edges.select("word", "edges", borders.alias("borders"))
+    return merged.select("word", numbers(F.col("borders")).alias("numbers"))
 
 
 def _spaced(texts) -> pa.Array:
@@ -151,81 +158,48 @@ def frequent_words(docs: DataFrame, table: PieceTable, limit: int = FREQUENT_WOR
     return Codebook(hashes[order], np.cumsum([0, *map(len, paths)]), np.array([n for p in paths for n in p], np.int32))
 
 
-class _Lattice:
-    """The same lattice for the words of a chunk, in columns."""
+class _Merger:
+    """The same merges for one word at a time."""
 
     def __init__(self, table: PieceTable):
-        pieces = [table.pieces[i] for i in table.usable]
-        ends = np.cumsum([len(p) for p in pieces])
-        hashes = textbytes.range_hashes(np.frombuffer(b"".join(pieces), np.uint8), np.concatenate([[0], ends[:-1]]), ends)
-        order = np.argsort(hashes)
-        self.hashes, self.numbers = hashes[order], table.usable[order].astype(np.int32)
-        self.scores, self.first_byte = table.scores[self.numbers], table.first_byte
-        self.longest = max(map(len, pieces))
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[hashes >> np.uint64(44)] = True
-
-    def encode(self, data: np.ndarray, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        self.pieces = {table.pieces[i].decode(): (-float(table.scores[i]), int(i)) for i in table.usable}
+        self.first_byte = table.first_byte
+        self.short = lru_cache(CACHED_WORDS)(self.encode)
+
+    def encode(self, word: str) -> list[int]:
+        """Piece numbers of ``word``. A queue of possible merges keeps the work near its length."""
+        pieces, parts, size = self.pieces, list(word), len(word)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        queue = []
+        for i in range(size - 1):
+            joined = parts[i] + parts[i + 1]
+            if joined in pieces:
+                queue.append((pieces[joined][0], i, i + 1, joined))
+        heapify(queue)
+        while queue:
+            _, left, right, joined = heappop(queue)
+            if after[left] != right or parts[left] + parts[right] != joined:
+                continue
+            parts[left], parts[right] = joined, ""
+            follower = after[left] = after[right]
+            after[right] = -1
+            if follower < size:
+                before[follower] = left
+            for a, b in ((before[left], left), (left, follower)):
+                if a >= 0 and b < size and (joined := parts[a] + parts[b]) in pieces:
+                    heappush(queue, (pieces[joined][0], a, b, joined))
+        numbers = []
+        for part in filter(None, parts):
+            numbers += [pieces[part][1]] if part in pieces else [self.first_byte + b for b in part.encode()]
+        return numbers
+
+    def encode_all(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Piece numbers of all words one after another, and where each word's begin."""
-        if not len(starts):
-            return np.zeros(0, np.int32), np.zeros(1, np.int64)
-        sizes = ends - starts
-        first = np.cumsum(sizes + 1) - sizes - 1
-        word = np.repeat(np.arange(len(starts)), sizes)
-        place = np.arange(len(word)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        at, left = starts[word] + place, sizes[word] - place
-        edges = [(place + 1, np.full(len(place), -1), first[word] + place, np.full(len(place), BYTE_SCORE), data[at].astype(np.int32) + self.first_byte)]
-        live = np.arange(len(word))
-        for size in range(1, self.longest + 1):
-            live = live[left[live] >= size]
-            if not len(live):
-                break
-            hashes = textbytes.hash_ranges(sums, at[live], at[live] + size)
-            likely = np.flatnonzero(self.maybe[hashes >> np.uint64(44)])
-            found = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
-            right = self.hashes[found] == hashes[likely]
-            found, hit = found[right], live[likely[right]]
-            edges.append((place[hit] + size, np.full(len(hit), -size), first[word[hit]] + place[hit], self.scores[found], self.numbers[found]))
-        end, size, node, score, number = (np.concatenate(x) for x in zip(*edges, strict=True))
-        order = np.lexsort((size, end))
-        end, size, node, score, number = (x[order] for x in (end, size, node, score, number))
-        best = np.full(int(sizes.sum()) + len(sizes), -np.inf)
-        best[first] = 0
-        back, chosen = np.zeros(len(best), np.int64), np.zeros(len(best), np.int32)
-        cuts = np.flatnonzero(np.diff(end, prepend=-1) | np.diff(size, prepend=1))
-        for a, b in zip(cuts, np.append(cuts[1:], len(end)), strict=True):
-            for part in (slice(a, b),) if size[a] < -1 else self._apart(node, a, b):
-                total, target = best[node[part]] + score[part], node[part] - size[part]
-                better = total > best[target]
-                target = target[better]
-                best[target], back[target], chosen[target] = total[better], node[part][better], number[part][better]
-        return self._paths(first, first + sizes, back, chosen)
-
-    @staticmethod
-    def _apart(node, a, b):
-        """One-byte pieces and byte pieces end at the same nodes: apply the two kinds in turn."""
-        again = np.zeros(b - a, bool)
-        _, once = np.unique(node[a:b], return_index=True)
-        again[once] = True
-        return a + np.flatnonzero(again), a + np.flatnonzero(~again)
-
-    @staticmethod
-    def _paths(first, node, back, chosen):
-        words, steps, numbers = [], [], []
-        live, step = np.arange(len(first)), 0
-        while len(live):
-            words.append(live)
-            steps.append(np.full(len(live), -step))
-            numbers.append(chosen[node])
-            node = back[node]
-            more = node > first[live]
-            live, node, step = live[more], node[more], step + 1
-        words, steps, numbers = map(np.concatenate, (words, steps, numbers))
-        order = np.lexsort((steps, words))
-        return numbers[order], np.concatenate([[0], np.cumsum(np.bincount(words, minlength=len(first)))])
-
-
-def _encode_chunk(data, offsets, codebook: Codebook, lattice: _Lattice) -> tuple[np.ndarray, np.ndarray]:
+        found = [(self.short if len(w) <= 64 else self.encode)(w.decode()) for w in words]
+        return np.array([n for f in found for n in f], np.int32), np.cumsum([0, *map(len, found)])
+
+
+def _encode_chunk(data, offsets, codebook: Codebook, merger: _Merger) -> tuple[np.ndarray, np.ndarray]:
     """Piece numbers of all rows one after another, and how many each row has."""
     starts, ends, rows = _units(data, offsets)
     sums = textbytes.prefix_sums(data)
@@ -236,8 +210,8 @@ def _encode_chunk(data, offsets, codebook: Codebook, lattice: _Lattice) -> tuple
         at = np.minimum(np.searchsorted(codebook.hashes, hashes), len(codebook.hashes) - 1)
         known = codebook.hashes[at] == hashes
         begin[known], count[known] = codebook.starts[at[known]], np.diff(codebook.starts)[at[known]]
-    rare = first[~known]
-    numbers, cuts = lattice.encode(data, sums, starts[rare], ends[rare])
+    whole = data.tobytes()
+    numbers, cuts = merger.encode_all([whole[starts[i] : ends[i]] for i in first[~known]])
     begin[~known], count[~known] = cuts[:-1] + len(codebook.numbers), np.diff(cuts)
     numbers = np.concatenate([codebook.numbers, numbers])
     lengths = count[which]
@@ -253,12 +227,12 @@ def encode_documents(docs: DataFrame, table: PieceTable, codebook: Codebook) ->
 
     def encoded(batches):
         table, codebook = shared.value
-        lattice = _Lattice(table)
+        merger = _Merger(table)
         for batch in batches:
             spaced = _spaced(batch["text"])
             for row, data, offsets in textbytes.chunks(spaced):
                 count = len(offsets) - 1
-                numbers, lengths = _encode_chunk(data, offsets, codebook, lattice) if len(data) else (np.zeros(0, np.int32), np.zeros(count, np.int64))
+                numbers, lengths = _encode_chunk(data, offsets, codebook, merger) if len(data) else (np.zeros(0, np.int32), np.zeros(count, np.int64))
                 cuts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                 part = batch.slice(row, count)
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], pa.ListArray.from_arrays(cuts, numbers)], ["doc_id", "text", "pieces"])

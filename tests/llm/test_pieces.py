@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from marketmill.llm import pieces
@@ -15,24 +16,26 @@ def table():
     return pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def best_score(word, table):
-    """Highest total score of any segmentation, by plain dynamic programming."""
-    scores = {table.pieces[i]: table.scores[i] for i in table.usable}
-    data = word.encode()
-    best = [0.0] + [-np.inf] * len(data)
-    for end in range(1, len(data) + 1):
-        best[end] = max([best[end - 1] + pieces.BYTE_SCORE, *(best[s] + scores[data[s:end]] for s in range(max(0, end - 60), end) if data[s:end] in scores)])
-    return best[-1]
+@pytest.fixture(scope="module")
+def model():
+    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def test_relational_lattice_finds_the_best_path(spark, table):
-    words = [" the", " reading", " Überraschung", " 漢字x", "\n", " a▁b", " ", " zzzzqqqq"]
+def test_relational_lattice_merges_like_the_model(spark, table, model):
+    words = [" the", " reading", " Überraschung", " 漢字x", " ", " zzzzqqqq", "   indented", " aaaaaaaaaaaa", *(" " + w for w in set(prose(4, 300).split()))]
     found = pieces.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), table).collect()
-    assert len(found) == len(words)
-    for word, numbers in found:
-        assert b"".join(table.pieces[n] for n in numbers).decode() == word
-        is_byte = [table.first_byte <= n < table.first_byte + 256 for n in numbers]
-        assert sum(pieces.BYTE_SCORE if b else table.scores[n] for n, b in zip(numbers, is_byte, strict=True)) == best_score(word, table)
+    assert {word: numbers for word, numbers in found} == {w: model.encode(w[1:]) or [model.piece_to_id("▁")] for w in words}
+    (line,) = pieces.encode_words(spark.createDataFrame([("\n",)], "word string"), table).collect()
+    assert line.numbers == [table.first_byte + 10]
+
+
+def test_documents_get_the_pieces_of_the_model(spark, table, model, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.001", "documents.parquet")).select("doc_id", "text")
+    docs = docs.unionByName(spark.createDataFrame([(-1, "x" * 3000 + "  two\t\r\n  lines \n"), (-2, "漢字" * 500)], "doc_id long, text string"))
+    for limit in (0, 500):
+        for row in pieces.encode_documents(docs, table, pieces.frequent_words(docs, table, limit)).collect():
+            if "▁" not in (row.text or ""):
+                assert row.pieces == model.encode(row.text or ""), row.doc_id
 
 
 def test_round_trip_is_exact_with_any_codebook(spark, table):
