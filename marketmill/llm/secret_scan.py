@@ -3,8 +3,9 @@
 Known forms are assignments of a password or token, access keys, and long hexadecimal strings.
 Beyond these, every long run of key characters is a candidate. A window slides over it while the
 count of each character is updated for the one that enters and the one that leaves; the highest
-Shannon entropy of any window is compared with the limit of the run's character class. Runs on
-the allow-list (placeholders, sample values) and runs that touch a known form add nothing.
+Shannon entropy of any window is compared with the limit of its character class. Parts of a run
+between ``/`` or ``=`` that are on the allow-list (placeholders, sample values) are left out, and
+runs that touch a known form add nothing.
 
 Everything runs as DataFrame expressions in one pass over the table, without a shuffle.
 Positions count code points, ends are exclusive. A NULL text is the empty text.
@@ -26,6 +27,7 @@ CANDIDATE = rf"(?<![{_RUN}])[{_RUN}]{{{WINDOW},}}"
 #: Character classes in the order they are tried: full-match pattern, least entropy in bits.
 CLASS_LIMITS = [(r"^[0-9]+$", 99.0), (r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.8), (r"^.+$", 3.9)]
 ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|x{6}|0{8}|1234567"
+_ALLOWED_PART = rf"(?i)[^/=]*(?:{ALLOWED.removeprefix('(?i)')})[^/=]*"
 
 
 def _spans(text: Column, pattern: str, kind: str, order: int, accepted) -> Column:
@@ -85,10 +87,15 @@ def highest_window_entropy(run: Column, window: int = WINDOW) -> Column:
 
 
 def _looks_random(run: Column) -> Column:
+    """Whether any stretch of ``run`` between its harmless parts has a window of high entropy."""
+    return F.exists(F.split(run, _ALLOWED_PART, -1), _is_random)
+
+
+def _is_random(run: Column) -> Column:
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASS_LIMITS):
         limit = F.when(run.rlike(pattern), F.lit(bits)).otherwise(limit)
-    mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]") & ~run.rlike(ALLOWED)
+    mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
     return F.when(mixed, highest_window_entropy(run) >= limit).otherwise(F.lit(False))
 
 
