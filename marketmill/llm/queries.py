@@ -11,11 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.llm import exact_dedup, jaccard_join, language_id, mixing, pieces, quality, secret_scan, substring_dedup, top_k, toxicity
+from marketmill.llm import (
+    collocations, exact_dedup, jaccard_join, language_id, merkle, mixing, pieces, quality, secret_scan, substring_dedup, top_k,
+    toxicity, word_bpe,
+)
 from marketmill.llm.labelled import fold
 from marketmill.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_MODEL = "word_bpe_49k.json"
 
 #: Wanted share of tokens of each domain.
 DOMAIN_WEIGHTS = {"good": 0.97, "low_quality": 0.03}
@@ -109,3 +113,38 @@ def mixing_rates(spark: SparkSession, root: str, docs: DataFrame | None = None)
     """How often each document should appear for the domains to reach their wanted shares."""
     docs = _table(spark, root, "documents") if docs is None else docs
     return mixing.mix(docs, with_domains(_labelled(spark, root)), DOMAIN_WEIGHTS, at_most=AT_MOST)
+
+
+def merkle_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Proof of every document against one root, with one tree per language.
+
+    For every seventh document, by a hash of its id, the proof is checked with one character too
+    many in ``n_chars``, so that a manifest that accepts altered rows would show.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns]
+    is_altered = (fold(F.col("doc_id"), 7) == 0) & F.col("n_chars").isNotNull()
+    leaves = _table(spark, root, "documents").select(
+        F.col("doc_id").cast("long").alias("doc_id"), "lang", merkle.leaf_hash(*map(F.col, columns)).alias("leaf"),
+        F.when(is_altered, merkle.leaf_hash(*altered)).alias("altered_leaf"),
+    )
+    proved = merkle.prove(leaves, "lang", "doc_id", ["doc_id", "altered_leaf"])
+    folded = merkle.folded_root(F.coalesce("altered_leaf", "leaf"), F.col("proof"))
+    return proved.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_hash(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def word_token_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Checksums of every document's word-level BPE tokens and of the text they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], WORD_MODEL)
+    encoded = word_bpe.encode_documents(_table(spark, root, "documents"), model)
+    return encoded.select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
