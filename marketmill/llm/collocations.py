@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmill.llm import textbytes
 from marketmill.operators.series import number_within_groups
 from marketmill.session import materialized, ship_package
 
@@ -28,7 +29,8 @@ LONGEST = 3
 LEAST = 10
 INSIDE_PERCENT = 50
 TOP = 2000
-RUN_BYTES = 1 << 23
+RUN_BYTES = 1 << 22
+BUCKET_BYTES = 1 << 24
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
@@ -37,6 +39,7 @@ _ENDS_PIECE[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
 _IN_WORD = ~_ENDS_PIECE
 _IN_WORD[[0x20, 0x09]] = False
 
+STREAMS = "lang string, bucket long, size int, phrases string, uses array<int>"
 COUNTS = "lang string, phrase string, size int, uses long"
 
 
@@ -51,8 +54,12 @@ def _runs(batch: pa.RecordBatch, run_bytes: int):
         row = end
 
 
-def _phrase_counts(run: pa.RecordBatch):
-    """Uses of every phrase of a run by language; size 0 holds the number of words."""
+def _phrase_counts(run: pa.RecordBatch, buckets: int):
+    """Uses of every phrase of a run, as one stream for each language and bucket.
+
+    Streams are in prefix order, since words are numbered in theirs. The stream of size 0 holds the
+    number of words.
+    """
     langs = pc.fill_null(run["lang"], "und").dictionary_encode()
     texts = [(t.as_py() or "").encode() for t in run["text"]]
     data = _LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
@@ -63,48 +70,74 @@ def _phrase_counts(run: pa.RecordBatch):
         return
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside])).dictionary_encode()
-    word, distinct = words.indices.to_numpy().astype(np.int64), words.dictionary
+    order = pc.sort_indices(words.dictionary).to_numpy()
+    distinct, place = words.dictionary.take(order), np.argsort(order)
+    word = place[words.indices.to_numpy()]
+    _, letters, bounds = next(textbytes.chunks(distinct, len(data)))
+    checksums = textbytes.range_hashes(letters, bounds[:-1], bounds[1:])
     piece = np.cumsum(_ENDS_PIECE[data])[starts]
     row = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, "right")
-    phrase = langs.indices.to_numpy().astype(np.int64)[row]
-    total = np.bincount(phrase, minlength=len(langs.dictionary))
-    yield _counts(langs.dictionary, pa.array([""] * len(total), pa.string()), 0, total)
-    lang_of = phrase
+    lang = langs.indices.to_numpy().astype(np.int64)[row]
+    total = np.bincount(lang, minlength=len(langs.dictionary))
+    yield _streams(langs.dictionary, np.arange(len(total)), np.zeros(len(total), np.int64), 0, pa.array([""] * len(total)), total)
+    phrase, spread = lang, np.zeros(len(word), np.uint64)
     for size in range(1, LONGEST + 1):
         count = len(word) - size + 1
         if count < 1:
             return
-        whole = piece[:count] == piece[size - 1 :]
-        at = np.flatnonzero(whole)
-        keys = phrase[:count][at] * len(distinct) + word[size - 1 :][at]
-        _, first, number, uses = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-        phrase = np.zeros(count, np.int64)
+        at = np.flatnonzero(piece[:count] == piece[size - 1 :])
+        _, first, number, uses = np.unique(
+            phrase[at] * len(distinct) + word[at + size - 1], return_index=True, return_inverse=True, return_counts=True
+        )
+        phrase, first = np.zeros(count, np.int64), at[first]
         phrase[at] = number
-        first = at[first]
+        spread = textbytes.mix(spread[:count] + checksums[word[size - 1 :]])
         parts = [distinct.take(pa.array(word[first + k])) for k in range(size)]
         texts = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
-        yield _counts(langs.dictionary.take(pa.array(lang_of[first])), texts, size, uses)
+        yield _streams(langs.dictionary, lang[first], (spread[first] % np.uint64(buckets)).astype(np.int64), size, texts, uses)
 
 
-def _counts(langs: pa.Array, phrases: pa.Array, size: int, uses: np.ndarray) -> pa.RecordBatch:
-    sizes = pa.array(np.full(len(phrases), size, np.int32))
-    return pa.RecordBatch.from_arrays([langs, phrases, sizes, pa.array(uses.astype(np.int64))], ["lang", "phrase", "size", "uses"])
+def _streams(langs: pa.Array, lang: np.ndarray, bucket: np.ndarray, size: int, phrases: pa.Array, uses: np.ndarray) -> pa.RecordBatch:
+    """One row for each language and bucket: its phrases by line, and their uses."""
+    order = np.lexsort([bucket, lang])
+    lang, bucket = lang[order], bucket[order]
+    first = np.flatnonzero((np.diff(lang, prepend=-1) != 0) | (np.diff(bucket, prepend=-1) != 0))
+    cuts = pa.array(np.append(first, len(order)), pa.int32())
+    lines = pc.binary_join(pa.ListArray.from_arrays(cuts, phrases.take(pa.array(order))), "\n")
+    counts = pa.ListArray.from_arrays(cuts, pa.array(uses[order], pa.int32()))
+    sizes = pa.array(np.full(len(first), size, np.int32))
+    return pa.RecordBatch.from_arrays([langs.take(pa.array(lang[first])), pa.array(bucket[first]), sizes, lines, counts], ["lang", "bucket", "size", "phrases", "uses"])
 
 
-def _counted(batches, run_bytes: int):
+def _counted(batches, buckets: int, run_bytes: int):
     for batch in batches:
         for run in _runs(batch, run_bytes):
-            yield from _phrase_counts(run)
+            yield from _phrase_counts(run, buckets)
+
+
+def _added_up(streams: pa.Table, least: int) -> pa.Table:
+    """Total uses of the phrases of one language, bucket and size; rare phrases go."""
+    lang, size = streams["lang"][0].as_py(), streams["size"][0].as_py()
+    phrases = pc.list_flatten(pc.split_pattern(streams["phrases"], "\n"))
+    every = pa.table({"phrase": phrases, "uses": pc.list_flatten(streams["uses"]).cast(pa.int64())})
+    total = every.group_by("phrase", use_threads=False).aggregate([("uses", "sum")])
+    total = total.filter(pc.greater_equal(total["uses_sum"], least if size else 0))
+    same = [pa.array([value] * len(total), kind) for value, kind in ((lang, pa.string()), (size, pa.int32()))]
+    return pa.table({"lang": same[0], "phrase": total["phrase"], "size": same[1], "uses": total["uses_sum"]})
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST, run_bytes: int = RUN_BYTES) -> DataFrame:
     """``lang, phrase, size, uses`` of all phrases of up to three words with ``least`` uses or more.
 
-    The empty phrase (size 0) holds the number of words of its language.
+    The empty phrase (size 0) holds the number of words of its language. Nearly all phrases of a
+    corpus are rare, so they travel as packed streams and only frequent ones become rows. The
+    number of buckets follows from the length of all texts, which bounds what a task adds up.
     """
     ship_package(docs.sparkSession)
-    counts = docs.select(F.col("lang").cast("string").alias("lang"), "text").mapInArrow(lambda it: _counted(it, run_bytes), COUNTS)
-    return counts.groupBy("lang", "phrase", "size").agg(F.sum("uses").alias("uses")).where((F.col("uses") >= least) | (F.col("size") == 0))
+    length = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 + length // BUCKET_BYTES
+    streams = docs.select(F.col("lang").cast("string").alias("lang"), "text").mapInArrow(lambda it: _counted(it, buckets, run_bytes), STREAMS)
+    return streams.groupBy("lang", "bucket", "size").applyInArrow(lambda table: _added_up(table, least), COUNTS)
 
 
 def _whole(column: str | Column) -> Column:
