@@ -42,13 +42,12 @@ _NO_ID = -(2**63)
 
 
 def prefix_lengths(similarity: float = SIMILARITY, recall: float = RECALL) -> list[int]:
-    """Prefix lengths from the longest down to the one that reaches ``recall``."""
-    lengths = []
-    for length in range(DEEPEST, 0, -1):
-        lengths.append(length)
-        if 1 - (1 - similarity**length) ** TREES >= recall:
-            break
-    return lengths
+    """The longest prefix length and the longest one that reaches ``recall``.
+
+    Lengths between them would only find links that the shorter prefix finds too.
+    """
+    enough = (n for n in range(DEEPEST, 0, -1) if 1 - (1 - similarity**n) ** TREES >= recall)
+    return sorted({DEEPEST, next(enough, 1)}, reverse=True)
 
 
 def shingles(texts) -> tuple[int, np.ndarray, np.ndarray]:
@@ -231,9 +230,12 @@ def text_classes(docs: DataFrame, similarity: float, recall: float) -> Classes:
     members = materialized(signed.select("doc_id", "check_a", "check_b").join(copies, ["check_a", "check_b"], "left").select("doc_id", F.coalesce("text_id", "doc_id").alias("text_id")).distinct(), "members")
 
     texts = signed.where("has_words").join(copies.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    under = texts.select("doc_id", F.explode("prefixes").alias("prefix"))
+    texts = texts.dropDuplicates(["doc_id", "check_a", "check_b"])
+    texts = materialized(texts.select("doc_id", F.posexplode("prefixes").alias("place", "prefix")), "prefixes")
+    under = texts.select("doc_id", "prefix", (F.col("place") % len(lengths) == len(lengths) - 1).alias("shortest"))
     ends = under.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    pairs = under.join(ends, "prefix").select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id <> end")
+    shared = materialized(under.join(ends, "prefix"), "shared-prefixes")
+    pairs = shared.select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id <> end")
     pairs = materialized(pairs.select(F.least("doc_id", "end").alias("low"), F.greatest("doc_id", "end").alias("high")).distinct(), "candidate-pairs")
 
     wanted = pairs.select(F.col("low").alias("doc_id")).union(pairs.select("high")).distinct()
@@ -245,8 +247,7 @@ def text_classes(docs: DataFrame, similarity: float, recall: float) -> Classes:
         .distinct(),
         "links",
     )
-    shortest = F.filter("prefixes", lambda _, i: i % len(lengths) == len(lengths) - 1)
-    shortest = texts.select(F.col("doc_id").alias("text_id"), F.explode(shortest).alias("prefix")).distinct()
+    shortest = shared.where("shortest").select(F.col("doc_id").alias("text_id"), "prefix").distinct()
     undecided = materialized(_undecided(shortest, connected(links).withColumnRenamed("node", "text_id")), "undecided")
     more = compared_in_blocks(undecided, sets, similarity).where("root < text_id").select(F.col("root").alias("low"), F.col("text_id").alias("high"))
     links = materialized(links.union(more).distinct(), "links")

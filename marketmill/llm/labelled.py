@@ -14,10 +14,16 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """About ``limit`` rows of ``rows`` at most, chosen by a hash of ``doc_id``."""
-    total = rows.count()
+    return sampled(rows, limit, rows.count())
+
+
+def sampled(rows: DataFrame, limit: int, total: int) -> DataFrame:
+    """``bounded_sample`` of a table that is known to hold ``total`` rows, however many."""
     if total <= limit:
         return rows
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < int(limit * 1_000_000 / total))
+    million, fine = F.lit(1_000_000), F.lit(1 << 40)
+    place = F.pmod(F.xxhash64("doc_id", F.lit(11)), million) + F.pmod(F.xxhash64("doc_id", F.lit(12)), fine) / fine
+    return rows.where(place < limit * 1_000_000 / total)
 
 
 def sigmoid(x):

@@ -3,8 +3,9 @@
 A text is the average of the embeddings of its letter trigrams (word borders included), hashed
 into a fixed table. Table and softmax are trained together by stochastic gradient descent on a
 bounded sample of labelled documents. A slice of the sample that training does not see sets the
-temperature of the probabilities and the score below which a prediction is rejected: the point
-under which predictions are wrong more often than right.
+temperature of the probabilities and the score below which a prediction is rejected: where
+predictions are wrong more often than right, or twice as doubtful as the most doubtful right one. Texts
+in languages that nobody labelled end up there.
 
 Defined results: a text that is NULL or has no letter is ``und`` with score 0; so is every text
 if no document is labelled.
@@ -16,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,13 +114,15 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _rejection(probabilities: np.ndarray, labels: np.ndarray) -> float:
-    """The highest score up to which most predictions (of ten at least) are wrong, else 0."""
+    """The score up to which most predictions (of ten at least) are wrong, or the one that is twice
+    as far from certain as any right prediction, if that is higher."""
     score = probabilities.max(axis=1)
     order = np.argsort(score)
-    right = np.cumsum((probabilities.argmax(axis=1) == labels)[order])
+    right = probabilities.argmax(axis=1) == labels
     count = np.arange(1, len(order) + 1)
-    wrong_more = np.flatnonzero((right * 2 < count) & (count >= 10))
-    return float(np.nextafter(score[order[wrong_more[-1]]], 1)) if len(wrong_more) else 0.0
+    wrong_more = np.flatnonzero((np.cumsum(right[order]) * 2 < count) & (count >= 10))
+    mostly_wrong = float(np.nextafter(score[order[wrong_more[-1]]], 1)) if len(wrong_more) else 0.0
+    return max(mostly_wrong, 1 - 2 * (1 - float(score[right].min()))) if right.any() else mostly_wrong
 
 
 def _predict(texts, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,6 +136,8 @@ def _predict(texts, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray
         some = np.flatnonzero(count)
         names[row + some] = np.array(model.languages, object)[chances.argmax(axis=1)[some]]
         score[row + some] = chances.max(axis=1)[some]
+    lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    names[~lettered], score[~lettered] = UNKNOWN, 0.0
     return names, score, (names != UNKNOWN) & (score >= (model.reject_below if model else 0))
 
 

@@ -220,14 +220,18 @@ def _encode_chunk(data, offsets, codebook: Codebook, merger: _Merger) -> tuple[n
     return numbers[places], np.diff(total[rows])
 
 
-def encode_documents(docs: DataFrame, table: PieceTable, codebook: Codebook) -> DataFrame:
-    """``doc_id, text, pieces``: the piece numbers of every whole text."""
+def encode_documents(docs: DataFrame, table: PieceTable, codebook: Codebook, check: bool = False) -> DataFrame:
+    """``doc_id, text, pieces``: the piece numbers of every whole text.
+
+    With ``check``, ``restored`` takes the place of ``text``: whether the pieces decode to it again. The
+    task that encodes a text then decodes it too, so it is not sent to Python twice.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((table, codebook))
 
     def encoded(batches):
         table, codebook = shared.value
-        merger = _Merger(table)
+        merger, pieces = _Merger(table), np.array(table.pieces, object)
         for batch in batches:
             spaced = _spaced(batch["text"])
             for row, data, offsets in textbytes.chunks(spaced):
@@ -235,20 +239,32 @@ def encode_documents(docs: DataFrame, table: PieceTable, codebook: Codebook) ->
                 numbers, lengths = _encode_chunk(data, offsets, codebook, merger) if len(data) else (np.zeros(0, np.int32), np.zeros(count, np.int64))
                 cuts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
                 part = batch.slice(row, count)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text"], pa.ListArray.from_arrays(cuts, numbers)], ["doc_id", "text", "pieces"])
-
+                second = part["text"]
+                if check:
+                    second = pa.array([
+                        _decoded(numbers[a:b], pieces) == (text.as_py() or "") for a, b, text in zip(cuts, cuts[1:], second, strict=False)
+                    ])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], second, pa.ListArray.from_arrays(cuts, numbers)], ["doc_id", column, "pieces"])
+
+    column = "restored" if check else "text"
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(encoded, "doc_id long, text string, pieces array<int>")
+    return rows.mapInArrow(encoded, f"doc_id long, {column} {'boolean' if check else 'string'}, pieces array<int>")
+
+
+def _decoded(numbers: np.ndarray, pieces: np.ndarray) -> str:
+    """The text behind piece numbers, without the space that was put before it."""
+    return b"".join(pieces[numbers])[1:].decode()
 
 
 def decode_documents(encoded: DataFrame, table: PieceTable) -> DataFrame:
     """``encoded`` with the column ``decoded``: the text that its ``pieces`` stand for."""
+    ship_package(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(table.pieces)
 
     def decoded(batches):
         pieces = np.array(shared.value, object)
         for batch in batches:
-            texts = [b"".join(pieces[p.values.to_numpy()])[1:].decode() if p.is_valid else None for p in batch["pieces"]]
+            texts = [_decoded(p.values.to_numpy(), pieces) if p.is_valid else None for p in batch["pieces"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decoded, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))

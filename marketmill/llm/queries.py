@@ -15,7 +15,7 @@ from marketmill.llm import (
     collocations, exact_dedup, jaccard_join, language_id, merkle, mixing, pieces, quality, secret_scan, substring_dedup, top_k,
     toxicity, word_bpe,
 )
-from marketmill.llm.labelled import fold
+from marketmill.llm.labelled import bounded_sample, fold
 from marketmill.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -57,7 +57,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learnt from labels outside the held-out fold."""
     docs, held_out = _table(spark, root, "documents"), _held_out(5, 0)
     letters = toxicity.fit_letters(docs)
-    model = toxicity.fit_terms(_labelled(spark, root).where(~held_out), letters)
+    labels = _table(spark, root, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    labels = F.broadcast(bounded_sample(labels, toxicity.LABELLED_DOCUMENTS))
+    model = toxicity.fit_terms(docs.select("doc_id", "text").join(labels, "doc_id"), letters)
     return toxicity.score_toxicity(docs, letters, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
@@ -72,9 +74,8 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece numbers of every document, and whether decoding gives back its text."""
     docs = _table(spark, root, "documents")
     table = pieces.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = pieces.encode_documents(docs, table, pieces.frequent_words(docs, table))
-    decoded = pieces.decode_documents(encoded, table)
-    return decoded.select("doc_id", "pieces", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    encoded = pieces.encode_documents(docs, table, pieces.frequent_words(docs, table), check=True)
+    return encoded.select("doc_id", "pieces", "restored")
 
 
 def language_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -27,7 +27,8 @@ CANDIDATE = rf"(?<![{_RUN}])[{_RUN}]{{{WINDOW},}}"
 #: Character classes in the order they are tried: full-match pattern, least entropy in bits.
 CLASS_LIMITS = [(r"^[0-9]+$", 99.0), (r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.8), (r"^.+$", 3.9)]
 ALLOWED = r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|x{6}|0{8}|1234567"
-_ALLOWED_PART = rf"(?i)[^/=]*(?:{ALLOWED.removeprefix('(?i)')})[^/=]*"
+# Tried only where a part begins, so that the work stays in proportion to the length of a run.
+_ALLOWED_PART = rf"(?i)(?<![^/=])(?=[^/=]*?(?:{ALLOWED.removeprefix('(?i)')}))[^/=]*+"
 
 
 def _spans(text: Column, pattern: str, kind: str, order: int, accepted) -> Column:
@@ -65,13 +66,12 @@ def highest_window_entropy(run: Column, window: int = WINDOW) -> Column:
     window and the one that enters it.
     """
 
-    def slide(state, i):
+    def slide(state, entering):
         leaving = F.substring(state["seen"], 1, 1)
         leave = F.length(state["seen"]) == window
         times = _count(state["seen"], leaving)
         total = F.when(leave, state["total"] - _n_log_n(times) + _n_log_n(times - 1)).otherwise(state["total"])
         rest = F.when(leave, F.substring(state["seen"], 2, window)).otherwise(state["seen"])
-        entering = F.substr(run, i, F.lit(1))
         times = _count(rest, entering)
         total = total - _n_log_n(times) + _n_log_n(times + 1)
         full = F.length(rest) == window - 1
@@ -83,7 +83,7 @@ def highest_window_entropy(run: Column, window: int = WINDOW) -> Column:
         )
 
     start = F.struct(F.lit("").alias("seen"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(run)), start, slide, lambda s: s["best"])
+    return F.aggregate(F.regexp_extract_all(run, F.lit("(?s)."), F.lit(0)), start, slide, lambda s: s["best"])
 
 
 def _looks_random(run: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from marketmill.session import materialized
+from marketmill.session import materialized, ship_package
 
 PIVOTS = 32
 PIVOT_SAMPLE = 2000
@@ -99,6 +99,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"), is_query.alias("is_query"))
     usable = usable.where("vec_id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)").distinct()
     usable = materialized(usable.withColumn("dimensions", F.size("vector")), "vectors")
+    ship_package(spark)
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     results = []
     for kind in usable.groupBy("dimensions").agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_query").alias("queries"), F.max(square).alias("longest")).collect():
