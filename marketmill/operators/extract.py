@@ -58,6 +58,8 @@ NEWS_INDEX = NEWS_ROOT + "/"
 QUOTE_SITE = "quoteboard"
 DIVIDEND_SITE = "divtable"
 OUT_ROWS = 256
+#: Session setting: number of tasks that parse pages. Unset, each input split is parsed where it is read.
+PAGE_TASKS = "spark.marketmill.pageTasks"
 
 
 def map_pages(
@@ -75,8 +77,15 @@ def map_pages(
     a column name, a page whose finder raises, while it is called or while its records are
     read, or returns records that do not fit ``fields`` yields one row with the error text
     there instead of failing the task.
+
+    A table stored in few row groups gives few input splits; ``PAGE_TASKS`` then spreads its pages.
     """
-    ship_package(pages.sparkSession)
+    spark = pages.sparkSession
+    ship_package(spark)
+    tasks = spark.conf.get(PAGE_TASKS, None)
+    pages = pages.select(*keep, "html")
+    if tasks:
+        pages = pages.repartition(int(tasks))
     out_fields = [f for f in pages.select(*keep).schema.fields] + list(fields)
     if on_error:
         out_fields.append(StructField(on_error, StringType()))
@@ -108,7 +117,7 @@ def map_pages(
         if out:
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return pages.select(*keep, "html").mapInArrow(run, schema)
+    return pages.mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------------------------- links

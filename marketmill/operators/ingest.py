@@ -238,7 +238,7 @@ def news_rows(captures: DataFrame, sources: DataFrame, stored: Sequence[DataFram
 def new_site_roots(captures: DataFrame, sources: DataFrame, stored_ids: Sequence[DataFrame]) -> DataFrame:
     """A source row for every captured site root not registered yet."""
     host = F.lower(F.regexp_extract("url", "://([^/]*)", 1))
-    roots = captures.where(F.col("url").contains("://")).select(
+    roots = captures.where(F.col("url").contains("://") & (host != "")).select(
         F.concat(F.lit("https://"), host, F.lit("/")).alias("url"), host.alias("name")
     ).distinct()
     fresh = roots.join(sources.select("url"), "url", "left_anti")

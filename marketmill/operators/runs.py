@@ -57,8 +57,8 @@ def failure_events(runs: DataFrame, error: Exception) -> DataFrame:
 
 
 def finish_events(runs: DataFrame, pages: DataFrame, written: DataFrame, violations: DataFrame) -> DataFrame:
-    """A finish for each of ``runs``: FAIL with a reason if no page of the task could be read
-    or one was rejected, else SUCCESS, with the number of its ``written`` rows.
+    """A finish for each of ``runs``: FAIL with a reason if its site has no source, no page of the
+    task could be read or one was rejected, else SUCCESS, with the number of its ``written`` rows.
 
     The columns of ``runs`` come along; the other three tables name their ``task_id``.
     """
@@ -67,11 +67,13 @@ def finish_events(runs: DataFrame, pages: DataFrame, written: DataFrame, violati
     bad = violations.groupBy("task_id").agg(F.countDistinct("page_id").alias("rejected_pages"))
     outcome = runs.join(usable, "task_id", "left").join(items, "task_id", "left").join(bad, "task_id", "left")
     code = (
-        F.when(F.coalesce(F.col("usable"), F.lit(0)) == 0, F.lit("NO_PAGES"))
+        F.when(F.col("source_id").isNull(), F.lit("NO_SOURCE"))
+        .when(F.coalesce(F.col("usable"), F.lit(0)) == 0, F.lit("NO_PAGES"))
         .when(F.coalesce(F.col("rejected_pages"), F.lit(0)) > 0, F.lit("REJECTED"))
     )
     message = (
-        F.when(code == "NO_PAGES", F.lit("no page of the task could be read"))
+        F.when(code == "NO_SOURCE", F.lit("no source is registered for the site"))
+        .when(code == "NO_PAGES", F.lit("no page of the task could be read"))
         .when(code == "REJECTED", F.concat(F.col("rejected_pages").cast("string"), F.lit(" page(s) rejected by validation")))
     )
     return outcome.select(

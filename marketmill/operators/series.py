@@ -176,3 +176,40 @@ def price_change(points: DataFrame, order: Sequence[str] = ("parsed_at", "id"),
 def price_change_24h(quotes: DataFrame) -> DataFrame:
     """The 24-hour change of every ticker over its whole stored series."""
     return price_change(price_points(quotes))
+
+
+def daily_bars(points: DataFrame) -> DataFrame:
+    """Opening, highest, lowest and closing price of every ticker and day with a point."""
+    keyed = points.withColumn("_k", time_id_key()).withColumn("day", F.to_date("parsed_at"))
+    return keyed.groupBy("ticker", "day").agg(
+        F.min_by("price", "_k").alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
+        F.max_by("price", "_k").alias("close"), F.count(F.lit(1)).alias("points"),
+    )
+
+
+def record_date_moves(forecasts: DataFrame, points: DataFrame) -> DataFrame:
+    """Prices before and after the record date of each rouble dividend, and what the price lost.
+
+    ``forecasts`` has one row per ticker and period. The points become one bar per ticker and day first,
+    so the as-of lookups in both directions sort a ticker's days and record dates, never all its points.
+    A price of 0 marks an unreadable one and does not count.
+    """
+    wanted = forecasts.where("currency = 'RUB' AND payment_per_share > 0 AND record_date_estimate IS NOT NULL").select(
+        "ticker", "period", F.col("record_date_estimate").alias("day"), F.col("payment_per_share").cast("double").alias("payment"),
+        F.lit(None).cast("double").alias("open"), F.lit(None).cast("double").alias("close"), F.lit(True).alias("is_forecast"),
+    )
+    bars = daily_bars(points.where("price > 0")).select(
+        "ticker", F.lit(None).cast("string").alias("period"), "day", F.lit(None).cast("double").alias("payment"), "open", "close",
+        F.lit(False).alias("is_forecast"),
+    )
+    number = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    earlier = Window.partitionBy("ticker").orderBy(number).rangeBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("ticker").orderBy((-number)).rangeBetween(Window.unboundedPreceding, -1)
+    looked_up = wanted.unionByName(bars).select(
+        "*", F.last("close", ignorenulls=True).over(earlier).alias("price_before"), F.last("open", ignorenulls=True).over(later).alias("price_after")
+    )
+    lost = F.col("price_before") - F.col("price_after")
+    return looked_up.where("is_forecast").select(
+        "ticker", "period", F.col("day").alias("record_date"), "payment", "price_before", "price_after",
+        lost.alias("drop_rub"), (lost / F.col("payment")).alias("drop_share"), (F.col("payment") / F.col("price_before") * 100).alias("yield_pct"),
+    )

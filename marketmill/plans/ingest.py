@@ -19,7 +19,7 @@ from marketmill import schemas
 from marketmill.operators import ingest as ops
 from marketmill.operators import runs as run_ops
 from marketmill.operators.extract import NEWS_SITE, QUOTE_SITE, DIVIDEND_SITE
-from marketmill.session import fresh_dir
+from marketmill.session import fresh_dir, materialized
 from marketmill.sources.sinks import NO_STREAM, STREAM_BATCH, append_new_pages, read_appended
 from marketmill.sources.tables import normalized_site, read_table
 
@@ -31,6 +31,7 @@ NEWS_ROWS = StructType([
     StructField("page_id", LongType()), StructField("pos", IntegerType()),
     StructField("task_id", StringType()),
 ])
+SOURCE_ROWS = StructType([StructField("url", StringType()), StructField("id", LongType()), StructField("name", StringType())])
 REJECTED = StructType([*schemas.VIOLATIONS.fields, StructField("task_id", StringType())])
 
 
@@ -44,9 +45,12 @@ class IngestFailed(RuntimeError):
 
 @dataclass
 class IngestResult:
-    appended: DataFrame
-    rejected: DataFrame
+    """Appended rows, rejected pages and run records; after failed work only the records and the ``error``."""
+
+    appended: DataFrame | None
+    rejected: DataFrame | None
     runs: DataFrame
+    error: Exception | None = None
 
 
 def normalize_site_name(name: str) -> str:
@@ -99,11 +103,16 @@ def _start_runs(spark: SparkSession, root: str, out: str, pages: DataFrame, sour
 
 def _finish_runs(out: str, started: DataFrame, pages: DataFrame, appended: DataFrame, rejected: DataFrame) -> DataFrame:
     """Write one finish event per task (SUCCESS or FAIL with a reason) and return the runs."""
-    finishes = run_ops.finish_events(started, pages, appended, rejected)
+    finishes = materialized(run_ops.finish_events(started, pages, appended, rejected), "finished-runs")
     _record(finishes, out)
+    return _run_records(finishes)
+
+
+def _run_records(finishes: DataFrame) -> DataFrame:
+    """Finish events, with the start they belong to, as run records."""
     return finishes.select(
         "task_id", "source_id", "status", "items_parsed", "error_code", "started_at",
-        F.col("event_at").alias("finished_at"),
+        F.col("event_at").alias("finished_at"), F.col("id").alias("run_id"),
     )
 
 
@@ -112,6 +121,14 @@ def run_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> In
 
     If the work fails, every started task is recorded as FAIL and the error is raised.
     """
+    result = recorded_ingest(spark, root, source_name, out)
+    if result.error is not None:
+        raise result.error
+    return result
+
+
+def recorded_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> IngestResult:
+    """``run_ingest`` that returns the error of failed work, with the FAIL records, instead of raising it."""
     site = normalize_site_name(source_name)
     captures = read_table(spark, root, "captures")
     sources = read_table(spark, root, "sources")
@@ -121,8 +138,10 @@ def run_ingest(spark: SparkSession, root: str, source_name: str, out: str) -> In
     try:
         return _append_site(spark, root, out, site, pages, sources, started)
     except Exception as error:
-        _record(run_ops.failure_events(started, error), out)
-        raise
+        failures = materialized(run_ops.failure_events(started, error).withColumn("started_at", run_ops.utc_now()), "failed-runs")
+        _record(failures, out)
+        failures = failures.drop("started_at").join(started.select("id", "started_at"), "id")
+        return IngestResult(None, None, _run_records(failures), error)
 
 
 def _append_site(spark: SparkSession, root: str, out: str, site: str, pages: DataFrame, sources: DataFrame,
@@ -146,7 +165,7 @@ def _append_site(spark: SparkSession, root: str, out: str, site: str, pages: Dat
         appended = append_new_pages(rows, os.path.join(out, "dividends"))
     else:
         stored = _table(spark, root, out, "news", NEWS_ROWS)
-        rows = ops.news_rows(site_pages, sources, stored, top=_top_id(spark, root, "news"))
+        rows = ops.news_rows(site_pages, sources, stored, top=_top_id(spark, root, "news")).where("source_id IS NOT NULL")
         violations = spark.createDataFrame([], schemas.VIOLATIONS)
         appended = append_new_pages(rows.select(*NEWS_ROWS.fieldNames()), os.path.join(out, "news"), key="url")
     page_tasks = site_pages.select("page_id", "task_id")
@@ -171,7 +190,7 @@ def ingest_source_run(spark: SparkSession, root: str, source_name: str = "QuoteB
     result = run_ingest(spark, root, site, out or fresh_dir(spark, f"ingest-{site}"))
     if raise_on_failure and result.runs.where(F.col("status") == "FAIL").limit(1).count():
         raise IngestFailed(f"some crawl tasks of {site} failed", result.runs)
-    return result.runs
+    return result.runs.drop("run_id")
 
 
 def ingest_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -209,14 +228,15 @@ def resolve_source_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def register_sources(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Append a source for every captured site root not registered yet (idempotent)."""
-    out = out or fresh_dir(spark, "register-sources")
-    path = os.path.join(out, "sources")
-    row_schema = StructType([StructField("url", StringType()), StructField("id", LongType()), StructField("name", StringType())])
-    stored = read_table(spark, root, "sources")
-    added = read_appended(spark, path, row_schema)
-    known = stored.select("url", "id").unionByName(added.select("url", "id"))
-    fresh = ops.new_site_roots(read_table(spark, root, "captures"), known, [known])
-    return append_new_pages(fresh, path, key="url")
+    return add_new_sources(read_table(spark, root, "captures"), root, out or fresh_dir(spark, "register-sources"))
+
+
+def add_new_sources(captures: DataFrame, root: str, out: str) -> DataFrame:
+    """Append the site roots of ``captures`` that neither ``root`` nor ``out`` knows; return them."""
+    spark, path = captures.sparkSession, os.path.join(out, "sources")
+    added = read_appended(spark, path, SOURCE_ROWS)
+    known = read_table(spark, root, "sources").select("url", "id").unionByName(added.select("url", "id"))
+    return append_new_pages(ops.new_site_roots(captures, known, [known]), path, key="url")
 
 
 def price_change_from_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -226,7 +246,7 @@ def price_change_from_captures(spark: SparkSession, root: str) -> DataFrame:
     captures = read_table(spark, root, "captures")
     sources = read_table(spark, root, "sources")
     staged = ops.stage_quotes(captures.where(normalized_site() == QUOTE_SITE), sources)
-    new = ops.accepted(staged, ops.quote_checks())
+    new = materialized(ops.accepted(staged, ops.quote_checks()), "captured-quotes")
     stored = price_points(read_table(spark, root, "quotes")).select(
         "ticker", "parsed_at", F.lit(0).alias("_src"), F.col("id").alias("_a"), F.lit(0).alias("_b"), "price"
     )

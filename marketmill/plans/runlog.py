@@ -78,7 +78,7 @@ folded AS (
 
 FOLDED_RUNS_SQL = "WITH " + _SUMMARY + "," + _FOLDED + "SELECT * FROM folded"
 
-_MERGED = "WITH " + _SUMMARY + "," + _FOLDED + """,
+MERGED_RUNS = "WITH " + _SUMMARY + "," + _FOLDED + """,
 merged AS (
   SELECT r.id, r.source_id, r.task_id,
          CASE WHEN s.fin_at IS NULL THEN r.status ELSE s.f_status END AS status,
@@ -94,9 +94,9 @@ merged AS (
   SELECT * FROM folded WHERE id NOT IN (SELECT id FROM runs))
 """
 
-MERGED_RUN_LOG_SQL = _MERGED + "SELECT * FROM merged"
+MERGED_RUN_LOG_SQL = MERGED_RUNS + "SELECT * FROM merged"
 
-SOURCE_STATUS_AFTER_EVENTS_SQL = _MERGED + """,
+SOURCE_STATUS_AFTER_EVENTS_SQL = MERGED_RUNS + """,
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY started_at DESC NULLS LAST, id DESC) AS rn
   FROM merged)

@@ -11,9 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketmill.plans.ingest import SOURCE_ROWS
 from marketmill.session import fresh_dir
 from marketmill.sources.sinks import read_appended
-from marketmill.streaming import ingest_stream, prices_stream, runs_stream
+from marketmill.streaming import ingest_stream, prices_stream, runs_stream, sources_stream
 from marketmill.streaming.common import table_stream_path
 
 
@@ -43,6 +44,13 @@ def stream_ingest_news(spark: SparkSession, root: str) -> DataFrame:
     return ingest_stream.current_news(spark, out)
 
 
+def stream_register_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Sources added by the stream of captures, one for each new site root."""
+    out, checkpoint = _folders(spark, "stream-sources")
+    sources_stream.stream_register_sources(spark, table_stream_path(root, "captures"), root, out, checkpoint)
+    return read_appended(spark, os.path.join(out, "sources"), SOURCE_ROWS)
+
+
 def stream_fold_runs(spark: SparkSession, root: str) -> DataFrame:
     """The run log kept current from the stream of run events."""
     out, checkpoint = _folders(spark, "stream-runs")
