@@ -34,6 +34,8 @@ SIMILARITY = 0.8
 TREES = 12
 DEEPEST = 7
 RECALL = 0.998
+#: Bytes of a shingle's hash. Two texts of 20,000 words share one by chance once in 700,000 pairs.
+SHINGLE_BYTES = 6
 BLOCK_TEXTS = 2048
 BLOCK_SHINGLES = 1 << 22
 
@@ -95,14 +97,26 @@ def _signatures(batches, lengths):
         )
 
 
+def _packed(shingle_set: np.ndarray) -> bytes:
+    """The low ``SHINGLE_BYTES`` bytes of each shingle; sets are most of what is sent between tasks."""
+    return shingle_set.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes()
+
+
+def _unpacked(value: pa.Scalar) -> np.ndarray:
+    found = np.frombuffer(value.as_buffer(), np.uint8).reshape(-1, SHINGLE_BYTES)
+    wide = np.zeros((len(found), 8), np.uint8)
+    wide[:, :SHINGLE_BYTES] = found
+    return wide.view("<i8").ravel()
+
+
 def _shingle_sets(batches):
     for batch in batches:
         sets = [np.zeros(0, np.int64)] * len(batch["text"])
         for row, grams, starts in shingles(batch["text"]):
             for k in range(len(starts) - 1):
-                sets[row + k] = np.unique(grams[starts[k] : starts[k + 1]]).view(np.int64)
+                sets[row + k] = np.unique(grams[starts[k] : starts[k + 1]] >> np.uint64(64 - 8 * SHINGLE_BYTES)).view(np.int64)
         sizes = pa.array([len(s) for s in sets], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array([s.tobytes() for s in sets], pa.binary())], ["doc_id", "size", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], sizes, pa.array([_packed(s) for s in sets], pa.binary())], ["doc_id", "size", "shingles"])
 
 
 def _similar(batches, similarity):
@@ -110,7 +124,7 @@ def _similar(batches, similarity):
     for batch in batches:
         keep = []
         for a, b in zip(batch["shingles"], batch["other_shingles"], strict=True):
-            a, b = np.frombuffer(a.as_buffer(), np.int64), np.frombuffer(b.as_buffer(), np.int64)
+            a, b = _unpacked(a), _unpacked(b)
             both = np.sort(np.concatenate([a, b]), kind="stable")
             common = int((both[1:] == both[:-1]).sum())
             keep.append(common >= similarity * (len(both) - common))
@@ -141,7 +155,7 @@ def similar_in_block(texts: pa.Table, similarity: float) -> pa.Table:
     ``texts`` has ``text_id, own, low_block, high_block, shingles``; the texts of the two blocks are
     compared with each other, or among themselves if the blocks are the same.
     """
-    sets = [np.frombuffer(s.as_buffer(), np.int64) for s in texts["shingles"]]
+    sets = [_unpacked(s) for s in texts["shingles"]]
     ids, number = np.unique(texts["text_id"].to_numpy(), return_inverse=True)
     own, sizes = texts["own"].to_numpy(), np.array([len(s) for s in sets])
     left = np.flatnonzero(own == texts["low_block"][0].as_py())
@@ -232,7 +246,9 @@ def text_classes(docs: DataFrame, similarity: float, recall: float) -> Classes:
     texts = signed.where("has_words").join(copies.select(F.col("text_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     texts = texts.dropDuplicates(["doc_id", "check_a", "check_b"])
     texts = materialized(texts.select("doc_id", F.posexplode("prefixes").alias("place", "prefix")), "prefixes")
-    under = texts.select("doc_id", "prefix", (F.col("place") % len(lengths) == len(lengths) - 1).alias("shortest"))
+    # The last bit of a prefix tells whether it is a shortest one, so that both uses below read the same two columns.
+    shortest = (F.col("place") % len(lengths) == len(lengths) - 1).cast("long")
+    under = texts.select("doc_id", F.col("prefix").bitwiseAND(F.lit(-2)).bitwiseOR(shortest).alias("prefix")).where("prefix IS NOT NULL").repartition("prefix")
     ends = under.groupBy("prefix").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     shared = materialized(under.join(ends, "prefix"), "shared-prefixes")
     pairs = shared.select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id <> end")
@@ -247,7 +263,7 @@ def text_classes(docs: DataFrame, similarity: float, recall: float) -> Classes:
         .distinct(),
         "links",
     )
-    shortest = shared.where("shortest").select(F.col("doc_id").alias("text_id"), "prefix").distinct()
+    shortest = shared.where("prefix % 2 <> 0").select(F.col("doc_id").alias("text_id"), "prefix").distinct()
     undecided = materialized(_undecided(shortest, connected(links).withColumnRenamed("node", "text_id")), "undecided")
     more = compared_in_blocks(undecided, sets, similarity).where("root < text_id").select(F.col("root").alias("low"), F.col("text_id").alias("high"))
     links = materialized(links.union(more).distinct(), "links")
