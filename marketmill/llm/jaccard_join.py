@@ -187,6 +187,7 @@ def compared_in_blocks(groups: DataFrame, sets: DataFrame, similarity: float) ->
     placed = groups.join(blocks, "group_id").withColumn("own", F.pmod(F.xxhash64("text_id"), "blocks"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     placed = placed.select("group_id", "text_id", "own", F.least("own", "other").alias("low_block"), F.greatest("own", "other").alias("high_block"))
+    placed = materialized(placed, "blocks")
     texts = placed.join(sets.select(F.col("doc_id").alias("text_id"), "shingles"), "text_id")
     return texts.groupBy("group_id", "low_block", "high_block").applyInArrow(
         lambda t: similar_in_block(t, similarity), "text_id long, root long, similar long"
@@ -254,7 +255,8 @@ def text_classes(docs: DataFrame, similarity: float, recall: float) -> Classes:
     pairs = shared.select("doc_id", F.explode(F.array("first", "last")).alias("end")).where("doc_id <> end")
     pairs = materialized(pairs.select(F.least("doc_id", "end").alias("low"), F.greatest("doc_id", "end").alias("high")).distinct(), "candidate-pairs")
 
-    wanted = pairs.select(F.col("low").alias("doc_id")).union(pairs.select("high")).distinct()
+    # Stored first: its size is then known before Spark decides whether the texts have to move.
+    wanted = materialized(pairs.select(F.col("low").alias("doc_id")).union(pairs.select("high")).distinct(), "candidate-texts")
     sets = materialized(docs.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, size long, shingles binary"), "shingle-sets")
     links = materialized(
         pairs.join(sets.select(F.col("doc_id").alias("low"), "shingles"), "low")
