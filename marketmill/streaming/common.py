@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from marketmill.sources.sinks import STREAM_BATCH, read_appended
 
+VERSIONS = StructType([StructField("version", LongType()), StructField("folder", StringType())])
 
 
 def table_stream_path(root: str, name: str) -> str:
@@ -69,3 +71,26 @@ def write_batch(rows: DataFrame, path: str, batch_id: int, key: list[str] | None
             present = present.where(F.col(STREAM_BATCH) == batch_id)
         rows = rows.join(present.select(*key), key, "left_anti").select(*rows.columns)
     rows.withColumn(STREAM_BATCH, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(STREAM_BATCH).parquet(path)
+
+
+def publish(rows: DataFrame, path: str, version: int) -> None:
+    """Replace the table at ``path`` by ``rows``; readers see the new version once it is complete.
+
+    Every call writes a folder of its own and lists it afterwards. A repeated micro-batch or a
+    stop halfway therefore never touches a version that somebody reads.
+    """
+    folder = f"version-{version}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(os.path.join(path, folder))
+    listed = rows.sparkSession.createDataFrame([(version, folder)], VERSIONS).coalesce(1)
+    listed.write.mode("append").parquet(f"{path}_versions")
+
+
+def published(spark: SparkSession, path: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The newest version of a published table (below ``before`` if given); empty if there is none."""
+    versions = read_appended(spark, f"{path}_versions", VERSIONS)
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    newest = versions.orderBy(F.desc("version"), "folder").first()
+    if newest is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(os.path.join(path, newest["folder"]))

@@ -4,7 +4,7 @@ The per-ticker state is small and bounded by the quote rate, not by history: the
 point, the last point, the best base point (last at or before last − 24 h) and the points
 of the last 24 hours. A micro-batch first reduces its own rows per ticker (older points
 to their maximum), then merges them into the previous state version with array
-functions, and writes the next version; re-running a batch rewrites the same version.
+functions, and publishes the next version; re-running a batch starts from the same one.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 from marketmill import schemas
 from marketmill.operators.series import price_points
 from marketmill.session import materialized
-from marketmill.sources.sinks import read_appended
-from marketmill.streaming.common import read_stream, run_available
+from marketmill.streaming.common import publish, published, read_stream, run_available
 
 POINT = StructType([
     StructField("parsed_at", schemas.QUOTES["parsed_at"].dataType),
@@ -32,7 +31,6 @@ STATE = StructType([
     StructField("current", POINT),
     StructField("base", POINT),
     StructField("recent", ArrayType(POINT)),
-    StructField("version", LongType()),
 ])
 
 
@@ -59,7 +57,7 @@ def board(state: DataFrame) -> DataFrame:
     )
 
 
-def advance(previous: DataFrame, quotes: DataFrame, version: int, hours: int = 24) -> DataFrame:
+def advance(previous: DataFrame, quotes: DataFrame, hours: int = 24) -> DataFrame:
     """The next state version from the previous one and a batch of quote rows."""
     pts = price_points(quotes).select("ticker", F.struct("parsed_at", "id", "price").alias("p"))
     latest = materialized(pts.groupBy("ticker").agg(F.max("p").alias("b_max")), "latest-points")
@@ -87,27 +85,12 @@ def advance(previous: DataFrame, quotes: DataFrame, version: int, hours: int = 2
         current.alias("current"),
         base.alias("base"),
         F.filter(pool, lambda p: p["parsed_at"] > cutoff).alias("recent"),
-        F.lit(version).cast("long").alias("version"),
     )
 
 
-VERSIONS = StructType([StructField("version", LongType())])
-
-
 def state_at(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
-    """The newest state version (below ``before`` if given); empty before the first batch.
-
-    Written versions are listed in a one-column table, so finding the newest one does not
-    read the state itself; the state is then read from that version's partition only.
-    """
-    versions = read_appended(spark, os.path.join(out, "price_state_versions"), VERSIONS)
-    if before is not None:
-        versions = versions.where(F.col("version") < before)
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], STATE).drop("version")
-    states = read_appended(spark, os.path.join(out, "price_state"), STATE)
-    return states.where(F.col("version") == newest).drop("version")
+    """The newest state version (below ``before`` if given); empty before the first batch."""
+    return published(spark, os.path.join(out, "price_state"), STATE, before)
 
 
 def current_board(spark: SparkSession, out: str) -> DataFrame:
@@ -118,17 +101,9 @@ def current_board(spark: SparkSession, out: str) -> DataFrame:
 def stream_price_change_24h(spark: SparkSession, quotes_path: str, out: str, checkpoint: str,
                             max_files: int | None = None, once: bool = True):
     """Keep every ticker's 24-hour price change current from a stream of quote rows."""
-    path = os.path.join(out, "price_state")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = state_at(spark, out, before=batch_id)
-        nxt = advance(previous, batch, batch_id)
-        nxt.drop("version").write.mode("overwrite").parquet(os.path.join(path, f"version={batch_id}"))
-        spark.createDataFrame([(batch_id,)], VERSIONS).write.mode("append").parquet(
-            os.path.join(out, "price_state_versions")
-        )
+        publish(advance(state_at(spark, out, before=batch_id), batch), os.path.join(out, "price_state"), batch_id)
 
     stream = read_stream(spark, quotes_path, schemas.QUOTES, max_files)
     return run_available(stream, handle, checkpoint, once=once, name="price-board")
-
-

@@ -81,11 +81,16 @@ def test_run_log_stream_equals_upsert(spark, sf01, scratch):
     inbox, out, ck = (os.path.join(scratch, n) for n in ("inbox", "out", "ck"))
     _stage(spark, events, F.rand(7), inbox, 3, 0, 2)
     runs_stream.stream_fold_runs(spark, inbox, sf01, out, ck, max_files=1)
+    seen = spark.read.schema(schemas.RUN_EVENTS).parquet(inbox)
+    middle, stored = runs_stream.current_runs(spark, sf01, out), read_table(spark, sf01, "runs")
+    half_way = rows_of(run_ops.upsert_runs(stored, seen))
+    assert rows_of(middle) == half_way
     _forget_last_commit(ck)
     _stage(spark, events, F.rand(7), inbox, 3, 2, 3)
     runs_stream.stream_fold_runs(spark, inbox, sf01, out, ck, max_files=1)
     want = run_ops.upsert_runs(read_table(spark, sf01, "runs"), events)
     assert rows_of(runs_stream.current_runs(spark, sf01, out)) == rows_of(want)
+    assert rows_of(middle) == half_way, "a version that is being read stays as it was"
 
 
 def test_price_board_stream_equals_batch(spark, sf01, scratch):
