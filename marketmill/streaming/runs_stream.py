@@ -31,8 +31,10 @@ def _folded_runs(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def current_runs(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """The runs table as the last finished micro-batch left it; empty before the first one."""
-    return published(spark, os.path.join(out, "runs"), _folded_runs(spark, root, out).schema)
+    """The runs table as the last finished micro-batch left it; the stored runs before the first one."""
+    folded = _folded_runs(spark, root, out)
+    table = published(spark, os.path.join(out, "runs"), folded.schema)
+    return folded if table.isEmpty() else table
 
 
 def stream_fold_runs(spark: SparkSession, events_path: str, root: str, out: str, checkpoint: str,

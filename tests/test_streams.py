@@ -80,6 +80,7 @@ def test_run_log_stream_equals_upsert(spark, sf01, scratch):
     events = read_table(spark, sf01, "run_events")
     inbox, out, ck = (os.path.join(scratch, n) for n in ("inbox", "out", "ck"))
     _stage(spark, events, F.rand(7), inbox, 3, 0, 2)
+    assert rows_of(runs_stream.current_runs(spark, sf01, out)) == rows_of(read_table(spark, sf01, "runs").select(*run_ops.RUN_COLUMNS))
     runs_stream.stream_fold_runs(spark, inbox, sf01, out, ck, max_files=1)
     seen = spark.read.schema(schemas.RUN_EVENTS).parquet(inbox)
     middle, stored = runs_stream.current_runs(spark, sf01, out), read_table(spark, sf01, "runs")
