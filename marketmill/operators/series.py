@@ -121,7 +121,8 @@ def price_as_of(quotes: DataFrame, at) -> DataFrame:
     )
 
 
-def _change_columns(current: Column, base: Column, has_base: Column) -> list[Column]:
+def change_columns(current: Column, base: Column, has_base: Column) -> list[Column]:
+    """The columns of a price change from a current and a base price."""
     delta = current - base
     return [
         current.alias("current_price"),
@@ -157,7 +158,7 @@ def price_change(points: DataFrame, order: Sequence[str] = ("parsed_at", "id"),
             F.min_by("price", "k").alias("first"),
         )
         base = F.when(F.col("base_k").isNotNull(), F.col("base")).otherwise(F.col("first"))
-        return bases.select("ticker", *_change_columns(F.col("current"), base, F.col("base_k").isNotNull()))
+        return bases.select("ticker", *change_columns(F.col("current"), base, F.col("base_k").isNotNull()))
     last = points.groupBy("ticker").agg(F.max(_point(order)).alias("current"))
     cutoffs = materialized(last.select("ticker", "current", (F.col("current.parsed_at") - span).alias("cutoff")), "price-cutoffs")
     bases = (
@@ -170,7 +171,7 @@ def price_change(points: DataFrame, order: Sequence[str] = ("parsed_at", "id"),
         )
     )
     base = F.coalesce(F.col("base.price"), F.col("first.price"))
-    return bases.select("ticker", *_change_columns(F.col("current.price"), base, F.col("base").isNotNull()))
+    return bases.select("ticker", *change_columns(F.col("current.price"), base, F.col("base").isNotNull()))
 
 
 def price_change_24h(quotes: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ by removing that batch's commit marker: the restarted stream runs the batch agai
 must not write anything twice.
 """
 
+import datetime
+import decimal
 import glob
 import os
 
@@ -108,6 +110,23 @@ def test_price_board_stream_equals_batch(spark, sf01, scratch):
     assert rows_of(prices_stream.current_board(spark, out)) == rows_of(series.price_change_24h(quotes))
 
 
+def test_late_prices_and_a_lost_board_are_made_good_from_the_checkpoint(spark, scratch):
+    day = datetime.datetime(2026, 1, 10)
+    rows = [("A", 0, "5"), ("A", -30, "1"), ("A", -50, "9"), ("B", 0, "0"), ("A", -26, "2"), ("A", -23, "3"), ("B", 25, "4"), ("A", 2, "8"), ("A", 2, "7")]
+    quotes = spark.createDataFrame(
+        [(i, t, day + datetime.timedelta(hours=h), decimal.Decimal(p)) for i, (t, h, p) in enumerate(rows)], "id long, ticker string, parsed_at timestamp_ntz, last_price_rub decimal(20,6)"
+    )
+    quotes = quotes.select(*(F.col(f.name).cast(f.dataType) if f.name in quotes.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.QUOTES))
+    inbox, ck = os.path.join(scratch, "inbox"), os.path.join(scratch, "ck")
+    for last in range(len(rows)):
+        quotes.where(F.col("id") == last).coalesce(1).write.mode("append").parquet(inbox)
+        if last % 3 == 2:
+            out = os.path.join(scratch, "out" if last < 8 else "new")
+            prices_stream.stream_price_change_24h(spark, inbox, out, ck, max_files=2)
+            seen = series.price_change_24h(quotes.where(F.col("id") <= last))
+            assert rows_of(prices_stream.current_board(spark, out)) == rows_of(seen)
+
+
 def test_news_stream_with_articles_before_their_index_pages(spark, sf01, scratch):
     captures = read_table(spark, sf01, "captures")
     inbox, out, ck = (os.path.join(scratch, n) for n in ("inbox", "out", "ck"))
