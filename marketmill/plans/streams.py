@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketmill.plans.ingest import SOURCE_ROWS
 from marketmill.session import fresh_dir
 from marketmill.sources.sinks import read_appended
-from marketmill.streaming import ingest_stream, prices_stream, runs_stream, sources_stream
+from marketmill.streaming import all_sites_stream, ingest_stream, prices_stream, runs_stream, sources_stream
 from marketmill.streaming.common import table_stream_path
 
 
@@ -44,6 +44,13 @@ def stream_ingest_news(spark: SparkSession, root: str) -> DataFrame:
     return ingest_stream.current_news(spark, out)
 
 
+def stream_ingest_all_sources(spark: SparkSession, root: str) -> DataFrame:
+    """One run record per site and crawl task after the stream of all captures is ingested."""
+    out, checkpoint = _folders(spark, "stream-all")
+    all_sites_stream.stream_ingest_all_sources(spark, table_stream_path(root, "captures"), root, out, checkpoint)
+    return all_sites_stream.task_runs(spark, out).drop("error_code")
+
+
 def stream_register_sources(spark: SparkSession, root: str) -> DataFrame:
     """Sources added by the stream of captures, one for each new site root."""
     out, checkpoint = _folders(spark, "stream-sources")

@@ -21,6 +21,28 @@ QUOTE_ROWS = StructType([StructField("page_id", LongType()), StructField("row_po
 DIVIDEND_ROWS = StructType([StructField("page_id", LongType()), StructField("row_pos", IntegerType()), *schemas.DIVIDENDS.fields])
 #: Ids between the stored runs and those of streams, left to batch ingests.
 STREAM_RUN_IDS = 1 << 40
+BOARD_TABLES = {extract.QUOTE_SITE: "quotes", extract.DIVIDEND_SITE: "dividends"}
+
+
+def append_boards(site: str, pages: DataFrame, runs: DataFrame, sources: DataFrame, out: str, batch_id: int, top: int) -> DataFrame:
+    """Write the rows and violations of a micro-batch's ``pages`` of one site; return the finish events of ``runs``.
+
+    New ids lie above ``top``.
+    """
+    table = BOARD_TABLES[site]
+    if table == "quotes":
+        staged, checks, columns = ops.stage_quotes(pages, sources), ops.quote_checks(), QUOTE_ROWS.fieldNames()
+    else:
+        staged, checks, columns = ops.stage_dividends(pages, sources), ops.dividend_checks(), DIVIDEND_ROWS.fieldNames()
+    staged = staged.persist()
+    kept = ops.accepted(staged, checks)
+    violations = ops.explode_violations(staged, checks)
+    write_batch(violations, os.path.join(out, f"rejected_{table}"), batch_id, key=["page_id", "row_pos", "column", "rule"])
+    write_batch(ops.next_ids(kept, [], top=top).select(*columns), os.path.join(out, table), batch_id, key=["page_id", "row_pos"], once=True)
+    rejected = violations.join(pages.select("page_id", "task_id"), "page_id")
+    finishes = materialized(run_ops.finish_events(runs, pages, kept, rejected), "finished-runs")
+    staged.unpersist()
+    return finishes
 
 
 def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str, out: str, checkpoint: str,
@@ -31,10 +53,7 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
     micro-batch records the same runs.
     """
     sources = read_table(spark, root, "sources")
-    table = "quotes" if site == extract.QUOTE_SITE else "dividends"
-    row_schema = QUOTE_ROWS if table == "quotes" else DIVIDEND_ROWS
-    sink = os.path.join(out, table)
-    rejected_sink = os.path.join(out, f"rejected_{table}")
+    table = BOARD_TABLES[site]
     stored_top = read_table(spark, root, table).agg(F.max("id")).first()[0] or 0
     source_id = ops.source_id_value(sources, site)
     top_run = max(read_table(spark, root, name).agg(F.max("id")).first()[0] or 0 for name in ("runs", "run_events"))
@@ -51,33 +70,13 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
         )
         record(run_ops.start_events(runs), batch_id)
         try:
-            record(append(pages, runs, batch_id), batch_id)
+            record(append_boards(site, pages, runs, sources, out, batch_id, stored_top), batch_id)
         except Exception as error:
             record(run_ops.failure_events(runs, error), batch_id)
             raise
         finally:
             pages.unpersist()
 
-    def append(pages: DataFrame, runs: DataFrame, batch_id: int) -> DataFrame:
-        """Write the rows and violations of ``pages``; return the finish events of ``runs``."""
-        if table == "quotes":
-            staged = ops.stage_quotes(pages, sources)
-            checks = ops.quote_checks()
-        else:
-            staged = ops.stage_dividends(pages, sources)
-            checks = ops.dividend_checks()
-        staged = staged.persist()
-        kept = ops.accepted(staged, checks)
-        rows = ops.next_ids(kept, [], top=stored_top).select(*row_schema.fieldNames())
-        violations = ops.explode_violations(staged, checks)
-        write_batch(violations, rejected_sink, batch_id, key=["page_id", "row_pos", "column", "rule"])
-        write_batch(rows, sink, batch_id, key=["page_id", "row_pos"], once=True)
-        finishes = materialized(
-            run_ops.finish_events(runs, pages, kept, violations.join(pages.select("page_id", "task_id"), "page_id")), "finished-runs"
-        )
-        staged.unpersist()
-        return finishes
-
     stream = read_stream(spark, captures_path, schemas.CAPTURES, max_files)
     return run_available(stream, handle, checkpoint, once=once, name=f"ingest-{table}")
 
@@ -105,6 +104,7 @@ NEWS_CHANGE = StructType([
     StructField("url", StringType()), StructField("title", StringType()), StructField("text", StringType()),
     StructField("parsed_at", schemas.NEWS["parsed_at"].dataType), StructField("page_id", LongType()),
     StructField("pos", IntegerType()), StructField("deleted", BooleanType()), StructField("is_new", BooleanType()),
+    StructField("task_id", StringType()), StructField("former_task_id", StringType()),
 ])
 URL_STATE = StructType([
     StructField("links", StringType()), StructField("pages", StringType()),
@@ -115,6 +115,7 @@ NEWS_LOG = StructType([
     StructField("title", StringType()), StructField("text", StringType()),
     StructField("parsed_at", schemas.NEWS["parsed_at"].dataType),
     StructField("deleted", BooleanType()),
+    StructField("task_id", StringType()), StructField("former_task_id", StringType()),
 ])
 LINK_EVENT, PAGE_EVENT = 0, 1
 
@@ -143,7 +144,8 @@ def news_events(captures: DataFrame) -> DataFrame:
 
 def track_url(key, batches, state):
     """Keyed state of one url: the index links that follow it and, per crawl task, the
-    latest capture of it. Emits the url's winning article whenever it changes."""
+    latest capture of it. Emits the url's winning article whenever it changes, with the
+    crawl task it now counts for and the one it counted for before."""
     import json
 
     import pandas as pd
@@ -170,15 +172,16 @@ def track_url(key, batches, state):
         now = ""
     else:
         page = pages[winner[2]]
-        now = json.dumps([page[2], page[3], page[0], winner[0], winner[1]])
+        now = json.dumps([page[2], page[3], page[0], *winner])
     out = []
     if now != shown and (winner is not None or shown):
+        former = json.loads(shown)[-1] if shown else None
         if winner is None:
-            out.append((url, None, None, None, None, None, True, False))
+            out.append((url, None, None, None, None, None, True, False, None, former))
         else:
-            title, text, at, page_id, pos = json.loads(now)
+            title, text, at, page_id, pos, task = json.loads(now)
             stamp = pd.Timestamp(at * 1000)
-            out.append((url, title, text, stamp, page_id, pos, False, not has_id))
+            out.append((url, title, text, stamp, page_id, pos, False, not has_id, task, former))
             has_id = True
     state.update((json.dumps(sorted(links)), json.dumps(pages), now, has_id))
     columns = [f.name for f in NEWS_CHANGE.fields]
@@ -228,7 +231,8 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
         ids = ops.next_ids(batch.where("is_new").select("url", "page_id", "pos"), [], ("page_id", "pos"), top=stored_top)
         ids = ids.select("url", "id")
         versions = batch.join(ids, "url", "left").select(
-            "url", "id", source_id.alias("source_id"), "title", "text", "parsed_at", "deleted"
+            "url", "id", source_id.alias("source_id"), "title", "text", "parsed_at", "deleted",
+            "task_id", "former_task_id",
         )
         write_batch(versions, log_path, batch_id, key=["url"])
         batch.unpersist()

@@ -13,12 +13,13 @@ import os
 from pyspark.sql import functions as F
 
 from marketmill import schemas
-from marketmill.plans import ingest
+from marketmill.plans import ingest, refresh
+from marketmill.plans.current import current_table
 from marketmill.operators import runs as run_ops
 from marketmill.operators import series
 from marketmill.sources.sinks import read_appended
 from marketmill.sources.tables import read_table
-from marketmill.streaming import ingest_stream, prices_stream, runs_stream
+from marketmill.streaming import all_sites_stream, ingest_stream, prices_stream, runs_stream
 from tests.helpers import rows_of
 
 
@@ -138,3 +139,30 @@ def test_news_stream_with_articles_before_their_index_pages(spark, sf01, scratch
     ingest_stream.stream_ingest_news(spark, inbox, sf01, out, ck, max_files=1)
     batch = ingest.ingest_news(spark, sf01, out=os.path.join(scratch, "batch"))
     assert rows_of(ingest_stream.current_news(spark, out).drop("id")) == rows_of(batch.drop("id"))
+
+
+def test_all_sites_stream_equals_batch(spark, data_dir, scratch):
+    """Every task's pages are spread over several micro-batches; a stop and a repeat change no record."""
+    root = os.path.join(data_dir, "sf0.001")
+    captures = read_table(spark, root, "captures")
+    inbox, out, ck = (os.path.join(scratch, n) for n in ("inbox", "out", "ck"))
+
+    def run():
+        all_sites_stream.stream_ingest_all_sources(spark, inbox, root, out, ck, max_files=1)
+        return {(r.site, r.task_id): r for r in all_sites_stream.task_runs(spark, out).collect()}
+
+    _stage(spark, captures, "page_id", inbox, 3, 0, 2)
+    early = run()
+    _forget_last_commit(os.path.join(ck, "tasks"))
+    _forget_last_commit(os.path.join(ck, "news"))
+    _stage(spark, captures, "page_id", inbox, 3, 2, 3)
+    found = run()
+    batch = os.path.join(scratch, "batch")
+    want = {(r.site, r.task_id): (r.source_id, r.status, r.items_parsed) for r in refresh.ingest_all_sources(spark, root, batch).collect()}
+    assert {k: (r.source_id, r.status, r.items_parsed) for k, r in found.items()} == want
+    assert {k: r.run_id for k, r in early.items()} == {k: found[k].run_id for k in early}
+    assert len({r.run_id for r in found.values()}) == len(found)
+    for table in ("quotes", "dividends"):
+        assert rows_of(current_table(spark, root, table, out).drop("id")) == rows_of(current_table(spark, root, table, batch).drop("id"))
+    logged = {r.id: (r.status, r.task_id) for r in run_ops.fold_runs(spark.read.schema(schemas.RUN_EVENTS).parquet(os.path.join(out, "run_events"))).collect()}
+    assert logged == {r.run_id: (r.status, r.task_id) for r in found.values()}
