@@ -3,9 +3,9 @@
 A classifier trained on labelled documents gives every document its chance of belonging to each
 domain. Each document then gets a rate: how many times it should appear. Rates are nonnegative
 and fitted by least squares, so that the expected tokens of every domain (rate x tokens x
-chance, summed) match the targets. Projected gradient steps run over the whole table; because
-the gradient of a document's rate depends only on its chances, the steps taken so far are kept as
-one number per domain, and each step costs one aggregation.
+chance, summed) match the targets. Projected gradient steps run over the whole table: because
+the gradient of a document's rate depends only on its chances, a step is one number per domain. Each
+costs one aggregation, and a document's rate follows from its chances and the list of steps.
 
 Defined results: a NULL or empty text has no tokens and keeps the rate its chances give; a
 domain without any expected tokens cannot be matched and is left out; with no labelled document
@@ -14,6 +14,8 @@ every rate is 1.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,8 +28,9 @@ from marketmill.session import materialized
 from marketmill.session import ship_package
 
 MOST_COPIES = 4.0
-STEPS = 30
-TOLERANCE = 1e-4
+STEPS = 60
+TOLERANCE = 1e-5
+LOG = logging.getLogger(__name__)
 
 
 def fit_domains(labelled: DataFrame, domains: list[str], limit: int = SAMPLE_DOCUMENTS) -> np.ndarray | None:
@@ -68,10 +71,16 @@ def domain_chances(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return rows.mapInArrow(chances, "doc_id long, tokens long, chances array<double>")
 
 
-def _rate(steps: np.ndarray, most: float) -> Column:
-    """The rate after all steps so far, projected onto 0 to ``most``."""
-    moved = sum((F.col("chances")[k] * F.lit(float(s)) for k, s in enumerate(steps)), F.lit(1.0))
-    return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), moved))
+def _rate(steps: list[np.ndarray], most: float) -> Column:
+    """The rate after all ``steps``, each of them projected onto 0 to ``most``."""
+    if not steps:
+        return F.lit(1.0)
+
+    def step(rate: Column, size: Column) -> Column:
+        moved = sum((F.col("chances")[k] * size[k] for k in range(len(steps[0]))), rate)
+        return F.greatest(F.lit(0.0), F.least(F.lit(float(most)), moved))
+
+    return F.aggregate(F.lit([[float(x) for x in s] for s in steps]), F.lit(1.0), step)
 
 
 def fit_rates(chances: DataFrame, weights: list[float], upper: list[bool], most: float = MOST_COPIES) -> Column:
@@ -79,6 +88,10 @@ def fit_rates(chances: DataFrame, weights: list[float], upper: list[bool], most:
 
     The budget is the largest one that needs no domain to hold more tokens than it has. Domains
     marked in ``upper`` have no say in it: they are thinned out above their share and else kept.
+
+    What a domain misses counts in proportion to the tokens it holds. As a document's chances sum to 1,
+    steps of length 1 then never overshoot, whatever the documents are. A warning is logged if the
+    totals still move after the last step.
     """
     count = len(weights)
     held = [F.sum(F.col("tokens") * F.col("chances")[k]) for k in range(count)]
@@ -89,22 +102,15 @@ def fit_rates(chances: DataFrame, weights: list[float], upper: list[bool], most:
         return F.lit(1.0)
     targets = share * (current[use] / share[use]).min()
     targets = np.where(upper, np.minimum(targets, current), targets)
-    steps = np.zeros(count)
+    steps, totals = [], current
     for _ in range(STEPS):
+        steps.append(np.where(current > 0, targets - totals, 0.0) / np.maximum(current, 1e-9))
         rate = _rate(steps, most)
-        free = F.when((rate > 0) & (rate < most), F.col("tokens")).otherwise(0)
-        pairs = [(a, b) for a in range(count) for b in range(a, count)]
-        row = chances.agg(
-            *(F.sum(rate * F.col("tokens") * F.col("chances")[k]) for k in range(count)),
-            *(F.sum(free * F.col("chances")[a] * F.col("chances")[b]) for a, b in pairs),
-        ).first()
-        missing = targets - np.array(row[:count])
-        if np.abs(missing).max() <= TOLERANCE * targets.sum():
+        before, totals = totals, np.array(chances.agg(*(F.sum(rate * F.col("tokens") * F.col("chances")[k]) for k in range(count))).first())
+        if np.abs(totals - before).max() <= TOLERANCE * targets.sum():
             break
-        curvature = np.zeros((count, count))
-        for (a, b), value in zip(pairs, row[count:], strict=True):
-            curvature[a, b] = curvature[b, a] = value
-        steps = steps + np.linalg.solve(curvature + np.eye(count) * max(1e-6 * current.sum(), 1e-9), missing)
+    else:
+        LOG.warning("rates still moved after %d steps; domain tokens %s, wanted %s", STEPS, totals.round(), targets.round())
     return _rate(steps, most)
 
 
