@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketmill.operators import extract, history, series, views
+from marketmill.operators import extract, history, series, shares, views
 from marketmill.operators.runs import upsert_runs
 from marketmill.plans.current import current_table
 from marketmill.plans.runlog import MERGED_RUNS
@@ -38,6 +39,18 @@ def record_date_price_moves(spark: SparkSession, root: str, out: str | None = No
     return series.record_date_moves(forecasts, points)
 
 
+def expected_yield_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """For every share and month, the yield then expected of the next twelve months' dividends."""
+    quotes = current_table(spark, root, "quotes", out)
+    until = quotes.agg(F.max("parsed_at")).first()[0]
+    return shares.expected_yields(current_table(spark, root, "dividends", out), series.price_points(quotes), until)
+
+
+def share_correlations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How closely the daily returns of every two shares move together."""
+    return shares.return_correlations(series.price_points(current_table(spark, root, "quotes", out)))
+
+
 DIVIDEND_FORECAST_HISTORY_SQL = """
 WITH newest AS (
   SELECT * FROM dividends WHERE ticker <> '' AND period IS NOT NULL AND parsed_at IS NOT NULL
@@ -96,3 +109,29 @@ SELECT source_id, arg_min(id, (started_at, id)) AS first_run_id, min(started_at)
        count(*) AS failed_runs, arg_min({'m': error_message}, (started_at, id)).m AS first_error
 FROM numbered WHERE failed GROUP BY source_id, successes
 """
+
+EXPECTED_YIELD_HISTORY_SQL = """
+WITH months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', (SELECT min(parsed_at) FROM dividends)), (SELECT max(parsed_at) FROM quotes), INTERVAL 1 MONTH)) AS DATE) AS month),
+known AS (
+  SELECT m.month, d.* FROM months m JOIN dividends d ON d.parsed_at < m.month WHERE d.ticker <> '' AND d.period IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY m.month, d.ticker, d.period ORDER BY d.parsed_at DESC, d.id DESC) = 1),
+expected AS (
+  SELECT ticker, month, count(*) AS payments, CAST(sum(payment_per_share) AS DOUBLE) AS expected_rub FROM known
+  WHERE currency = 'RUB' AND payment_per_share > 0 AND record_date_estimate >= month AND record_date_estimate < month + INTERVAL 1 YEAR GROUP BY 1, 2),
+priced AS (
+  SELECT e.*, CAST(arg_max(q.last_price_rub, (q.parsed_at, q.id)) AS DOUBLE) AS price
+  FROM expected e LEFT JOIN quotes q ON q.ticker = e.ticker AND q.parsed_at < e.month AND q.last_price_rub > 0 GROUP BY ALL)
+SELECT *, expected_rub / price * 100 AS yield_pct FROM priced
+"""
+
+SHARE_CORRELATIONS_SQL = """
+WITH closes AS (
+  SELECT ticker, CAST(parsed_at AS DATE) AS day, CAST(arg_max(last_price_rub, (parsed_at, id)) AS DOUBLE) AS close
+  FROM quotes WHERE parsed_at IS NOT NULL AND last_price_rub > 0 AND ticker NOT IN ('', 'No information!') GROUP BY 1, 2),
+returns AS (
+  SELECT ticker, day, lag(day) OVER w AS since, close / lag(close) OVER w - 1 AS change FROM closes WINDOW w AS (PARTITION BY ticker ORDER BY day))
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS days,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM returns a JOIN returns b ON a.day = b.day AND a.since = b.since AND a.ticker < b.ticker GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -7,7 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmill.operators import views
+from marketmill.operators import backlog, views
+from marketmill.operators import ingest as ops
+from marketmill.operators.extract import NEWS_SITE
 from marketmill.operators.health import page_health
 from marketmill.plans.current import current_table
 from marketmill.plans.ingest import KNOWN_SITES, IngestResult, recorded_ingest
@@ -65,3 +67,11 @@ def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None) ->
 def extraction_health(spark: SparkSession, root: str) -> DataFrame:
     """Per site and day, how many fetched pages gave no records or unreadable ones."""
     return page_health(read_table(spark, root, "captures"))
+
+
+def crawl_backlog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Articles that index pages link to but that are neither stored nor about to be ingested, and why."""
+    captures, stored = read_table(spark, root, "captures"), current_table(spark, root, "news", out)
+    pages = captures.where(normalized_site() == NEWS_SITE)
+    incoming = ops.news_rows(pages, read_table(spark, root, "sources"), [stored]).where("source_id IS NOT NULL")
+    return backlog.crawl_backlog(captures, stored.select("url").unionByName(incoming.select("url")))

@@ -13,6 +13,8 @@ CASES = [
     (jobs.daily_price_bars, jobs.DAILY_PRICE_BARS_SQL),
     (jobs.record_date_price_moves, jobs.RECORD_DATE_PRICE_MOVES_SQL),
     (jobs.source_outages, jobs.SOURCE_OUTAGES_SQL),
+    (jobs.expected_yield_history, jobs.EXPECTED_YIELD_HISTORY_SQL),
+    (jobs.share_correlations, jobs.SHARE_CORRELATIONS_SQL),
 ]
 
 

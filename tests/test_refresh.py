@@ -110,3 +110,24 @@ def test_sources_of_a_stream_keep_their_first_id(spark, root, scratch):
     assert set(first) <= set(second) and len({r[1] for r in second}) == len(second)
     expected = {(r.url, r.name) for r in ingest.register_sources(spark, root).collect()}
     assert {(r[0], r[2]) for r in second} == expected | {("https://new.example?x/", "new.example?x")}
+
+
+def test_backlog_lists_linked_articles_that_no_ingest_stores(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    captures = read_table(spark, root, "captures")
+    pages = {r.page_id: r for r in captures.select("page_id", "url", "fetched_at", "status_code", F.length("html").alias("size")).collect()}
+    stored = {r.url.split("?")[0] for t in (read_table(spark, root, "news"), ingest.ingest_news(spark, root)) for r in t.select("url").collect() if r.url}
+    links, articles = {}, {}
+    for r in extract.article_links(captures).collect():
+        links.setdefault(r.key, set()).add(r.page_id)
+    for r in extract.extract_titles(captures).collect():
+        page = pages[r.page_id]
+        articles.setdefault(page.url.split("?")[0], []).append((page.status_code == 200 and bool(page["size"]), r.title != ""))
+    want = []
+    for key in links.keys() - stored:
+        found = articles.get(key, [])
+        state = "never fetched" if not found else "fetch failed" if not any(a for a, _ in found) else "left out" if any(t for _, t in found) else "no title"
+        seen = [pages[p].fetched_at for p in links[key]]
+        want.append((key, state, len(seen), min(seen), max(seen)))
+    got = sorted(tuple(r) for r in refresh.crawl_backlog(spark, root).collect())
+    assert got == sorted(want) and len({r[1] for r in got}) > 1
