@@ -21,7 +21,7 @@ from marketmill.operators import runs as run_ops
 from marketmill.sources.sinks import read_appended
 from marketmill.sources.tables import normalized_site, read_table
 from marketmill.streaming.common import STREAM_BATCH, read_stream, run_available, write_batch
-from marketmill.streaming.ingest_stream import BOARD_TABLES, NEWS_LOG, STREAM_RUN_IDS, append_boards, stream_ingest_news
+from marketmill.streaming.ingest_stream import BOARD_TABLES, NEWS_LOG, STREAM_RUN_IDS, append_boards, appended_top, stream_ingest_news
 
 SITES = (*BOARD_TABLES, extract.NEWS_SITE)
 TASK_LOG = StructType([
@@ -78,7 +78,7 @@ def stream_ingest_all_sources(spark: SparkSession, captures_path: str, root: str
     """
     sources = read_table(spark, root, "sources")
     source_ids = {site: ops.source_id_value(sources, site) for site in SITES}
-    tops = {site: read_table(spark, root, table).agg(F.max("id")).first()[0] or 0 for site, table in BOARD_TABLES.items()}
+    tops = {site: ops.top_id([read_table(spark, root, table)]) for site, table in BOARD_TABLES.items()}
     top_run = max(read_table(spark, root, name).agg(F.max("id")).first()[0] or 0 for name in ("runs", "run_events"))
 
     def finished(site: str, pages: DataFrame, batch_id: int) -> DataFrame:
@@ -88,6 +88,7 @@ def stream_ingest_all_sources(spark: SparkSession, captures_path: str, root: str
             run_ops.utc_now().alias("started_at"),
         )
         if site in BOARD_TABLES:
+            tops[site] = appended_top(spark, os.path.join(out, BOARD_TABLES[site]), tops[site])
             return append_boards(site, pages, runs, sources, out, batch_id, tops[site])
         nothing = pages.select("task_id", "page_id").limit(0)
         return run_ops.finish_events(runs, pages, nothing, nothing)

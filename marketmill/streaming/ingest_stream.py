@@ -24,6 +24,11 @@ STREAM_RUN_IDS = 1 << 40
 BOARD_TABLES = {extract.QUOTE_SITE: "quotes", extract.DIVIDEND_SITE: "dividends"}
 
 
+def appended_top(spark: SparkSession, path: str, above: int) -> int:
+    """The largest id in a sink folder, at least ``above``."""
+    return ops.top_id([read_appended(spark, path, StructType([StructField("id", LongType())]))], above)
+
+
 def append_boards(site: str, pages: DataFrame, runs: DataFrame, sources: DataFrame, out: str, batch_id: int, top: int) -> DataFrame:
     """Write the rows and violations of a micro-batch's ``pages`` of one site; return the finish events of ``runs``.
 
@@ -38,7 +43,7 @@ def append_boards(site: str, pages: DataFrame, runs: DataFrame, sources: DataFra
     kept = ops.accepted(staged, checks)
     violations = ops.explode_violations(staged, checks)
     write_batch(violations, os.path.join(out, f"rejected_{table}"), batch_id, key=["page_id", "row_pos", "column", "rule"])
-    write_batch(ops.next_ids(kept, [], top=top).select(*columns), os.path.join(out, table), batch_id, key=["page_id", "row_pos"], once=True)
+    write_batch(ops.next_ids(kept, [], top=top, pages=pages).select(*columns), os.path.join(out, table), batch_id, key=["page_id", "row_pos"], once=True)
     rejected = violations.join(pages.select("page_id", "task_id"), "page_id")
     finishes = materialized(run_ops.finish_events(runs, pages, kept, rejected), "finished-runs")
     staged.unpersist()
@@ -54,7 +59,7 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
     """
     sources = read_table(spark, root, "sources")
     table = BOARD_TABLES[site]
-    stored_top = read_table(spark, root, table).agg(F.max("id")).first()[0] or 0
+    top = ops.top_id([read_table(spark, root, table)])
     source_id = ops.source_id_value(sources, site)
     top_run = max(read_table(spark, root, name).agg(F.max("id")).first()[0] or 0 for name in ("runs", "run_events"))
 
@@ -63,6 +68,7 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
         write_batch(events, os.path.join(out, "run_events"), batch_id, key=["id", "status"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal top
         pages = batch.where(normalized_site() == site).persist()
         first_page = pages.where(F.col("task_id").isNotNull()).groupBy("task_id").agg(F.min("page_id").alias("page_id"))
         runs = first_page.select(
@@ -70,7 +76,8 @@ def _stream_rows(spark: SparkSession, site: str, captures_path: str, root: str,
         )
         record(run_ops.start_events(runs), batch_id)
         try:
-            record(append_boards(site, pages, runs, sources, out, batch_id, stored_top), batch_id)
+            top = appended_top(spark, os.path.join(out, table), top)
+            record(append_boards(site, pages, runs, sources, out, batch_id, top), batch_id)
         except Exception as error:
             record(run_ops.failure_events(runs, error), batch_id)
             raise
@@ -217,7 +224,7 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
     stored = read_table(spark, root, "news")
     source_id = ops.source_id_value(sources, extract.NEWS_SITE)
     stored_urls = stored.where(F.col("url").isNotNull()).select("url").distinct().persist()
-    stored_top = stored.agg(F.max("id")).first()[0] or 0
+    top = ops.top_id([stored])
     log_path = os.path.join(out, "news_log")
 
     events = news_events(read_stream(spark, captures_path, schemas.CAPTURES, max_files))
@@ -227,8 +234,11 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        nonlocal top
         batch = batch.persist()
-        ids = ops.next_ids(batch.where("is_new").select("url", "page_id", "pos"), [], ("page_id", "pos"), top=stored_top)
+        for sink in ("news", "news_log"):
+            top = appended_top(spark, os.path.join(out, sink), top)
+        ids = ops.next_ids(batch.where("is_new").select("url", "page_id", "pos"), [], ("page_id", "pos"), top=top)
         ids = ids.select("url", "id")
         versions = batch.join(ids, "url", "left").select(
             "url", "id", source_id.alias("source_id"), "title", "text", "parsed_at", "deleted",

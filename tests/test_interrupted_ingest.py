@@ -1,6 +1,7 @@
 """Ingests that stop halfway, fail, or share a folder with a stream."""
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,30 @@ def test_a_stream_records_the_runs_of_its_tasks(spark, small_root, scratch, monk
     assert sorted((r.task_id, r.status, r.items_parsed) for r in runs()) == expected
     ingest.ingest_source_run(spark, small_root, "QuoteBoard", out=out)
     assert len(runs()) == 2 * len(batch)
+
+
+#: Jobs that ingest pages, batch and stream.
+PAGE_JOBS = [
+    ingest.ingest_dividends,
+]
+
+
+@pytest.fixture(scope="module")
+def root_with_large_ids(spark, data_dir):
+    root = os.path.join(tempfile.mkdtemp(prefix="marketmill-case-"), "root")
+    for name in ("sources", "quotes", "dividends", "news", "runs", "run_events", "captures"):
+        table = read_table(spark, os.path.join(data_dir, "sf0.001"), name)
+        if name == "captures":
+            table = table.withColumn("page_id", F.col("page_id") * 10**12 + 10**17)
+        table.write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+@pytest.mark.parametrize("job", PAGE_JOBS, ids=lambda job: job.__name__)
+def test_pages_may_have_very_large_ids(spark, root_with_large_ids, job):
+    rows = job(spark, root_with_large_ids).collect()
+    assert rows
+    if hasattr(rows[0], "id"):
+        assert len({r.id for r in rows}) == len(rows) and min(r.id for r in rows) > 0
+    else:
+        assert sum(r.items_parsed for r in rows) > 0
