@@ -85,6 +85,7 @@ def test_a_stream_records_the_runs_of_its_tasks(spark, small_root, scratch, monk
 #: Jobs that ingest pages, batch and stream.
 PAGE_JOBS = [
     ingest.ingest_dividends,
+    ingest.ingest_news,
 ]
 
 
