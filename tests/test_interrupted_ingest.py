@@ -86,6 +86,7 @@ def test_a_stream_records_the_runs_of_its_tasks(spark, small_root, scratch, monk
 PAGE_JOBS = [
     ingest.ingest_dividends,
     ingest.ingest_news,
+    ingest.ingest_source_run,
 ]
 
 
