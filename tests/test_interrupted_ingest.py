@@ -87,6 +87,7 @@ PAGE_JOBS = [
     ingest.ingest_dividends,
     ingest.ingest_news,
     ingest.ingest_source_run,
+    ingest.ingest_quotes,
 ]
 
 
