@@ -152,10 +152,11 @@ def _terms(texts, letters: np.ndarray, restore):
             plain[start:end] = 0x20
         hashes, rows = _word_terms(plain, offsets)
         if any(restored):
-            _, more, more_offsets = next(textbytes.chunks(pa.array([" ".join(r) for r in restored], pa.large_string())))
-            if len(more_offsets) == len(offsets):
+            parts = [(hashes, rows)]
+            for start, more, more_offsets in textbytes.chunks(pa.array([" ".join(r) for r in restored], pa.large_string())):
                 extra, extra_rows = _word_terms(_LOWER[more], more_offsets)
-                hashes, rows = np.concatenate([hashes, extra]), np.concatenate([rows, extra_rows])
+                parts.append((extra, start + extra_rows))
+            hashes, rows = (np.concatenate(part) for part in zip(*parts, strict=True))
         yield row, len(offsets) - 1, hashes, rows
 
 
