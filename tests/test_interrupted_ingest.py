@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketmill import schemas
 from marketmill.operators import ingest as operators
-from marketmill.plans import ingest
+from marketmill.plans import ingest, streams
 from marketmill.plans.current import current_table
 from marketmill.sources.tables import read_table
 from marketmill.streaming import ingest_stream
@@ -88,6 +88,7 @@ PAGE_JOBS = [
     ingest.ingest_news,
     ingest.ingest_source_run,
     ingest.ingest_quotes,
+    streams.stream_ingest_all_sources,
 ]
 
 
