@@ -89,6 +89,7 @@ PAGE_JOBS = [
     ingest.ingest_source_run,
     ingest.ingest_quotes,
     streams.stream_ingest_all_sources,
+    streams.stream_ingest_dividends,
 ]
 
 
