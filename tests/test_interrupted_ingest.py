@@ -90,6 +90,7 @@ PAGE_JOBS = [
     ingest.ingest_quotes,
     streams.stream_ingest_all_sources,
     streams.stream_ingest_dividends,
+    streams.stream_ingest_news,
 ]
 
 
