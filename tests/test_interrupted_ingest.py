@@ -91,6 +91,7 @@ PAGE_JOBS = [
     streams.stream_ingest_all_sources,
     streams.stream_ingest_dividends,
     streams.stream_ingest_news,
+    streams.stream_ingest_quotes,
 ]
 
 
