@@ -48,7 +48,8 @@ def refresh_dashboard(spark: SparkSession, root: str, out: str | None = None) ->
     before = views.source_status(read_table(spark, root, "sources"), current_table(spark, root, "runs", out))
     before = materialized(before.select("source_id", "name", "url", "status"), "status-before")
     results, runs = _ingest_known_sites(spark, root, out)
-    added = reduce(DataFrame.unionByName, [r.appended.select("source_id") for r in results.values() if r.appended is not None])
+    nothing = spark.createDataFrame([], "source_id long")
+    added = reduce(DataFrame.unionByName, [r.appended.select("source_id") for r in results.values() if r.appended is not None], nothing)
     rows = reduce(DataFrame.unionByName, [current_table(spark, root, t, out).select("source_id", "parsed_at") for t in CONTENT_TABLES])
     counts = [
         added.groupBy("source_id").agg(F.count(F.lit(1)).alias("rows_added")),
@@ -73,5 +74,6 @@ def crawl_backlog(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Articles that index pages link to but that are neither stored nor about to be ingested, and why."""
     captures, stored = read_table(spark, root, "captures"), current_table(spark, root, "news", out)
     pages = captures.where(normalized_site() == NEWS_SITE)
-    incoming = ops.news_rows(pages, read_table(spark, root, "sources"), [stored]).where("source_id IS NOT NULL")
+    source_id = ops.source_id_value(read_table(spark, root, "sources"), NEWS_SITE)
+    incoming = ops.unstored_articles(pages, [stored]).where(source_id.isNotNull())
     return backlog.crawl_backlog(captures, stored.select("url").unionByName(incoming.select("url")))

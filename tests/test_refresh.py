@@ -131,3 +131,13 @@ def test_backlog_lists_linked_articles_that_no_ingest_stores(spark, data_dir):
         want.append((key, state, len(seen), min(seen), max(seen)))
     got = sorted(tuple(r) for r in refresh.crawl_backlog(spark, root).collect())
     assert got == sorted(want) and len({r[1] for r in got}) > 1
+
+
+def test_the_dashboard_is_shown_when_every_site_fails(spark, root, scratch, monkeypatch):
+    def broken(*_):
+        raise OSError("disk lost")
+
+    monkeypatch.setattr(ingest, "append_new_pages", broken)
+    board = refresh.refresh_dashboard(spark, root, scratch).collect()
+    assert len(board) == read_table(spark, root, "sources").count()
+    assert {r.rows_added for r in board} == {0} and "FAIL" in {r.status for r in board}
