@@ -1,5 +1,6 @@
 """Extraction rules on small pages of our own wording, on both sides of each threshold."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from marketmill.operators import extract
@@ -219,3 +220,17 @@ def test_links_of_malformed_pages(spark):
     pages = captures(spark, [(1, "t", "Newsline", "https://www.newsline.example/", 200, html), (2, "t", "Newsline", "u", 404, html)])
     rows = extract.extract_links(pages).orderBy("pos").collect()
     assert [(r.href, r.anchor) for r in rows if r.href] == [("/a", "foobar"), ("/b", "Head"), ("/c", "C"), ("/d", "D")]
+
+
+def test_records_of_large_pages_are_handed_on_before_many_are_held():
+    read = []
+
+    def finder(html):
+        read.append(len(html))
+        return {"size": len(html)}
+
+    pages = pa.RecordBatch.from_pylist([{"page_id": i, "html": "x" * 300_000} for i in range(20)])
+    schema = pa.schema([("page_id", pa.int64()), ("size", pa.int64())])
+    first = next(found := extract._found(iter([pages]), finder, ["page_id"], ["size"], schema, False, None))
+    assert len(read) == first.num_rows == 4
+    assert first.num_rows + sum(batch.num_rows for batch in found) == 20
