@@ -45,8 +45,8 @@ def task_runs(spark: SparkSession, out: str, batch_id: int | None = None) -> Dat
         F.min("started_at").alias("started_at"), F.max("event_at").alias("finished_at"),
         F.max(F.when(~unread, F.col("error_code"))).alias("fault"), F.every(unread).alias("unread"),
     )
-    versions = read_appended(spark, os.path.join(out, "news_log"), NEWS_LOG).select("task_id", "former_task_id")
-    moves = versions.select("task_id", F.lit(1).alias("n")).unionByName(versions.select(F.col("former_task_id").alias("task_id"), F.lit(-1).alias("n")))
+    versions = read_appended(spark, os.path.join(out, "news_log"), NEWS_LOG)
+    moves = versions.select(F.stack(F.lit(2), "task_id", F.lit(1), "former_task_id", F.lit(-1)).alias("task_id", "n"))
     articles = moves.groupBy("task_id").agg(F.sum("n").alias("articles")).withColumn("site", F.lit(extract.NEWS_SITE))
     code = F.coalesce("fault", F.when(F.col("unread"), F.lit("NO_PAGES")))
     return tasks.join(articles, ["site", "task_id"], "left").select(

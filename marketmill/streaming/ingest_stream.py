@@ -136,17 +136,11 @@ def news_events(captures: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
         F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("text"),
     )
-    articles = extract.article_pages(pages)
-    usable = (F.col("status_code") == 200) & (F.coalesce(F.length("html"), F.lit(0)) > 0)
-    read = extract.article_records(articles.where(usable)).select(
+    articles = extract.article_records(pages, unusable=True).select(
         "url", F.lit(PAGE_EVENT).alias("kind"), "page_id", F.lit(None).cast("int").alias("pos"), "task_id",
         "fetched_at", "title", "text",
     )
-    unread = articles.where(~F.coalesce(usable, F.lit(False))).select(
-        "url", F.lit(PAGE_EVENT).alias("kind"), "page_id", F.lit(None).cast("int").alias("pos"), "task_id",
-        "fetched_at", F.lit("").alias("title"), F.lit("").alias("text"),
-    )
-    return links.unionByName(read).unionByName(unread)
+    return links.unionByName(articles)
 
 
 def track_url(key, batches, state):
@@ -191,8 +185,8 @@ def track_url(key, batches, state):
             out.append((url, title, text, stamp, page_id, pos, False, not has_id, task, former))
             has_id = True
     state.update((json.dumps(sorted(links)), json.dumps(pages), now, has_id))
-    columns = [f.name for f in NEWS_CHANGE.fields]
-    yield pd.DataFrame(out, columns=columns) if out else pd.DataFrame({c: [] for c in columns})
+    if out:
+        yield pd.DataFrame(out, columns=[f.name for f in NEWS_CHANGE.fields])
 
 
 def current_news(spark: SparkSession, out: str) -> DataFrame:
@@ -215,20 +209,21 @@ def stream_ingest_news(spark: SparkSession, captures_path: str, root: str, out:
     drop out; Spark's keyed state (``applyInPandasWithState``, kept in the checkpoint)
     holds each url's links until its article page arrives and emits the winning article
     whenever it changes. The stored urls are cached once for the life of the stream
-    instead of being re-read by every micro-batch. Each micro-batch appends those versions, tagged with the batch
-    id; ids are given at a url's first insert, above every stored id.
+    instead of being re-read by every micro-batch; the largest stored id comes from the same scan. Each
+    micro-batch appends those versions, tagged with the batch id; ids are given at a url's first insert,
+    above every stored id.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
     sources = read_table(spark, root, "sources")
     stored = read_table(spark, root, "news")
     source_id = ops.source_id_value(sources, extract.NEWS_SITE)
-    stored_urls = stored.where(F.col("url").isNotNull()).select("url").distinct().persist()
-    top = ops.top_id([stored])
+    stored_urls = stored.groupBy("url").agg(F.max("id").alias("id")).persist()
+    top = ops.top_id([stored_urls])
     log_path = os.path.join(out, "news_log")
 
     events = news_events(read_stream(spark, captures_path, schemas.CAPTURES, max_files))
-    fresh = events.join(stored_urls, "url", "left_anti")
+    fresh = events.join(stored_urls.select("url"), "url", "left_anti")
     changes = fresh.groupBy("url").applyInPandasWithState(
         track_url, NEWS_CHANGE, URL_STATE, "update", GroupStateTimeout.NoTimeout
     )

@@ -20,6 +20,7 @@ from marketmill.operators import series
 from marketmill.sources.sinks import read_appended
 from marketmill.sources.tables import read_table
 from marketmill.streaming import all_sites_stream, ingest_stream, prices_stream, runs_stream
+from tests import pages
 from tests.helpers import rows_of
 
 
@@ -141,6 +142,21 @@ def test_news_stream_with_articles_before_their_index_pages(spark, sf01, scratch
     assert rows_of(ingest_stream.current_news(spark, out).drop("id")) == rows_of(batch.drop("id"))
 
 
+def test_news_events_read_the_captures_once_for_links_and_once_for_articles(spark, scratch):
+    """Made-up pages: unreadable articles give an event without a title, from the same read as the others."""
+    article = "https://www.newsline.example/news/{}"
+    head = pages.article_page("<h1>A headline of some length</h1><article><p>A paragraph of more than twenty characters.</p></article>")
+    rows = [(1, "t", "newsline", pages.INDEX, 200, f'<a href="{article.format("a" * 24)}">A</a>'), (2, "t", " NewsLine ", article.format(2), 200, head)]
+    rows += [(i, "t", "newsline", article.format(i), status, html) for i, status, html in [(3, 500, head), (4, 200, ""), (5, 200, None), (6, None, head)]]
+    pages.captures(spark, [*rows, (7, "t", "quoteboard", article.format(7), 200, head)]).write.parquet(os.path.join(scratch, "captures"))
+    events = ingest_stream.news_events(spark.read.schema(schemas.CAPTURES).parquet(os.path.join(scratch, "captures")))
+    assert events._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 2
+    found = {r.page_id: (r.kind, r.title, r.text) for r in events.collect()}
+    page = ingest_stream.PAGE_EVENT
+    read = {1: (ingest_stream.LINK_EVENT, None, None), 2: (page, "A headline of some length", "A paragraph of more than twenty characters.")}
+    assert found == read | dict.fromkeys((3, 4, 5, 6), (page, "", ""))
+
+
 def test_all_sites_stream_equals_batch(spark, data_dir, scratch):
     """Every task's pages are spread over several micro-batches; a stop and a repeat change no record."""
     root = os.path.join(data_dir, "sf0.001")
