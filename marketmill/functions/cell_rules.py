validate_quote_batch: round quote measures in one conversion

Symptom: Much of the JVM time of quote validation went into turning cleaned numbers into the stored decimals.
Evidence: The rule worked out every number twice, once to see whether the rounded value fits and once to return it. Over ten times the sf0.1 tables the tasks took 33.7 JVM CPU seconds, as Spark's event log shows.
Fix: try_cast to the stored decimal already rounds half away from zero and gives NULL where the value doesn't fit, so the rule is that cast alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 795 -> 609 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 75 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4090 -> 3058 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 236 -> 180 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 763 -> 647 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 68 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -89,8 +89,5 @@ def ticker_from_link(link: str | Column) -> Column:
 def fixed_point(value: str | Column, precision: int, scale: int) -> Column:
     """A double as DECIMAL(precision, scale): its shortest decimal text rounded half away
     from zero; NULL when the rounded value does not fit."""
-    text = _col(value).cast("string")
-    exact = text.try_cast(f"decimal(38,{min(18, 38 - precision + scale)})")
-    rounded = F.round(exact, scale)
-    fits = F.abs(rounded) < F.lit(10 ** (precision - scale))
-    return F.when(fits, rounded.cast(f"decimal({precision},{scale})"))
+    exact = _col(value).cast("string").try_cast(f"decimal(38,{min(18, 38 - precision + scale)})")
+    return exact.try_cast(f"decimal({precision},{scale})")

@@ -81,3 +81,13 @@ def test_coerce_series(spark):
     ]
     kept = coerce_series(raw, ["parsed_at"], ["price"]).orderBy("ticker").collect()
     assert [r.price for r in kept] == [12.5, 3.0, None, 1.0]
+
+
+def test_fixed_point_rounds_half_away_from_zero_and_reads_its_value_once(spark):
+    values = [0.125, -0.125, 1.005, 99999999.994, 99999999.995, -99999999.995, 1e8, 1e21, 5e-324, -0.0, float("nan"), float("inf"), None]
+    want = ["0.13", "-0.13", "1.01", "99999999.99", None, None, None, None, "0.00", "0.00", None, None, None]
+    rule = R.fixed_point("v", 10, 2)
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double").select("i", rule.cast("string").alias("d"))
+    assert [r.d for r in rows.orderBy("i").collect()] == want
+    plan = spark.range(1).select(F.rand(1).alias("v")).select(rule)._jdf.queryExecution().analyzed().toString()
+    assert plan.splitlines()[0].count("try_cast(cast(v#") == 1
