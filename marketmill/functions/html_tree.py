validate_quote_batch: read plain HTML tags by one pattern

Symptom: Quote validation spends most of its time in Python, parsing pages.
Evidence: In a profile, about two fifths of the parsing time went into cutting pages into tags, with several patterns and a line count for every tag. the profiler showed 542 Python CPU seconds a GB over the sf0.1 tables.
Fix: Tags in the usual plain form are read by one pattern and all others by the general rules as before. Lines are no longer counted, and the quote board finder stops looking for its container at the first match.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 795 -> 609 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 75 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4090 -> 3058 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 236 -> 180 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 763 -> 647 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 68 -> 58 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,7 @@ Text inside comments, ``script`` and ``style`` is no text at all. Entities are d
 
 from __future__ import annotations
 
+import re
 from html import unescape
 from html.parser import HTMLParser
 
@@ -60,6 +61,14 @@ PLAIN_HEAD = frozenset("base basefont bgsound link meta title script style templ
 # Elements whose content is plain text with entities decoded (no tags inside).
 RCDATA = frozenset({"title", "textarea"})
 MOST_ADOPTIONS = 8
+TABLE = frozenset({"table"})
+TABLE_PART_LIMITS = frozenset({"html", "template"})
+# Tags as most pages write them: lower case, attributes in double quotes, no entities.
+PLAIN_START = re.compile(r'<([a-z][a-z0-9]*)((?: [a-z][a-z-]*="[^"&]*")*)>')
+PLAIN_ATTRIBUTE = re.compile(r' ([a-z-]+)="([^"]*)"')
+PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
+# Elements whose start tag changes how the text after it is read.
+OWN_CONTENT = NO_TEXT | RCDATA | frozenset("iframe noembed noframes noscript plaintext xmp".split())
 
 
 class Node:
@@ -149,6 +158,28 @@ class _TreeBuilder(HTMLParser):
         self.after_comment = False
         self.fostering = False
 
+    # -- cutting the page into tags ----------------------------------------------
+    def parse_starttag(self, i):
+        """A plain start tag is read by one pattern, any other by the general rules."""
+        plain = PLAIN_START.match(self.rawdata, i)
+        if plain is None or plain[1] in OWN_CONTENT:
+            return super().parse_starttag(i)
+        self.lasttag = plain[1]
+        self.handle_starttag(plain[1], PLAIN_ATTRIBUTE.findall(plain[2]) if plain[2] else ())
+        return plain.end()
+
+    def parse_endtag(self, i):
+        """The same for end tags."""
+        plain = PLAIN_END.match(self.rawdata, i)
+        if plain is None or self.cdata_elem is not None:
+            return super().parse_endtag(i)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, i, j):
+        """Line numbers are not counted; nothing asks for them."""
+        return j
+
     # -- the stack of open elements ----------------------------------------------
     def _in_scope(self, tags, limits=SCOPE_LIMITS) -> int:
         """Position of the innermost open element of ``tags`` that no limit hides, else 0."""
@@ -318,7 +349,7 @@ class _TreeBuilder(HTMLParser):
 
     def _start_table_part(self, tag: str, attrs: dict) -> None:
         """A row, cell or section: ends the open ones it cannot stand in, and opens missing ones."""
-        if not self._in_scope({"table"}, {"html", "template"}):
+        if not self._in_scope(TABLE, TABLE_PART_LIMITS):
             return
         self._close_from(self._in_scope(CELLS, TABLE_SCOPE_LIMITS))
         if tag in ("td", "th"):
@@ -339,7 +370,7 @@ class _TreeBuilder(HTMLParser):
 
     def _start_between_cells(self, tag: str, attrs: dict) -> None:
         if tag == "table":
-            self._close_from(self._in_scope({"table"}, {"html", "template"}))
+            self._close_from(self._in_scope(TABLE, TABLE_PART_LIMITS))
             self.handle_starttag(tag, list(attrs.items()))
         elif tag in NO_TEXT or (tag == "input" and attrs.get("type", "").lower() == "hidden"):
             self._insert(tag, attrs)
@@ -473,9 +504,15 @@ class _TreeBuilder(HTMLParser):
         self.after_comment = True
 
 
-def parse(html: str) -> tuple[Node, list[Node]]:
-    """Parse a page into (document root, all elements in document order)."""
+def document(html: str) -> Node:
+    """Parse a page into its document root."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
-    return builder.root, list(builder.root.descendants())
+    return builder.root
+
+
+def parse(html: str) -> tuple[Node, list[Node]]:
+    """Parse a page into (document root, all elements in document order)."""
+    root = document(html)
+    return root, list(root.descendants())

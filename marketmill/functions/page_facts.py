@@ -6,7 +6,7 @@ choose no text by length, word or pattern (that is done by Column expressions).
 
 from __future__ import annotations
 
-from marketmill.functions.html_tree import Node, parse
+from marketmill.functions.html_tree import Node, document, parse
 
 
 def links(html: str) -> list[dict]:
@@ -62,8 +62,8 @@ def _cells_of(tr: Node, tags=("td",)) -> list[Node]:
 
 def board(html: str, container_class: str = "main__table") -> list[dict]:
     """Rows of the first table in the first container of the given class, header included."""
-    _, elements = parse(html)
-    container = next((n for n in elements if n.tag == "div" and container_class in n.classes), None)
+    divs = (n for n in document(html).descendants() if n.tag == "div")
+    container = next((n for n in divs if container_class in n.classes), None)
     table = container.find(("table",)) if container is not None else None
     if table is None:
         return []

@@ -1,5 +1,8 @@
 """The element finder reads malformed HTML the way HTML5 parsing does."""
 
+import re
+from html.parser import HTMLParser
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -112,3 +115,23 @@ def test_any_order_of_tags_gives_a_tree_with_all_text(parts):
     root, elements = parse(html)
     assert outline(html).count("x") - sum(n.tag in ("x",) for n in elements) == html.count("x")
     assert all(any(child is n for child in n.parent.children) for n in elements)
+
+
+def _elements(html):
+    return [(node.tag, node.attrs, node.text("|")) for node in parse(html)[1]]
+
+
+def test_plain_tags_are_read_by_one_pattern_as_by_the_general_rules(monkeypatch):
+    """Made-up page, once with plain tags and once with a blank in every tag, which the general rules read."""
+    plain = (
+        '<div class="main__table"><table id="t" class="a b"><tr><td class="">1 &lt; 2</td><td><a href="/x/" href="/z/">A</a></td></tr></table>'
+        '<p data-x="é">one<p>two</div><ul><li>x<li><b>y</ul>z</b>'
+    )
+    general = _elements(re.sub(r'(?<=[\w"])>', " >", plain))
+
+    def fail(*_):
+        raise AssertionError("a plain tag was read by the general rules")
+
+    monkeypatch.setattr(HTMLParser, "check_for_whole_start_tag", fail)
+    assert _elements(plain) == general
+    assert ("a", {"href": "/x/"}, "A") in general
