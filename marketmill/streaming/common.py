stream_ingest_quotes: compute a micro-batch's rows and violations fewer times

Symptom: The stream went through the staged quote rows again and again: three times to sort out the rows of rejected pages and three times for the violations.
Evidence: One of these passes only looked for the smallest and largest page id. The plan had 4 windows, 22 exchanges and 15 reads of cached rows; over the sf0.1 tables the job took 1,289 CPU seconds a GB.
Fix: The range of page ids comes from the cached pages, and the violations are stored once and then read by the sink and by the run records. The dividend stream and the stream of all sites share this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 894 -> 801 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.67 GB, longest task 60 -> 56 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4159 -> 3076 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 31.15 -> 34.14 GB, longest task 214 -> 147 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 1051 -> 850 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.67 GB, longest task 73 -> 54 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -54,18 +54,18 @@ def written_in_batch(spark: SparkSession, path: str, schema: StructType, batch_i
     return bool(rows.limit(1).count())
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, key: list[str] | None = None, once: bool = False) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int, key: list[str] | None = None, pages: DataFrame | None = None) -> None:
     """Append a micro-batch's rows as the partition of that batch.
 
     With ``key``, rows that an interrupted earlier attempt already wrote are left out; with
-    ``once``, so are rows that any other batch or a batch ingest wrote. The first key column
-    is then a number that limits the scan of the sink.
+    ``pages``, so are rows that any other batch or a batch ingest wrote. ``pages`` holds at least
+    the numbers of the first key column, which then limit the scan of the sink.
     """
     if key:
         tagged = StructType(list(rows.schema.fields)).add(STREAM_BATCH, LongType())
         present = read_appended(rows.sparkSession, path, tagged)
-        if once:
-            low, high = rows.agg(F.min(key[0]), F.max(key[0])).first()
+        if pages is not None:
+            low, high = pages.agg(F.min(key[0]), F.max(key[0])).first()
             present = present.where(F.col(key[0]).between(low, high))
         else:
             present = present.where(F.col(STREAM_BATCH) == batch_id)

@@ -41,9 +41,9 @@ def append_boards(site: str, pages: DataFrame, runs: DataFrame, sources: DataFra
         staged, checks, columns = ops.stage_dividends(pages, sources), ops.dividend_checks(), DIVIDEND_ROWS.fieldNames()
     staged = staged.persist()
     kept = ops.accepted(staged, checks)
-    violations = ops.explode_violations(staged, checks)
+    violations = materialized(ops.explode_violations(staged, checks), "violations")
     write_batch(violations, os.path.join(out, f"rejected_{table}"), batch_id, key=["page_id", "row_pos", "column", "rule"])
-    write_batch(ops.next_ids(kept, [], top=top, pages=pages).select(*columns), os.path.join(out, table), batch_id, key=["page_id", "row_pos"], once=True)
+    write_batch(ops.next_ids(kept, [], top=top, pages=pages).select(*columns), os.path.join(out, table), batch_id, key=["page_id", "row_pos"], pages=pages)
     rejected = violations.join(pages.select("page_id", "task_id"), "page_id")
     finishes = materialized(run_ops.finish_events(runs, pages, kept, rejected), "finished-runs")
     staged.unpersist()

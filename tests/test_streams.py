@@ -20,6 +20,7 @@ from marketmill.operators import series
 from marketmill.sources.sinks import read_appended
 from marketmill.sources.tables import read_table
 from marketmill.streaming import all_sites_stream, ingest_stream, prices_stream, runs_stream
+from marketmill.streaming.common import write_batch
 from tests import pages
 from tests.helpers import rows_of
 
@@ -157,6 +158,23 @@ def test_news_events_read_the_captures_once_for_links_and_once_for_articles(spar
     assert found == read | dict.fromkeys((3, 4, 5, 6), (page, "", ""))
 
 
+def test_rows_of_a_micro_batch_are_computed_once_and_written_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    found = spark.range(12).select(F.col("id").alias("page_id"), F.lit(1).alias("row_pos"))
+    out, key = os.path.join(scratch, "out"), ["page_id", "row_pos"]
+    write_batch(found.where("page_id < 5"), out, 0, key=key, pages=found)
+    write_batch(found.mapInArrow(counted, found.schema), out, 1, key=key, pages=found)
+    write_batch(found.limit(0), out, 2, key=key, pages=found.limit(0))
+    assert computed.value == 12
+    assert rows_of(read_appended(spark, out, found.schema)) == rows_of(found)
+
+
 def test_all_sites_stream_equals_batch(spark, data_dir, scratch):
     """Every task's pages are spread over several micro-batches; a stop and a repeat change no record."""
     root = os.path.join(data_dir, "sf0.001")
